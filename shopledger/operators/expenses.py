@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from shopledger.config import TOTAL
 from shopledger.functions.dates import in_range, month_label, period_start
 
-_ZERO = F.lit(0).cast(TOTAL)
+
+def _zero() -> Column:
+    return F.lit(0).cast(TOTAL)
 
 
 def _total(c: Column) -> Column:
@@ -77,8 +79,8 @@ def monthly_bank_flow(bank: DataFrame, start: _dt.date, end: _dt.date) -> DataFr
     """Absolute debits, all credits and their net per account and ``yyyy-MM`` month."""
     rows = bank.filter(in_range(F.col("transaction_date"), start, end))
     agg = rows.groupBy("account_id", month_label(F.col("transaction_date")).alias("period")).agg(
-        _total(F.coalesce(F.sum(F.when(F.col("transaction_type") == "debit", F.abs("amount"))), _ZERO)).alias("expenses"),
-        _total(F.coalesce(F.sum(F.when(F.col("transaction_type") == "credit", F.col("amount"))), _ZERO)).alias("sales"),
+        _total(F.coalesce(F.sum(F.when(F.col("transaction_type") == "debit", F.abs("amount"))), _zero())).alias("expenses"),
+        _total(F.coalesce(F.sum(F.when(F.col("transaction_type") == "credit", F.col("amount"))), _zero())).alias("sales"),
     )
     return agg.withColumn("net", _total(F.col("sales") - F.col("expenses")))
 
@@ -144,7 +146,7 @@ def category_month_pivot(classified: DataFrame) -> DataFrame:
     cats = sums.select("account_id", "category").distinct()
     grid = months.join(cats, "account_id")
     return grid.join(sums, ["account_id", "month", "category"], "left").select(
-        "account_id", "month", "category", F.coalesce("total", _ZERO).alias("total")
+        "account_id", "month", "category", F.coalesce("total", _zero()).alias("total")
     )
 
 
@@ -152,8 +154,8 @@ def debit_credit_pivot(bank: DataFrame) -> DataFrame:
     """Monthly absolute debits and credits per account side by side; a missing type is 0."""
     rows = bank.filter(F.col("transaction_date").isNotNull())
     return rows.groupBy("account_id", month_label(F.col("transaction_date")).alias("month")).agg(
-        _total(F.abs(F.coalesce(F.sum(F.when(F.col("transaction_type") == "debit", F.col("amount"))), _ZERO))).alias("debit"),
-        _total(F.coalesce(F.sum(F.when(F.col("transaction_type") == "credit", F.col("amount"))), _ZERO)).alias("credit"),
+        _total(F.abs(F.coalesce(F.sum(F.when(F.col("transaction_type") == "debit", F.col("amount"))), _zero()))).alias("debit"),
+        _total(F.coalesce(F.sum(F.when(F.col("transaction_type") == "credit", F.col("amount"))), _zero())).alias("credit"),
     )
 
 
@@ -195,8 +197,8 @@ def expenses_vs_sales(
     out = e.join(s, ["account_id", "period"], "full_outer").select(
         "account_id",
         "period",
-        F.coalesce("expenses", _ZERO).alias("expenses"),
-        F.coalesce("sales", _ZERO).alias("sales"),
+        F.coalesce("expenses", _zero()).alias("expenses"),
+        F.coalesce("sales", _zero()).alias("sales"),
     )
     return out.withColumn("net", _total(F.col("sales") - F.col("expenses")))
 

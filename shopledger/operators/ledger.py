@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.config import DEFAULT, TOTAL, ShopConfig
-from shopledger.functions.dates import day_name
+from shopledger.functions.dates import day_name, in_range
 from shopledger.functions.text import fold
 
-_ZERO = F.lit(0).cast(TOTAL)
+
+def _zero() -> Column:
+    return F.lit(0).cast(TOTAL)
 
 
 def _total(c: Column) -> Column:
@@ -26,7 +28,7 @@ def _total(c: Column) -> Column:
 
 
 def _sum_if(cond: Column, value: Column) -> Column:
-    return _total(F.coalesce(F.sum(F.when(cond, value)), _ZERO))
+    return _total(F.coalesce(F.sum(F.when(cond, value)), _zero()))
 
 
 def daily_sales_by_method(sales: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
@@ -127,10 +129,9 @@ def sales_vs_deposits(
     day's own cash belongs to the next cycle), and the shortfall does not carry.
     Opening cash from before ``start`` counts towards the first deposit.
     """
-    in_range = lambda c: (F.col(c) >= F.lit(start)) & (F.col(c) <= F.lit(end))
-    daily_sales = daily_sales_by_method(sales.filter(in_range("sale_date")), cfg)
-    daily_credits = daily_credits_by_channel(bank.filter(in_range("movement_date")), cfg)
-    fees = daily_terminal_fees(terminal.filter(in_range("data")))
+    daily_sales = daily_sales_by_method(sales.filter(in_range(F.col("sale_date"), start, end)), cfg)
+    daily_credits = daily_credits_by_channel(bank.filter(in_range(F.col("movement_date"), start, end)), cfg)
+    fees = daily_terminal_fees(terminal.filter(in_range(F.col("data"), start, end)))
     opening = opening_cash(sales, bank, start, cfg)
 
     spine = calendar_spine(ledger_accounts(sales, bank), start, end)
@@ -141,26 +142,26 @@ def sales_vs_deposits(
         .join(opening, "account_id", "left")
     )
     for c in ("sales_card", "sales_cash", "sales_total", "bank_pos", "bank_deposit", "tsc", "opening_cash"):
-        day = day.withColumn(c, F.coalesce(F.col(c), _ZERO))
+        day = day.withColumn(c, F.coalesce(F.col(c), _zero()))
 
     w = Window.partitionBy("account_id").orderBy("date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     is_dep = F.col("bank_deposit") > 0
     # C(d): opening cash plus the cash of range days strictly before d.
-    cash_before = F.col("opening_cash") + F.coalesce(F.sum("sales_cash").over(before), _ZERO)
+    cash_before = F.col("opening_cash") + F.coalesce(F.sum("sales_cash").over(before), _zero())
     led = (
         day.withColumn("diff_card", _total(F.col("bank_pos") - F.col("sales_card")))
         .withColumn("_c", _total(cash_before))
         .withColumn("_c_prev_dep", F.last(F.when(is_dep, F.col("_c")), ignorenulls=True).over(before))
         .withColumn(
             "cash_before_deposit",
-            F.when(is_dep, _total(F.col("_c") - F.coalesce(F.col("_c_prev_dep"), _ZERO))),
+            F.when(is_dep, _total(F.col("_c") - F.coalesce(F.col("_c_prev_dep"), _zero()))),
         )
         .withColumn("diff_cash", F.when(is_dep, _total(F.col("bank_deposit") - F.col("cash_before_deposit"))))
-        .withColumn("diff_total", _total(F.col("diff_card") + F.coalesce(F.col("diff_cash"), _ZERO)))
+        .withColumn("diff_total", _total(F.col("diff_card") + F.coalesce(F.col("diff_cash"), _zero())))
         .withColumn("card_balance", _total(F.sum("diff_card").over(upto)))
-        .withColumn("cash_balance", _total(F.sum(F.coalesce(F.col("diff_cash"), _ZERO)).over(upto)))
+        .withColumn("cash_balance", _total(F.sum(F.coalesce(F.col("diff_cash"), _zero())).over(upto)))
         .withColumn("card_balance_with_fee", _total(F.col("card_balance") + F.col("tsc")))
         .withColumn(
             "deposit_note",
@@ -227,8 +228,8 @@ def cumulative_difference(sales: DataFrame, bank: DataFrame, start: _dt.date, en
         .select(
             "account_id",
             "date",
-            _total(F.coalesce("sales_amount", _ZERO)).alias("sales_amount"),
-            _total(F.coalesce("credit_amount", _ZERO)).alias("credit_amount"),
+            _total(F.coalesce("sales_amount", _zero())).alias("sales_amount"),
+            _total(F.coalesce("credit_amount", _zero())).alias("credit_amount"),
         )
         .withColumn("difference", _total(F.col("credit_amount") - F.col("sales_amount")))
     )
@@ -316,7 +317,7 @@ def deposit_fees(bank: DataFrame, terminal: DataFrame, cfg: ShopConfig = DEFAULT
     return (
         exact_deposits(bank, cfg)
         .join(fees, ["account_id", "deposit_date"], "left")
-        .select("deposit_id", "account_id", "deposit_date", "amount", F.coalesce("tsc", _ZERO).alias("tsc"))
+        .select("deposit_id", "account_id", "deposit_date", "amount", F.coalesce("tsc", _zero()).alias("tsc"))
     )
 
 
@@ -364,7 +365,7 @@ def deposit_breakdown(
         daily_all.unionByName(dep_marks)
         .withColumn("total_sales_amount", F.sum("sold").over(w))
         .filter(F.col("kind") == 1)
-        .select("account_id", F.col("day").alias("deposit_date"), _total(F.coalesce("total_sales_amount", _ZERO)).alias("total_sales_amount"))
+        .select("account_id", F.col("day").alias("deposit_date"), _total(F.coalesce("total_sales_amount", _zero())).alias("total_sales_amount"))
     )
 
     out = (
@@ -378,9 +379,9 @@ def deposit_breakdown(
             "deposit_date",
             "previous_deposit_date",
             F.col("amount").alias("deposit_amount"),
-            F.coalesce("tsc", _ZERO).alias("total_tsc"),
-            F.coalesce("total_cash", _ZERO).alias("total_cash"),
-            F.coalesce("total_sales_amount", _ZERO).alias("total_sales_amount"),
+            F.coalesce("tsc", _zero()).alias("total_tsc"),
+            F.coalesce("total_cash", _zero()).alias("total_cash"),
+            F.coalesce("total_sales_amount", _zero()).alias("total_sales_amount"),
         )
         .withColumn("diff", _total(F.col("deposit_amount") - F.col("total_cash")))
     )
@@ -494,9 +495,9 @@ def pos_day_summary(
     out = s.join(m, ["account_id", "date"], "full_outer").select(
         "account_id",
         "date",
-        F.coalesce("total_sales", _ZERO).alias("total_sales"),
-        F.coalesce("total_credits", _ZERO).alias("total_credits"),
-        F.coalesce("total_tsc", _ZERO).alias("total_tsc"),
+        F.coalesce("total_sales", _zero()).alias("total_sales"),
+        F.coalesce("total_credits", _zero()).alias("total_credits"),
+        F.coalesce("total_tsc", _zero()).alias("total_tsc"),
     )
     out = out.withColumn("total_diff", _total(F.col("total_sales") - F.col("total_credits")))
     _, review = flag_variance(F.col("total_diff"), cfg)
