@@ -14,7 +14,7 @@ from shopledger.config import MONEY
 
 def _to_money(c: Column) -> Column:
     # Exact decimal rounding to cents (half up); out-of-range values become null.
-    return F.try_cast(F.try_cast(c, "decimal(38,10)"), MONEY)
+    return c.try_cast("decimal(38,10)").try_cast(MONEY)
 
 
 def lenient_amount(c: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def day_first_date(c: Column) -> Column:
     """Strict ``dd-MM-yyyy`` date; anything else, impossible days included, is null."""
     s = F.trim(c)
-    return F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(s, F.lit("dd-MM-yyyy")))
+    return F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(s, "dd-MM-yyyy"))
 
 
 def workbook_date(c: Column) -> Column:
@@ -20,7 +20,7 @@ def workbook_date(c: Column) -> Column:
     iso = F.regexp_extract(s, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9:.]+)?$", 1)
     return F.coalesce(
         day_first_date(s),
-        F.when(iso != "", F.try_to_date(iso, F.lit("yyyy-MM-dd"))),
+        F.when(iso != "", F.try_to_date(iso, "yyyy-MM-dd")),
     )
 
 

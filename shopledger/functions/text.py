@@ -56,6 +56,11 @@ def strip_accents(c: Column) -> Column:
     return F.translate(F.regexp_replace(c, r"\p{M}+", ""), ACCENTED, UNACCENTED)
 
 
+def strip_blanks(c: Column) -> Column:
+    """Remove leading and trailing white space of any kind (tabs and no-break spaces too)."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+
+
 def fold(c: Column) -> Column:
     """Case- and accent-insensitive form of a text, used for keys and matching."""
     return F.lower(strip_accents(c))
