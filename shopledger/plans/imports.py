@@ -113,8 +113,8 @@ def _with_new_ids(rows: DataFrame, current: DataFrame, file_key: str, sub_order:
     )
 
 
-def bank_rows_as_ledger(rows: DataFrame, current_log: DataFrame) -> DataFrame:
-    """Imported statement rows as bank table rows (source file, load time, new ids)."""
+def bank_rows_as_ledger(rows: DataFrame, current_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Imported statement rows as bank table rows (source file, load time, new ids), plus ``keep`` columns."""
     with_ids = _with_new_ids(rows, current_log, "file_id", "line_no")
     return with_ids.select(
         "id",
@@ -126,11 +126,12 @@ def bank_rows_as_ledger(rows: DataFrame, current_log: DataFrame) -> DataFrame:
         "transaction_type",
         landing.file_name(F.col("path")).alias("source_file"),
         F.col("received_at").alias("loaded_at"),
+        *keep,
     )
 
 
-def terminal_rows_as_ledger(rows: DataFrame, current_log: DataFrame) -> DataFrame:
-    """Imported terminal rows as terminal table rows; extra columns of ``rows`` are kept."""
+def terminal_rows_as_ledger(rows: DataFrame, current_log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Imported terminal rows as terminal table rows, plus ``keep`` columns."""
     with_ids = _with_new_ids(rows, current_log, "file_id", "line_no")
     return with_ids.select(
         "id",
@@ -143,7 +144,7 @@ def terminal_rows_as_ledger(rows: DataFrame, current_log: DataFrame) -> DataFram
         "montante_liquido",
         landing.file_name(F.col("path")).alias("source_file"),
         F.col("received_at").alias("loaded_at"),
-        *[c for c in rows.columns if c.startswith("_")],
+        *keep,
     )
 
 
@@ -180,7 +181,7 @@ def merge_terminal_files(terminal_log: DataFrame, terminal_files: DataFrame) ->
     rows, report = landing.terminal_export_rows(terminal_files)
     pos_rows, pos_report = landing.terminal_positional_rows(terminal_files)
     both = rows.withColumn("_positional", F.lit(False)).unionByName(pos_rows.withColumn("_positional", F.lit(True)))
-    new = terminal_rows_as_ledger(both, terminal_log)
+    new = terminal_rows_as_ledger(both, terminal_log, keep=("_positional",))
     merged = upserts.upsert_terminal_movements(terminal_log.unionByName(new.filter(~F.col("_positional")).drop("_positional")))
     appended = new.filter(F.col("_positional")).drop("_positional")
     return merged.unionByName(appended), report.unionByName(pos_report)
