@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.config import DEFAULT
-from shopledger.operators import classify, expenses, ledger, matching, rules, upserts
+from shopledger.operators import classify, expenses, ledger, matching, rules, suggest, upserts
 from shopledger.sources.tables import read_table
 
 RANGE_START = DEFAULT.range_start
@@ -213,6 +213,18 @@ def reclassify_after_rule_changes(spark: SparkSession, root: str) -> DataFrame:
     return classify.reclassify_after_rule_changes(current_bank(spark, root), before, after)
 
 
+def suggest_debit_category(spark: SparkSession, root: str) -> DataFrame:
+    """A learned category for every current debit that no rule classifies."""
+    bank = current_bank(spark, root)
+    unclassified = classify.classify_best_match(bank, _rules(spark, root)).filter(
+        F.col("category") == DEFAULT.unclassified
+    )
+    counts, cats = suggest.train_word_model(classify.classified_debits(_assignments(spark, root), bank))
+    return suggest.suggest_categories(
+        unclassified.select("id", "account_id", "transaction_date", "description", "amount"), counts, cats
+    )
+
+
 # ---------------------------------------------------------------- expenses
 
 
