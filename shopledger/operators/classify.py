@@ -81,9 +81,8 @@ def current_debits(bank: DataFrame) -> DataFrame:
 
 def classify_best_match(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Every current debit with the category of its best rule, or ``Unclassified``."""
-    debits, arrays = _with_rule_arrays(current_debits(bank), rules, "best", cfg)
-    desc = fold(F.col("description"))
-    win = _winner(arrays, desc)
+    debits, arrays = _with_rule_arrays(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "best", cfg)
+    win = _winner(arrays, F.col("_desc"))
     return debits.select(
         "id",
         "account_id",
@@ -100,9 +99,8 @@ def classify_all_matches(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DE
     A debit matching three rules counts three times in any later sum; that is
     the point of this view (every category the debit could belong to).
     """
-    debits, arrays = _with_rule_arrays(current_debits(bank), rules, "all", cfg)
-    desc = fold(F.col("description"))
-    hits = [F.filter(a, lambda r: _matches(desc, r)) for a in arrays]
+    debits, arrays = _with_rule_arrays(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "all", cfg)
+    hits = [F.filter(a, lambda r: _matches(F.col("_desc"), r)) for a in arrays]
     allhits = hits[0] if len(hits) == 1 else F.concat(*hits)
     rows = debits.select(
         "id", "account_id", "transaction_date", "amount", F.explode_outer(allhits).alias("r")
@@ -128,9 +126,9 @@ def first_match(pending: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT)
 
     Only debits some rule matches get a row; the category is carried even when null.
     """
+    pending = pending.withColumn("_desc", F.lower(F.coalesce(F.col("description"), F.lit(""))))
     pending, arrays = _with_rule_arrays(pending, rules, "first", cfg)
-    desc = F.lower(F.coalesce(F.col("description"), F.lit("")))
-    firsts = [F.get(F.filter(a, lambda r: desc.contains(r["pat"])), 0) for a in arrays]
+    firsts = [F.get(F.filter(a, lambda r: F.col("_desc").contains(r["pat"])), 0) for a in arrays]
     win = firsts[0] if len(firsts) == 1 else F.least(*firsts)
     return (
         pending.select(F.col("id").alias("transaction_id"), win.alias("w"))
@@ -158,11 +156,11 @@ def reclassify_after_rule_changes(
     bank: DataFrame, rules_before: DataFrame, rules_after: DataFrame, cfg: ShopConfig = DEFAULT
 ) -> DataFrame:
     """Best-match category of every current debit under two rule lists, and whether it changed."""
-    desc = fold(F.col("description"))
-    debits, arr_before = _with_rule_arrays(current_debits(bank), rules_before, "best", cfg, "b")
+    debits = current_debits(bank).withColumn("_desc", fold(F.col("description")))
+    debits, arr_before = _with_rule_arrays(debits, rules_before, "best", cfg, "b")
     debits, arr_after = _with_rule_arrays(debits, rules_after, "best", cfg, "a")
-    before = F.coalesce(_winner(arr_before, desc)["category"], F.lit(cfg.unclassified))
-    after = F.coalesce(_winner(arr_after, desc)["category"], F.lit(cfg.unclassified))
+    before = F.coalesce(_winner(arr_before, F.col("_desc"))["category"], F.lit(cfg.unclassified))
+    after = F.coalesce(_winner(arr_after, F.col("_desc"))["category"], F.lit(cfg.unclassified))
     out = debits.select(
         "id", "account_id", before.alias("category_before"), after.alias("category_after")
     )

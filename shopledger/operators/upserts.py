@@ -50,17 +50,20 @@ TERMINAL_COLUMNS = [
 
 
 def _merge(rows: DataFrame, key: list, first_cols: list[str], last_cols: list[str], out_cols: list[str]) -> DataFrame:
-    # Structs compare field by field and ids are unique, so min/max of a struct
-    # led by id picks the whole earliest or latest row of the key.
-    agg = rows.groupBy(*key).agg(
-        F.min(F.struct("id", *[c for c in first_cols if c != "id"])).alias("_first"),
-        F.max(F.struct("id", *[c for c in last_cols if c != "id"])).alias("_last"),
-    )
-    picked = []
+    # One aggregate per column, so Catalyst drops the ones a report does not use
+    # (and their columns from the scan). Ids are unique, so min_by/max_by over id
+    # pick exactly the key's first and last insert.
+    aggs = []
     for c in out_cols:
-        src = "_first" if c in first_cols or c == "id" else "_last"
-        picked.append(F.col(f"{src}.{c}").alias(c))
-    return agg.select(*picked)
+        if c in key:
+            continue
+        if c == "id":
+            aggs.append(F.min("id").alias("id"))
+        elif c in first_cols:
+            aggs.append(F.min_by(c, "id").alias(c))
+        else:
+            aggs.append(F.max_by(c, "id").alias(c))
+    return rows.groupBy(*key).agg(*aggs).select(*out_cols)
 
 
 def upsert_bank_movements(rows: DataFrame) -> DataFrame:
