@@ -24,6 +24,7 @@ from shopledger.sources.tables import (
     write_table,
 )
 from shopledger.streaming.arrivals import IngestLayout, current_bank_after_ingest, start_ingest
+from shopledger.streaming.classify_stream import start_classification, stored_categories
 
 _OUTPUT_SCHEMA = T.StructType(
     [
@@ -163,3 +164,24 @@ def ingest_arriving_files(spark: SparkSession, root: str, landing_dir: str | Non
         q.awaitTermination()
     return current_bank_after_ingest(spark, base_bank, layout)
 
+
+
+def stream_classify_debits(spark: SparkSession, root: str, bank_dir: str | None = None) -> DataFrame:
+    """Classify debits continuously as bank rows arrive; returns the categories the stream stored.
+
+    The bank files of ``bank_dir`` (default: the bank table of ``root``) are read
+    as a stream until everything landed is processed. Categories already stored
+    in ``rule_assignments`` count as stored.
+    """
+    out = job_folder(spark, "classify")
+    query = start_classification(
+        spark,
+        bank_dir or root,
+        read_table(spark, root, "expense_rules"),
+        read_table(spark, root, "rule_assignments"),
+        f"{out}/stored",
+        f"{out}/checkpoint",
+        glob="bank_movements*.parquet",
+    )
+    query.awaitTermination()
+    return stored_categories(spark, f"{out}/stored")
