@@ -81,4 +81,132 @@ deposit_prev AS (
 ),
 terminal_fees AS (
   SELECT account_id, data AS date, sum(coalesce(tsc, 0)) AS tsc FROM current_terminal GROUP BY ALL
+),
+l_accts AS (SELECT account_id FROM current_sales UNION SELECT account_id FROM current_bank),
+l_days AS (SELECT unnest(generate_series(DATE '2022-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS date),
+l_sales AS (
+  SELECT account_id, sale_date AS date,
+         coalesce(sum(amount) FILTER (WHERE payment_method = 'Cartão Débito'), 0) AS sales_card,
+         coalesce(sum(amount) FILTER (WHERE payment_method = 'Dinheiro'), 0) AS sales_cash
+  FROM current_sales WHERE sale_date BETWEEN DATE '2022-01-01' AND DATE '2025-12-31' GROUP BY ALL
+),
+l_credits AS (
+  SELECT account_id, movement_date AS date,
+         coalesce(sum(amount) FILTER (WHERE contains(description, 'POS VENDAS')), 0) AS bank_pos,
+         coalesce(sum(amount) FILTER (WHERE contains(description, 'DEPOSITO')), 0) AS bank_deposit
+  FROM current_bank WHERE transaction_type = 'credit' AND movement_date BETWEEN DATE '2022-01-01' AND DATE '2025-12-31'
+  GROUP BY ALL
+),
+l_fees AS (
+  SELECT account_id, data AS date, sum(coalesce(tsc, 0)) AS tsc FROM current_terminal
+  WHERE data BETWEEN DATE '2022-01-01' AND DATE '2025-12-31' GROUP BY ALL
+),
+l_prev AS (
+  SELECT a.account_id,
+         coalesce((SELECT max(movement_date) FROM current_bank b WHERE b.account_id = a.account_id
+                   AND b.transaction_type = 'credit' AND contains(b.description, 'DEPOSITO')
+                   AND b.movement_date < DATE '2022-01-01'), DATE '1900-01-01') AS pdate
+  FROM l_accts a
+),
+l_opening AS (
+  SELECT p.account_id, p.pdate,
+         coalesce((SELECT sum(amount) FROM current_sales s WHERE s.account_id = p.account_id AND s.payment_method = 'Dinheiro'
+                   AND s.sale_date >= p.pdate AND s.sale_date < DATE '2022-01-01'), 0) AS cash0
+  FROM l_prev p
+),
+l_grid AS (
+  SELECT a.account_id, d.date, coalesce(ds.sales_card, 0) AS sales_card, coalesce(ds.sales_cash, 0) AS sales_cash,
+         coalesce(dc.bank_pos, 0) AS bank_pos, coalesce(dc.bank_deposit, 0) AS bank_deposit,
+         coalesce(f.tsc, 0) AS tsc, o.cash0, o.pdate
+  FROM l_accts a CROSS JOIN l_days d
+  LEFT JOIN l_sales ds ON ds.account_id = a.account_id AND ds.date = d.date
+  LEFT JOIN l_credits dc ON dc.account_id = a.account_id AND dc.date = d.date
+  LEFT JOIN l_fees f ON f.account_id = a.account_id AND f.date = d.date
+  JOIN l_opening o ON o.account_id = a.account_id
+),
+l_cash AS (
+  -- C(d): opening cash plus the cash sold on range days before d
+  SELECT *, cash0 + coalesce(sum(sales_cash) OVER (PARTITION BY account_id ORDER BY date
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cd
+  FROM l_grid
+),
+l_prev_dep AS (
+  SELECT x.*,
+         (SELECT max(y.date) FROM l_cash y WHERE y.account_id = x.account_id AND y.bank_deposit > 0 AND y.date < x.date) AS p
+  FROM l_cash x
+),
+l_cycle AS (
+  SELECT q.*,
+         CASE WHEN bank_deposit > 0
+              THEN cd - coalesce((SELECT z.cd FROM l_cash z WHERE z.account_id = q.account_id AND z.date = q.p), 0) END
+           AS cash_before_deposit
+  FROM l_prev_dep q
+),
+l_diffs AS (
+  SELECT *, bank_pos - sales_card AS diff_card,
+         CASE WHEN bank_deposit > 0 THEN bank_deposit - cash_before_deposit END AS diff_cash
+  FROM l_cycle
+),
+ledger_rows AS (
+  SELECT account_id, date, strftime(date, '%a') AS day_name, sales_card, sales_cash, sales_card + sales_cash AS sales_total,
+         bank_pos, tsc, bank_deposit, diff_card, diff_cash, diff_card + coalesce(diff_cash, 0) AS diff_total,
+         sum(diff_card) OVER w AS card_balance, sum(coalesce(diff_cash, 0)) OVER w AS cash_balance,
+         cash_before_deposit, sum(diff_card) OVER w + tsc AS card_balance_with_fee,
+         CASE WHEN date = DATE '2022-01-01'
+              THEN 'Inclui dinheiro desde depósito anterior (' || strftime(pdate, '%Y-%m-%d') || ')' END AS deposit_note
+  FROM l_diffs WINDOW w AS (PARTITION BY account_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+shop_terminals AS (
+  SELECT DISTINCT account_id, unnest(terminals) AS terminal FROM shops
+),
+terminal_pos AS (
+  -- bank rows whose description holds '00' + a terminal of the account's shops + ' POS'
+  SELECT b.* FROM current_bank b
+  WHERE EXISTS (SELECT 1 FROM shop_terminals t
+                WHERE t.account_id = b.account_id AND contains(b.description, '00' || t.terminal || ' POS'))
+),
+fee_candidates AS (
+  SELECT p.id AS bank_id, t.tsc,
+         row_number() OVER (PARTITION BY p.id ORDER BY abs(t.montante_liquido - p.amount), t.id) AS rn
+  FROM terminal_pos p JOIN current_terminal t
+    ON t.account_id = p.account_id AND t.data = p.transaction_date AND t.montante_liquido IS NOT NULL
+),
+nearest_fee AS (
+  SELECT p.id AS bank_id, p.account_id, p.transaction_date AS date, p.description, p.amount,
+         coalesce(c.tsc, 0) AS tsc, p.transaction_date AS credited_date
+  FROM terminal_pos p LEFT JOIN fee_candidates c ON c.bank_id = p.id AND c.rn = 1
+),
+card_days AS (
+  SELECT coalesce(s.account_id, m.account_id) AS account_id, coalesce(s.date, m.date) AS date,
+         coalesce(s.total_sales, 0) AS total_sales, coalesce(m.total_credits, 0) AS total_credits,
+         coalesce(m.total_tsc, 0) AS total_tsc,
+         coalesce(s.total_sales, 0) - coalesce(m.total_credits, 0) AS total_diff,
+         CASE WHEN coalesce(s.total_sales, 0) - coalesce(m.total_credits, 0) >= 0 THEN 'positive' ELSE 'negative' END AS diff_class,
+         abs(coalesce(s.total_sales, 0) - coalesce(m.total_credits, 0)) > 50 AS needs_review
+  FROM (SELECT account_id, sale_date AS date, sum(amount) AS total_sales FROM current_sales
+        WHERE contains(lower(strip_accents(payment_method)), 'cartao debito') GROUP BY ALL) s
+  FULL OUTER JOIN (SELECT account_id, date, sum(amount) AS total_credits, sum(tsc) AS total_tsc FROM nearest_fee GROUP BY ALL) m
+    ON s.account_id = m.account_id AND s.date = m.date
+),
+deposit_cash AS (
+  SELECT d.deposit_id, sum(s.amount) AS total_cash
+  FROM exact_deposits d JOIN deposit_prev p USING (account_id, deposit_date)
+  JOIN current_sales s ON s.account_id = d.account_id AND s.payment_method = 'Dinheiro'
+   AND s.sale_date < d.deposit_date AND (p.previous_deposit_date IS NULL OR s.sale_date >= p.previous_deposit_date)
+  GROUP BY d.deposit_id
+),
+deposit_rows AS (
+  SELECT d.deposit_id, d.account_id, d.deposit_date, p.previous_deposit_date, d.amount AS deposit_amount,
+         coalesce(f.tsc, 0) AS total_tsc, coalesce(c.total_cash, 0) AS total_cash,
+         coalesce((SELECT sum(amount) FROM current_sales s WHERE s.account_id = d.account_id
+                   AND s.sale_date >= DATE '2022-01-01' AND s.sale_date <= d.deposit_date), 0) AS total_sales_amount,
+         d.amount - coalesce(c.total_cash, 0) AS diff
+  FROM exact_deposits d JOIN deposit_prev p USING (account_id, deposit_date)
+  LEFT JOIN terminal_fees f ON f.account_id = d.account_id AND f.date = d.deposit_date
+  LEFT JOIN deposit_cash c ON c.deposit_id = d.deposit_id
+),
+deposit_breakdown_rows AS (
+  SELECT *, CASE WHEN diff > 0 THEN 'positive' WHEN diff < 0 THEN 'negative' END AS diff_class,
+         abs(diff) > 50 AS needs_review
+  FROM deposit_rows
 )

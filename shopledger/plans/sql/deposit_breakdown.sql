@@ -1,20 +1 @@
-, cash AS (
-  SELECT d.deposit_id, sum(s.amount) AS total_cash
-  FROM exact_deposits d JOIN deposit_prev p USING (account_id, deposit_date)
-  JOIN current_sales s ON s.account_id = d.account_id AND s.payment_method = 'Dinheiro'
-   AND s.sale_date < d.deposit_date AND (p.previous_deposit_date IS NULL OR s.sale_date >= p.previous_deposit_date)
-  GROUP BY d.deposit_id
-),
-b AS (
-  SELECT d.deposit_id, d.account_id, d.deposit_date, p.previous_deposit_date, d.amount AS deposit_amount,
-         coalesce(f.tsc, 0) AS total_tsc, coalesce(c.total_cash, 0) AS total_cash,
-         coalesce((SELECT sum(amount) FROM current_sales s WHERE s.account_id = d.account_id
-                   AND s.sale_date >= DATE '2022-01-01' AND s.sale_date <= d.deposit_date), 0) AS total_sales_amount
-  FROM exact_deposits d JOIN deposit_prev p USING (account_id, deposit_date)
-  LEFT JOIN terminal_fees f ON f.account_id = d.account_id AND f.date = d.deposit_date
-  LEFT JOIN cash c ON c.deposit_id = d.deposit_id
-)
-SELECT *, deposit_amount - total_cash AS diff,
-       CASE WHEN deposit_amount - total_cash > 0 THEN 'positive' WHEN deposit_amount - total_cash < 0 THEN 'negative' END AS diff_class,
-       abs(deposit_amount - total_cash) > 50 AS needs_review
-FROM b
+SELECT * FROM deposit_breakdown_rows

@@ -1,62 +1 @@
-, accts AS (SELECT account_id FROM current_sales UNION SELECT account_id FROM current_bank),
-days AS (SELECT unnest(generate_series(DATE '2022-01-01', DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS date),
-ds AS (SELECT account_id, sale_date AS date,
-              coalesce(sum(amount) FILTER (WHERE payment_method = 'Cartão Débito'), 0) AS sales_card,
-              coalesce(sum(amount) FILTER (WHERE payment_method = 'Dinheiro'), 0) AS sales_cash
-       FROM current_sales WHERE sale_date BETWEEN DATE '2022-01-01' AND DATE '2025-12-31' GROUP BY ALL),
-dc AS (SELECT account_id, movement_date AS date,
-              coalesce(sum(amount) FILTER (WHERE contains(description, 'POS VENDAS')), 0) AS bank_pos,
-              coalesce(sum(amount) FILTER (WHERE contains(description, 'DEPOSITO')), 0) AS bank_deposit
-       FROM current_bank WHERE transaction_type = 'credit' AND movement_date BETWEEN DATE '2022-01-01' AND DATE '2025-12-31'
-       GROUP BY ALL),
-prev AS (
-  SELECT a.account_id,
-         coalesce((SELECT max(movement_date) FROM current_bank b WHERE b.account_id = a.account_id
-                   AND b.transaction_type = 'credit' AND contains(b.description, 'DEPOSITO')
-                   AND b.movement_date < DATE '2022-01-01'), DATE '1900-01-01') AS pdate
-  FROM accts a
-),
-opening AS (
-  SELECT p.account_id, p.pdate,
-         coalesce((SELECT sum(amount) FROM current_sales s WHERE s.account_id = p.account_id AND s.payment_method = 'Dinheiro'
-                   AND s.sale_date >= p.pdate AND s.sale_date < DATE '2022-01-01'), 0) AS cash0
-  FROM prev p
-),
-g AS (
-  SELECT a.account_id, d.date, coalesce(ds.sales_card, 0) AS sales_card, coalesce(ds.sales_cash, 0) AS sales_cash,
-         coalesce(dc.bank_pos, 0) AS bank_pos, coalesce(dc.bank_deposit, 0) AS bank_deposit,
-         coalesce(f.tsc, 0) AS tsc, o.cash0, o.pdate
-  FROM accts a CROSS JOIN days d
-  LEFT JOIN ds ON ds.account_id = a.account_id AND ds.date = d.date
-  LEFT JOIN dc ON dc.account_id = a.account_id AND dc.date = d.date
-  LEFT JOIN terminal_fees f ON f.account_id = a.account_id AND f.date = d.date
-  JOIN opening o ON o.account_id = a.account_id
-),
-c AS (
-  SELECT *, cash0 + coalesce(sum(sales_cash) OVER (PARTITION BY account_id ORDER BY date
-                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cd
-  FROM g
-),
-pd AS (
-  SELECT x.*,
-         (SELECT max(y.date) FROM c y WHERE y.account_id = x.account_id AND y.bank_deposit > 0 AND y.date < x.date) AS p
-  FROM c x
-),
-l AS (
-  SELECT pd.*,
-         CASE WHEN bank_deposit > 0 THEN cd - coalesce((SELECT z.cd FROM c z WHERE z.account_id = pd.account_id AND z.date = pd.p), 0) END
-           AS cash_before_deposit
-  FROM pd
-),
-m AS (
-  SELECT *, bank_pos - sales_card AS diff_card,
-         CASE WHEN bank_deposit > 0 THEN bank_deposit - cash_before_deposit END AS diff_cash
-  FROM l
-)
-SELECT account_id, date, strftime(date, '%a') AS day_name, sales_card, sales_cash, sales_card + sales_cash AS sales_total,
-       bank_pos, tsc, bank_deposit, diff_card, diff_cash, diff_card + coalesce(diff_cash, 0) AS diff_total,
-       sum(diff_card) OVER w AS card_balance, sum(coalesce(diff_cash, 0)) OVER w AS cash_balance,
-       cash_before_deposit, sum(diff_card) OVER w + tsc AS card_balance_with_fee,
-       CASE WHEN date = DATE '2022-01-01'
-            THEN 'Inclui dinheiro desde depósito anterior (' || strftime(pdate, '%Y-%m-%d') || ')' END AS deposit_note
-FROM m WINDOW w AS (PARTITION BY account_id ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+SELECT * FROM ledger_rows

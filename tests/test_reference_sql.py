@@ -5,7 +5,7 @@ import os
 import pytest
 from compare import diff, duckdb_over, duckdb_rows, spark_rows
 
-from shopledger.plans import reports
+from shopledger.plans import imports, reports
 from shopledger.plans.reference_sql import reference_sql, reference_sql_names
 
 SCALES = ["sf0.01", "odd"]
@@ -26,6 +26,7 @@ def con(root):
 
 @pytest.mark.parametrize("name", reference_sql_names())
 def test_report_matches_sql(spark, root, con, name):
-    df = getattr(reports, name)(spark, root)
+    job = getattr(reports, name, None) or getattr(imports, name)
+    df = job(spark, root)
     problem = diff(spark_rows(df), duckdb_rows(con, reference_sql(name)))
     assert problem is None, f"{name} at {root}: {problem}"
