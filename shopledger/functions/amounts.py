@@ -13,8 +13,8 @@ from shopledger.config import MONEY
 
 
 def _to_money(c: Column) -> Column:
-    # Exact decimal rounding to cents (half up); out-of-range values become null.
-    return c.try_cast("decimal(38,10)").try_cast(MONEY)
+    # Exact decimal rounding to cents (half up); text that is no number, or is out of range, becomes null.
+    return c.try_cast(MONEY)
 
 
 def lenient_amount(c: Column) -> Column:
@@ -23,16 +23,16 @@ def lenient_amount(c: Column) -> Column:
     Trim and collapse white space; digits, one blank and two digits is a
     decimal number; otherwise commas become dots and only the last dot is kept
     as the decimal point. Anything else is null.
+
+    Each step is applied once, left to right, so the expression stays linear
+    (no branch repeats the work of another).
     """
     s = F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
-    dotted = F.translate(s, ",", ".")
+    spaced = F.regexp_replace(s, r"^([0-9]+) ([0-9]{2})$", "$1.$2")
+    dotted = F.translate(spaced, ",", ".")
     # Remove every dot that has another dot after it.
     single_dot = F.regexp_replace(dotted, r"\.(?=.*\.)", "")
-    spaced = F.when(single_dot.rlike(r"^[0-9]+ [0-9]{2}$"), F.translate(single_dot, " ", ".")).otherwise(
-        single_dot
-    )
-    valid = spaced.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    return F.when((s != "") & valid, _to_money(spaced))
+    return _to_money(single_dot)
 
 
 def pt_amount(c: Column) -> Column:
@@ -41,14 +41,9 @@ def pt_amount(c: Column) -> Column:
     Removes the euro sign, no-break spaces, spaces and every dot; the comma is
     the decimal point; a leading minus is kept.
     """
-    s = F.translate(c, "€\u00a0 .", "")
-    s = F.translate(F.trim(s), ",", ".")
-    valid = s.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    return F.when(valid, _to_money(s))
+    return _to_money(F.translate(F.translate(c, "€\u00a0 .", ""), ",", "."))
 
 
 def tab_amount(c: Column) -> Column:
     """Positional terminal amounts, where a tab is the decimal point (``1.245\\t52``)."""
-    s = F.translate(F.translate(c, ".", ""), "\t", ".")
-    valid = F.trim(s).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
-    return F.when(valid, _to_money(F.trim(s)))
+    return _to_money(F.translate(F.translate(c, ".", ""), "\t", "."))

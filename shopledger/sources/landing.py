@@ -140,12 +140,15 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         .withColumn("p_amt", _header_pos(F.col("names"), lambda n: n == "montante"))
         .withColumn("p_bal", _header_pos(F.col("names"), lambda n: n.startswith("saldo")))
     )
-    fail = (
+    files = files.withColumn(
+        "fail",
         F.when(F.col("header_no") == 0, "No transaction table found")
         .when((F.col("p_mov") == 0) | (F.col("p_amt") == 0), "Missing required columns (movement_date, amount)")
-        .when((F.col("p_val") == 0) | (F.col("p_desc") == 0), "Missing required columns")
+        .when((F.col("p_val") == 0) | (F.col("p_desc") == 0), "Missing required columns"),
     )
-    body = files.filter(fail.isNull()).select(
+    # Failed files explode to no lines. (A filter here would be pushed below the
+    # per-file projections and repeat the header search for every test.)
+    body = files.select(
         "file_id",
         "path",
         "account_id",
@@ -157,8 +160,11 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         "p_amt",
         "p_bal",
         "header_no",
-        F.posexplode("lines").alias("pos", "line"),
+        F.posexplode(F.when(F.col("fail").isNull(), F.col("lines"))).alias("pos", "line"),
     ).filter(F.col("pos") + 1 > F.col("header_no"))
+    # Lines are shuffled by file once, here: parsing then runs spread over the
+    # cluster, and the sign window below finds its partitioning in place.
+    body = body.repartition("path")
     fields = F.split(F.col("line"), ";")
     parsed = body.filter(F.size(fields) <= F.col("n_names")).select(
         "file_id",
@@ -189,7 +195,7 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         "amount",
         F.when(F.col("amount") < 0, "debit").otherwise("credit").alias("transaction_type"),
     )
-    report = _file_report(files, rows, "bank", "movement_date", fail)
+    report = _file_report(files, kept, "bank", "movement_date", F.col("fail"))
     return rows, report
 
 
@@ -217,10 +223,11 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
         .withColumn("p_tsc", _header_pos(F.col("names"), lambda n: n == "tsc"))
         .withColumn("p_net", _header_pos(F.col("names"), lambda n: n == "montliquido"))
     )
-    fail = F.when(F.col("header_no") == 0, "TPA table header not found").when(
-        F.col("p_tpa") == 0, "TPA column not found"
+    files = files.withColumn(
+        "fail",
+        F.when(F.col("header_no") == 0, "TPA table header not found").when(F.col("p_tpa") == 0, "TPA column not found"),
     )
-    body = files.filter(fail.isNull()).select(
+    body = files.select(
         "file_id",
         "path",
         "account_id",
@@ -233,7 +240,7 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
         "p_dc",
         "p_tsc",
         "p_net",
-        F.posexplode("lines").alias("pos", "raw"),
+        F.posexplode(F.when(F.col("fail").isNull(), F.col("lines"))).alias("pos", "raw"),
     ).filter(F.col("pos") + 1 > F.col("header_no"))
     fields = F.split(repair_terminal_line(F.col("raw")), ";")
 
@@ -254,7 +261,7 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
         zero_if_bad(F.col("p_net")).alias("montante_liquido"),
     )
     rows = parsed.filter(F.col("data").isNotNull() & F.col("montante").isNotNull())
-    report = _file_report(files, rows, "tpa", "data", fail)
+    report = _file_report(files, rows, "tpa", "data", F.col("fail"))
     return rows, report
 
 
