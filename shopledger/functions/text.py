@@ -36,6 +36,15 @@ def _accent_table() -> tuple[str, str]:
 ACCENTED, UNACCENTED = _accent_table()
 
 
+def _combining_marks() -> str:
+    """Nonspacing combining marks of the combining-diacritics blocks (as left by decomposed text)."""
+    blocks = (range(0x0300, 0x0370), range(0x1AB0, 0x1B00), range(0x1DC0, 0x1E00), range(0x20D0, 0x2100), range(0xFE20, 0xFE30))
+    return "".join(chr(cp) for block in blocks for cp in block if unicodedata.category(chr(cp)) == "Mn")
+
+
+COMBINING_MARKS = _combining_marks()
+
+
 def _cp1252_table() -> tuple[str, str]:
     """Bytes 0x80-0x9F read as ISO-8859-1 versus their cp1252 meaning.
 
@@ -52,8 +61,12 @@ LATIN1_C1, CP1252_C1 = _cp1252_table()
 
 
 def strip_accents(c: Column) -> Column:
-    """Remove diacritics, both precomposed and decomposed (combining marks)."""
-    return F.translate(F.regexp_replace(c, r"\p{M}+", ""), ACCENTED, UNACCENTED)
+    """Remove diacritics, both precomposed and decomposed (combining marks).
+
+    One character-map pass: accented letters map to their base letter and
+    combining marks map to nothing.
+    """
+    return F.translate(c, ACCENTED + COMBINING_MARKS, UNACCENTED)
 
 
 def strip_blanks(c: Column) -> Column:

@@ -75,6 +75,12 @@ def _winner(arrays: list[Column], desc: Column) -> Column:
     return firsts[0] if len(firsts) == 1 else F.least(*firsts)
 
 
+def _as_rows(win: Column, outer: bool) -> Column:
+    """The winning rule as a generated column ``w``: one row, or none (``outer``: a null) when no rule matched."""
+    one = F.array_compact(F.array(win))
+    return (F.explode_outer(one) if outer else F.explode(one)).alias("w")
+
+
 def current_debits(bank: DataFrame) -> DataFrame:
     return bank.filter(F.col("transaction_type") == "debit")
 
@@ -82,14 +88,18 @@ def current_debits(bank: DataFrame) -> DataFrame:
 def classify_best_match(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Every current debit with the category of its best rule, or ``Unclassified``."""
     debits, arrays = _with_rule_arrays(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "best", cfg)
-    win = _winner(arrays, F.col("_desc"))
-    return debits.select(
+    # The winner comes out of a one-element generator, so a later filter on the
+    # category stays above it instead of repeating the rule scan in the filter.
+    won = debits.select(
+        "id", "account_id", "transaction_date", "description", "amount", _as_rows(_winner(arrays, F.col("_desc")), outer=True)
+    )
+    return won.select(
         "id",
         "account_id",
         "transaction_date",
         "description",
         "amount",
-        F.coalesce(win["category"], F.lit(cfg.unclassified)).alias("category"),
+        F.coalesce(F.col("w.category"), F.lit(cfg.unclassified)).alias("category"),
     )
 
 
@@ -130,10 +140,8 @@ def first_match(pending: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT)
     pending, arrays = _with_rule_arrays(pending, rules, "first", cfg)
     firsts = [F.get(F.filter(a, lambda r: F.col("_desc").contains(r["pat"])), 0) for a in arrays]
     win = firsts[0] if len(firsts) == 1 else F.least(*firsts)
-    return (
-        pending.select(F.col("id").alias("transaction_id"), win.alias("w"))
-        .filter(F.col("w").isNotNull())
-        .select("transaction_id", F.col("w.category").alias("category"))
+    return pending.select(F.col("id").alias("transaction_id"), _as_rows(win, outer=False)).select(
+        "transaction_id", F.col("w.category").alias("category")
     )
 
 

@@ -1,11 +1,11 @@
 """Continuous first-match classification of debits as bank rows arrive.
 
 The append log of bank rows is read as a file stream. Each bank key keeps its
-current row in Structured Streaming state: the first id seen (the key's id) and
-the latest description and type. Whenever a key changes, its current row is
-emitted; each micro-batch then classifies the emitted debits that have no stored
-category with the first-match rule and appends the results to the stored
-categories. Debits no rule matches stay pending and are tried again whenever
+current row in the state store of a streaming aggregation: the first id seen
+(the key's id) and the latest description and type. Whenever a key changes, its
+current row is emitted (update mode); each micro-batch then classifies the
+emitted debits that have no stored category with the first-match rule and
+appends the results to the stored categories. Debits no rule matches stay pending and are tried again whenever
 their key changes, and a debit is stored at most once (the append is an
 anti-join against everything stored so far, so a replayed batch stores nothing
 twice).
@@ -13,36 +13,17 @@ twice).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from shopledger.functions.text import fold_key
 from shopledger.operators import classify
 from shopledger.sources.tables import SCHEMAS
 from shopledger.streaming.arrivals import read_log
 
 KEY = ["account_id", "transaction_date", "amount", "_desc_key"]
 
-CURRENT_ROW = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("account_id", T.LongType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("transaction_type", T.StringType()),
-    ]
-)
-KEY_STATE = T.StructType(
-    [
-        T.StructField("first_id", T.LongType()),
-        T.StructField("last_id", T.LongType()),
-        T.StructField("description", T.StringType()),
-        T.StructField("transaction_type", T.StringType()),
-    ]
-)
 STORED = T.StructType(
     [
         T.StructField("transaction_id", T.LongType()),
@@ -52,32 +33,19 @@ STORED = T.StructType(
 )
 
 
-def _advance_key(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold a key's new rows into its state (first id, latest description and type) and emit its current row."""
-    first_id, last_id, desc, kind = state.get if state.exists else (None, None, None, None)
-    for rows in batches:
-        if rows.empty:
-            continue
-        lo = rows.loc[rows["id"].idxmin()]
-        hi = rows.loc[rows["id"].idxmax()]
-        if first_id is None or lo["id"] < first_id:
-            first_id = int(lo["id"])
-        if last_id is None or hi["id"] > last_id:
-            last_id, desc, kind = int(hi["id"]), hi["description"], hi["transaction_type"]
-    state.update((first_id, last_id, desc, kind))
-    yield pd.DataFrame(
-        {"id": [first_id], "account_id": [key[0]], "description": [desc], "transaction_type": [kind]}
-    )
-
-
 def current_rows_stream(bank_rows: DataFrame) -> DataFrame:
-    """The current row of every bank key that changed in a micro-batch."""
-    from shopledger.functions.text import fold_key
+    """The current row of every bank key that changed in a micro-batch.
 
+    A streaming aggregation per bank key (first id, latest description and
+    type) kept in the state store; in update mode each micro-batch emits only
+    the keys it touched, already merged with everything seen before.
+    """
     keyed = bank_rows.withColumn("_desc_key", fold_key(F.col("description")))
-    return keyed.groupBy(*KEY).applyInPandasWithState(
-        _advance_key, CURRENT_ROW, KEY_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    return keyed.groupBy(*KEY).agg(
+        F.min("id").alias("id"),
+        F.max_by("description", "id").alias("description"),
+        F.max_by("transaction_type", "id").alias("transaction_type"),
+    ).select("id", "account_id", "description", "transaction_type")
 
 
 def classify_changed_debits(
@@ -113,7 +81,7 @@ def start_classification(
     def run(batch: DataFrame, batch_id: int) -> None:
         classify_changed_debits(spark, batch, rules, stored_before, stored_path)
 
-    writer = changed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("append")
+    writer = changed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
