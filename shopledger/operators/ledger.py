@@ -71,9 +71,63 @@ def daily_terminal_fees(terminal: DataFrame) -> DataFrame:
     )
 
 
-def ledger_accounts(sales: DataFrame, bank: DataFrame) -> DataFrame:
-    """Accounts that have any current sale or bank row."""
-    return sales.select("account_id").union(bank.select("account_id")).distinct()
+_MEASURES = ("sales_card", "sales_cash", "bank_pos", "bank_deposit", "deposit_rows")
+
+
+def _day_contributions(sales: DataFrame, bank: DataFrame, cfg: ShopConfig) -> DataFrame:
+    """What each current sales and bank row adds to its account's day (booking day for bank rows)."""
+    desc = F.coalesce(F.col("description"), F.lit(""))
+    credit = F.col("transaction_type") == "credit"
+    deposit = credit & desc.contains(cfg.deposit_marker)
+    none = F.lit(None).cast(TOTAL)
+    s = sales.select(
+        "account_id",
+        F.col("sale_date").alias("date"),
+        F.when(F.col("payment_method") == cfg.card_method, F.col("amount")).cast(TOTAL).alias("sales_card"),
+        F.when(F.col("payment_method") == cfg.cash_method, F.col("amount")).cast(TOTAL).alias("sales_cash"),
+        none.alias("bank_pos"),
+        none.alias("bank_deposit"),
+        F.lit(0).alias("deposit_rows"),
+    )
+    b = bank.select(
+        "account_id",
+        F.col("movement_date").alias("date"),
+        none.alias("sales_card"),
+        none.alias("sales_cash"),
+        F.when(credit & desc.contains(cfg.pos_marker), F.col("amount")).cast(TOTAL).alias("bank_pos"),
+        F.when(deposit, F.col("amount")).cast(TOTAL).alias("bank_deposit"),
+        deposit.cast("int").alias("deposit_rows"),
+    )
+    return s.unionByName(b)
+
+
+def _per_day(rows: DataFrame, measures, marks: tuple[_dt.date, ...] = ()) -> DataFrame:
+    """Sum contributions per account and day, adding a zero row on each ``marks`` day of every account.
+
+    Every row also proposes its account's mark days; partial aggregation
+    collapses those proposals before the shuffle, so each table is read and
+    shuffled once and the account list needs no pass of its own.
+    """
+    if marks:
+        day = F.explode(F.array_distinct(F.array(F.col("date"), *[F.lit(m) for m in marks]))).alias("day")
+        rows = rows.select(
+            "account_id", day, *[F.when(F.col("day") == F.col("date"), F.col(m)).alias(m) for m in measures]
+        ).withColumnRenamed("day", "date")
+    return rows.groupBy("account_id", "date").agg(
+        *[F.coalesce(F.sum(m), F.lit(0).cast(rows.schema[m].dataType)).alias(m) for m in measures]
+    )
+
+
+def _with_opening(days: DataFrame, start: _dt.date, cfg: ShopConfig) -> DataFrame:
+    """Add each account's previous deposit day before ``start`` and the cash sold since then."""
+    acct = Window.partitionBy("account_id")
+    before = F.col("date") < F.lit(start)
+    prev = F.coalesce(
+        F.max(F.when((F.col("deposit_rows") > 0) & before, F.col("date"))).over(acct), F.lit(cfg.no_deposit_date)
+    )
+    days = days.withColumn("previous_deposit_date", prev)
+    cash = F.when(before & (F.col("date") >= F.col("previous_deposit_date")), F.col("sales_cash"))
+    return days.withColumn("opening_cash", _total(F.coalesce(F.sum(cash).over(acct), _zero())))
 
 
 def opening_cash(sales: DataFrame, bank: DataFrame, start: _dt.date, cfg: ShopConfig = DEFAULT) -> DataFrame:
@@ -81,28 +135,34 @@ def opening_cash(sales: DataFrame, bank: DataFrame, start: _dt.date, cfg: ShopCo
 
     The previous deposit is the latest booking date before ``start`` of a credit
     whose description contains the deposit marker; without one, all earlier cash
-    counts and the date reads 1900-01-01.
+    counts and the date reads 1900-01-01. Each table is reduced to (account,
+    day) rows in one pass; the rest works on those rows, partitioned by account.
     """
-    deposits = (
-        bank.filter(
-            (F.col("transaction_type") == "credit")
-            & F.coalesce(F.col("description"), F.lit("")).contains(cfg.deposit_marker)
-            & (F.col("movement_date") < F.lit(start))
-        )
-        .groupBy("account_id")
-        .agg(F.max("movement_date").alias("previous_deposit_date"))
-    )
-    accounts = ledger_accounts(sales, bank).join(deposits, "account_id", "left").select(
-        "account_id", F.coalesce("previous_deposit_date", F.lit(cfg.no_deposit_date)).alias("previous_deposit_date")
+    days = _with_opening(_per_day(_day_contributions(sales, bank, cfg), _MEASURES), start, cfg)
+    return days.groupBy("account_id").agg(
+        F.first("previous_deposit_date").alias("previous_deposit_date"), F.first("opening_cash").alias("opening_cash")
     )
-    cash = sales.filter((F.col("payment_method") == cfg.cash_method) & (F.col("sale_date") < F.lit(start)))
-    cash_days = cash.groupBy("account_id", "sale_date").agg(F.sum("amount").alias("cash"))
-    opening = (
-        accounts.join(cash_days, "account_id", "left")
-        .groupBy("account_id", "previous_deposit_date")
-        .agg(_sum_if(F.col("sale_date") >= F.col("previous_deposit_date"), F.col("cash")).alias("opening_cash"))
+
+
+def _fill_days(days: DataFrame, start: _dt.date, end: _dt.date, measures) -> DataFrame:
+    """Keep ``[start, end]`` and add the missing calendar days with zero measures.
+
+    Every account has a row on ``start`` and on ``end`` (mark rows), so filling
+    the gap after each row up to the account's next row covers the whole range.
+    """
+    rows = days.filter(F.col("date").between(F.lit(start), F.lit(end))).withColumn(
+        "_next", F.lead("date").over(Window.partitionBy("account_id").orderBy("date"))
+    )
+    last = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("date"))
+    filled = rows.withColumn("_day", F.explode(F.sequence(F.col("date"), F.greatest(last, F.col("date")))))
+    own = F.col("_day") == F.col("date")
+    kept = [c for c in days.columns if c not in ("account_id", "date", "_next") and c not in measures]
+    return filled.select(
+        "account_id",
+        F.col("_day").alias("date"),
+        *[F.when(own, F.col(m)).otherwise(F.lit(0).cast(days.schema[m].dataType)).alias(m) for m in measures],
+        *kept,
     )
-    return opening
 
 
 def calendar_spine(accounts: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
@@ -128,21 +188,18 @@ def sales_vs_deposits(
     compared with the cash sold since the previous deposit day in the range (the
     day's own cash belongs to the next cycle), and the shortfall does not carry.
     Opening cash from before ``start`` counts towards the first deposit.
+
+    Plan: each table is reduced once to (account, day) rows; every window
+    after that is partitioned by account over at most one row per day.
     """
-    daily_sales = daily_sales_by_method(sales.filter(in_range(F.col("sale_date"), start, end)), cfg)
-    daily_credits = daily_credits_by_channel(bank.filter(in_range(F.col("movement_date"), start, end)), cfg)
+    if start > end:
+        raise ValueError("the ledger range is empty: start is after end")
+    contrib = _day_contributions(sales, bank, cfg)
+    days = _with_opening(_per_day(contrib, _MEASURES, (start, end)), start, cfg)
+    day = _fill_days(days, start, end, _MEASURES)
     fees = daily_terminal_fees(terminal.filter(in_range(F.col("data"), start, end)))
-    opening = opening_cash(sales, bank, start, cfg)
-
-    spine = calendar_spine(ledger_accounts(sales, bank), start, end)
-    day = (
-        spine.join(daily_sales, ["account_id", "date"], "left")
-        .join(daily_credits, ["account_id", "date"], "left")
-        .join(fees, ["account_id", "date"], "left")
-        .join(opening, "account_id", "left")
-    )
-    for c in ("sales_card", "sales_cash", "sales_total", "bank_pos", "bank_deposit", "tsc", "opening_cash"):
-        day = day.withColumn(c, F.coalesce(F.col(c), _zero()))
+    day = day.join(fees, ["account_id", "date"], "left").withColumn("tsc", F.coalesce(F.col("tsc"), _zero()))
+    day = day.withColumn("sales_total", _total(F.col("sales_card") + F.col("sales_cash")))
 
     w = Window.partitionBy("account_id").orderBy("date")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -207,32 +264,31 @@ def ledger_totals(ledger: DataFrame) -> DataFrame:
 
 
 def cumulative_difference(sales: DataFrame, bank: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Gap-filled daily ``credits - sales`` per account and its running total from ``start``."""
-    s = (
-        sales.filter(F.col("sale_date").between(F.lit(start), F.lit(end)))
-        .groupBy("account_id", F.col("sale_date").alias("date"))
-        .agg(F.sum("amount").alias("sales_amount"))
-    )
-    c = (
-        bank.filter(
-            (F.col("transaction_type") == "credit") & F.col("transaction_date").between(F.lit(start), F.lit(end))
-        )
-        .groupBy("account_id", F.col("transaction_date").alias("date"))
-        .agg(F.sum("amount").alias("credit_amount"))
-    )
-    spine = calendar_spine(ledger_accounts(sales, bank), start, end)
-    w = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = (
-        spine.join(s, ["account_id", "date"], "left")
-        .join(c, ["account_id", "date"], "left")
-        .select(
+    """Gap-filled daily ``credits - sales`` per account and its running total from ``start``.
+
+    Sales count on their sale day, credits on their value day. Each table is
+    reduced once to (account, day) rows, with range-start and range-end mark
+    rows for every account, then gaps are filled and summed per account.
+    """
+    if start > end:
+        raise ValueError("the range is empty: start is after end")
+    none = F.lit(None).cast(TOTAL)
+    rows = sales.select(
+        "account_id", F.col("sale_date").alias("date"), F.col("amount").cast(TOTAL).alias("sales_amount"), none.alias("credit_amount")
+    ).unionByName(
+        bank.select(
             "account_id",
-            "date",
-            _total(F.coalesce("sales_amount", _zero())).alias("sales_amount"),
-            _total(F.coalesce("credit_amount", _zero())).alias("credit_amount"),
+            F.col("transaction_date").alias("date"),
+            none.alias("sales_amount"),
+            F.when(F.col("transaction_type") == "credit", F.col("amount")).cast(TOTAL).alias("credit_amount"),
         )
-        .withColumn("difference", _total(F.col("credit_amount") - F.col("sales_amount")))
     )
+    measures = ("sales_amount", "credit_amount")
+    day = _fill_days(_per_day(rows, measures, (start, end)), start, end, measures)
+    w = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = day.select(
+        "account_id", "date", _total(F.col("sales_amount")).alias("sales_amount"), _total(F.col("credit_amount")).alias("credit_amount")
+    ).withColumn("difference", _total(F.col("credit_amount") - F.col("sales_amount")))
     return out.withColumn("accumulated", _total(F.sum("difference").over(w)))
 
 
@@ -392,16 +448,22 @@ def deposit_breakdown(
 # ------------------------------------------------------- card settlements
 
 
-def terminal_pos_rows(bank: DataFrame, shops: DataFrame) -> DataFrame:
-    """Bank rows whose description holds ``00<terminal> POS`` for a terminal of the account's shops.
+def account_terminals(shops: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Each account's terminal ids (over all its shops), marked for broadcast when the account count allows.
 
-    Each digit run that ends right before `` POS`` yields its candidate terminal
-    ids (the text after every ``00`` inside the run); an equi-join with the
-    account's terminal list then decides, so no description is compared with
-    every terminal.
+    One row per account with a bounded list; the count is checked before the
+    hint, and a larger table is joined by a regular shuffle instead.
     """
-    runs = F.regexp_extract_all(F.col("description"), F.lit(r"([0-9]*) POS"), 1)
-    suffixes = F.flatten(
+    per_account = shops.groupBy("account_id").agg(F.array_distinct(F.flatten(F.collect_list("terminals"))).alias("terms"))
+    if shops.select("account_id").distinct().count() <= cfg.max_broadcast_accounts:
+        return F.broadcast(per_account)
+    return per_account
+
+
+def _terminal_candidates(description: Column) -> Column:
+    """Terminal ids a description could name: for each digit run right before `` POS``, the text after each ``00``."""
+    runs = F.regexp_extract_all(description, F.lit(r"([0-9]*) POS"), 1)
+    return F.flatten(
         F.transform(
             runs,
             lambda r: F.transform(
@@ -413,16 +475,22 @@ def terminal_pos_rows(bank: DataFrame, shops: DataFrame) -> DataFrame:
             ),
         )
     )
-    cands = (
-        bank.filter(F.col("description").contains(" POS"))
-        .select("id", "account_id", F.explode(F.array_distinct(suffixes)).alias("terminal"))
-    )
-    terms = shops.select("account_id", F.explode("terminals").alias("terminal")).distinct()
-    hits = cands.join(terms, ["account_id", "terminal"], "left_semi").select("id").distinct()
-    return bank.join(hits, "id", "left_semi")
 
 
-def nearest_fee_match(bank: DataFrame, terminal: DataFrame, shops: DataFrame) -> DataFrame:
+def terminal_pos_rows(bank: DataFrame, shops: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Bank rows whose description holds ``00<terminal> POS`` for a terminal of the account's shops.
+
+    The candidate ids read off each description are tested against the
+    account's terminal list (joined per account), row by row: no explode, no
+    pairing of descriptions with terminals, one pass over the bank rows.
+    """
+    rows = bank.filter(F.col("description").contains(" POS"))
+    joined = rows.join(account_terminals(shops, cfg), "account_id", "inner")
+    hit = F.exists(_terminal_candidates(F.col("description")), lambda t: F.array_contains(F.col("terms"), t))
+    return joined.filter(hit).drop("terms")
+
+
+def nearest_fee_match(bank: DataFrame, terminal: DataFrame, shops: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Give each terminal POS bank row the fee of the same-day terminal row with the closest net.
 
     Candidates are the account's terminal rows of the bank row's value date with
@@ -432,28 +500,43 @@ def nearest_fee_match(bank: DataFrame, terminal: DataFrame, shops: DataFrame) ->
     Instead of pairing every row with every candidate of its day, rows and
     candidates are sorted together by amount within (account, day): the best
     candidate is either the nearest one at or below the amount or the nearest
-    one above it.
+    one above it. Settlement rows travel through that sort with all their
+    columns, so nothing is joined back afterwards.
     """
-    pos = terminal_pos_rows(bank, shops).select(
+    pos = terminal_pos_rows(bank, shops, cfg).select(
         F.col("id").alias("bank_id"), "account_id", F.col("transaction_date").alias("date"), "description", "amount"
     )
+    fee_type = "struct<id:bigint,fee:decimal(12,2)>"
     # Equal nets: keep the lowest id (and its fee) so neighbours are unique values.
     cand = (
         terminal.filter(F.col("montante_liquido").isNotNull())
         .groupBy("account_id", F.col("data").alias("date"), F.col("montante_liquido").alias("value"))
         .agg(F.min(F.struct("id", F.coalesce("tsc", F.lit(0)).cast("decimal(12,2)").alias("fee"))).alias("c"))
+        .select(
+            "account_id",
+            "date",
+            "value",
+            F.lit(0).alias("kind"),
+            F.lit(None).cast("bigint").alias("bank_id"),
+            F.lit(None).cast("string").alias("description"),
+            "c",
+        )
     )
-    probes = pos.filter(F.col("date").isNotNull()).select(
-        "account_id", "date", F.col("amount").alias("value"), F.lit(1).alias("kind"), "bank_id", F.lit(None).alias("c")
+    probes = pos.select(
+        "account_id",
+        "date",
+        F.col("amount").alias("value"),
+        F.lit(1).alias("kind"),
+        "bank_id",
+        "description",
+        F.lit(None).cast(fee_type).alias("c"),
     )
-    both = cand.select("account_id", "date", "value", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("bank_id"), "c")
     w = Window.partitionBy("account_id", "date").orderBy("value", "kind")
-    below = F.last(F.when(F.col("kind") == 0, F.struct(F.col("value").alias("v"), F.col("c").alias("c"))), ignorenulls=True)
-    above = F.first(F.when(F.col("kind") == 0, F.struct(F.col("value").alias("v"), F.col("c").alias("c"))), ignorenulls=True)
+    point = F.when(F.col("kind") == 0, F.struct(F.col("value").alias("v"), F.col("c").alias("c")))
     near = (
-        both.unionByName(probes.select(both.columns))
-        .withColumn("lo", below.over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("hi", above.over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+        cand.unionByName(probes)
+        .withColumn("lo", F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("hi", F.first(point, ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
         .filter(F.col("kind") == 1)
     )
     d_lo = F.abs(F.col("value") - F.col("lo.v"))
@@ -465,14 +548,13 @@ def nearest_fee_match(bank: DataFrame, terminal: DataFrame, shops: DataFrame) ->
         .when(d_hi < d_lo, F.col("hi.c"))
         .otherwise(F.least(F.col("lo.c"), F.col("hi.c")))
     )
-    fee = near.select("bank_id", pick.getField("fee").alias("tsc"))
-    return pos.join(fee, "bank_id", "left").select(
+    return near.select(
         "bank_id",
         "account_id",
         "date",
         "description",
-        "amount",
-        F.coalesce("tsc", F.lit(0).cast("decimal(12,2)")).alias("tsc"),
+        F.col("value").alias("amount"),
+        F.coalesce(pick.getField("fee"), F.lit(0).cast("decimal(12,2)")).alias("tsc"),
         F.col("date").alias("credited_date"),
     )
 
@@ -488,7 +570,7 @@ def pos_day_summary(
         .agg(_total(F.sum("amount")).alias("total_sales"))
     )
     m = (
-        nearest_fee_match(bank, terminal, shops)
+        nearest_fee_match(bank, terminal, shops, cfg)
         .groupBy("account_id", "date")
         .agg(_total(F.sum("amount")).alias("total_credits"), _total(F.sum("tsc")).alias("total_tsc"))
     )

@@ -4,6 +4,9 @@ Within an account, a day and an exact amount, the k-th sale (in id order) pairs
 with the k-th credit (in id order). With exact decimal amounts that greedy rule
 is an equi-join on ``(account, date, amount, k)``, so matching is two windows
 over small groups plus one hash join, instead of a per-day nested loop.
+
+The rank windows are partitioned by (account, date, amount): a partition holds
+the sales or credits of one exact amount on one day of one account.
 """
 
 from __future__ import annotations
@@ -29,8 +32,22 @@ def bank_credits(bank: DataFrame) -> DataFrame:
 
 
 def _ranked_credits(bank: DataFrame) -> DataFrame:
-    c = bank_credits(bank).filter(F.col("date").isNotNull())
-    return c.withColumn("k", F.row_number().over(Window.partitionBy(*_KEY).orderBy("bank_id")))
+    """Credits numbered in id order within (account, value date, amount); a null date forms one group."""
+    return bank_credits(bank).withColumn("k", F.row_number().over(Window.partitionBy(*_KEY).orderBy("bank_id")))
+
+
+def reconcile(sales: DataFrame, bank: DataFrame) -> DataFrame:
+    """Every sale and every credit in one frame: paired, unpaired, and whether the day had a sale.
+
+    The k-th sale of an (account, date, amount) group pairs with the k-th
+    credit of the same group (a full outer equi-join on the rank). Credits
+    without a value date never pair. ``sale_day`` tells whether the row's
+    account and date have any sale, read with a window over the joined rows of
+    that day instead of a second pass over the sales.
+    """
+    joined = _ranked_sales(sales).join(_ranked_credits(bank), _KEY + ["k"], "full_outer")
+    day = Window.partitionBy("account_id", "date")
+    return joined.withColumn("sale_day", F.max(F.col("sale_id").isNotNull()).over(day))
 
 
 def match_sales_to_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
@@ -47,52 +64,30 @@ def unmatched_sales(sales: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
+def _unmatched_credits(rec: DataFrame) -> DataFrame:
+    return rec.filter(F.col("sale_id").isNull() & F.col("sale_day")).select("bank_id", "account_id", "date", "amount")
+
+
 def unmatched_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Credits left unpaired, only on account-days that have a sale."""
-    sale_days = sales.select("account_id", F.col("sale_date").alias("date")).distinct()
-    return (
-        _ranked_credits(bank)
-        .join(_ranked_sales(sales), _KEY + ["k"], "left_anti")
-        .join(sale_days, ["account_id", "date"], "left_semi")
-        .select("bank_id", "account_id", "date", "amount")
-    )
+    return _unmatched_credits(reconcile(sales, bank))
 
 
 def duplicate_credits(bank: DataFrame) -> DataFrame:
-    """Credits after the first (in id order) with the same account, value date and amount.
-
-    The first id per group comes from a partially aggregated ``min``, so a large
-    group is reduced map-side instead of being sorted in one task.
-    """
-    credits = bank_credits(bank)
-    firsts = credits.groupBy(*_KEY).agg(F.min("bank_id").alias("first_id")).select(
-        *[F.col(c).alias(f"f_{c}") for c in _KEY], "first_id"
-    )
-    cond = (
-        (F.col("account_id") == F.col("f_account_id"))
-        & F.col("date").eqNullSafe(F.col("f_date"))
-        & (F.col("amount") == F.col("f_amount"))
-    )
-    return (
-        credits.join(firsts, cond)
-        .filter(F.col("bank_id") > F.col("first_id"))
-        .select("bank_id", "account_id", "date", "amount")
-    )
+    """Credits after the first (in id order) with the same account, value date and amount."""
+    return _ranked_credits(bank).filter(F.col("k") > 1).select("bank_id", "account_id", "date", "amount")
 
 
 def reconciliation_counts(sales: DataFrame, bank: DataFrame) -> DataFrame:
-    """Per account: unmatched sales, unmatched credits and duplicate credits (0 when none)."""
-    tagged = (
-        sales.select("account_id", F.lit(0).alias("t"))
-        .unionByName(bank_credits(bank).select("account_id", F.lit(0).alias("t")))
-        .unionByName(unmatched_sales(sales, bank).select("account_id", F.lit(1).alias("t")))
-        .unionByName(unmatched_credits(sales, bank).select("account_id", F.lit(2).alias("t")))
-        .unionByName(duplicate_credits(bank).select("account_id", F.lit(3).alias("t")))
-    )
-    return tagged.groupBy("account_id").agg(
-        F.count_if(F.col("t") == 1).cast("bigint").alias("unmatched_sales"),
-        F.count_if(F.col("t") == 2).cast("bigint").alias("unmatched_credits"),
-        F.count_if(F.col("t") == 3).cast("bigint").alias("duplicate_credits"),
+    """Per account: unmatched sales, unmatched credits and duplicate credits (0 when none).
+
+    One pass: both sides ranked once, joined once, counted once.
+    """
+    rec = reconcile(sales, bank)
+    return rec.groupBy("account_id").agg(
+        F.count_if(F.col("bank_id").isNull()).cast("bigint").alias("unmatched_sales"),
+        F.count_if(F.col("sale_id").isNull() & F.col("sale_day")).cast("bigint").alias("unmatched_credits"),
+        F.count_if(F.col("bank_id").isNotNull() & (F.col("k") > 1)).cast("bigint").alias("duplicate_credits"),
     )
 
 
