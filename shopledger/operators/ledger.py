@@ -44,16 +44,6 @@ def daily_sales_by_method(sales: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFr
     return agg.withColumn("sales_total", _total(F.col("sales_card") + F.col("sales_cash")))
 
 
-def credit_flags(bank: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
-    """Tag bank rows: card settlement, deposit (substring tests) and exact deposit."""
-    desc = F.coalesce(F.col("description"), F.lit(""))
-    return (
-        bank.withColumn("is_pos", desc.contains(cfg.pos_marker))
-        .withColumn("is_deposit", desc.contains(cfg.deposit_marker))
-        .withColumn("is_exact_deposit", F.upper(F.trim(desc)) == cfg.deposit_marker)
-    )
-
-
 def daily_credits_by_channel(bank: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Settlement and deposit credits per account and booking date."""
     desc = F.coalesce(F.col("description"), F.lit(""))
@@ -312,13 +302,6 @@ def exact_deposits(bank: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     )
 
 
-def _deposit_days(deposits: DataFrame) -> DataFrame:
-    """Distinct deposit days per account with the previous deposit day (strictly before)."""
-    days = deposits.select("account_id", "deposit_date").distinct()
-    w = Window.partitionBy("account_id").orderBy("deposit_date")
-    return days.withColumn("previous_deposit_date", F.lag("deposit_date").over(w))
-
-
 def cash_sales(sales: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     return sales.filter(F.col("payment_method") == cfg.cash_method)
 
@@ -394,55 +377,71 @@ def deposit_breakdown(
 ) -> DataFrame:
     """Every exact deposit: previous deposit, the cash it should hold, fees, sales to date, shortfall.
 
-    ``total_sales_amount`` is every till sale of the account from ``start`` up to
-    the deposit day inclusive, read off a running sum of daily totals.
+    Sales are reduced to (account, day) rows and put in one frame with the
+    deposit rows; one window per account, ordered by day number with range
+    frames, then gives each deposit its previous deposit day, the cash sold
+    since that day (a difference of running sums) and every sale from
+    ``start`` up to its own day inclusive.
     """
     deposits = exact_deposits(bank, cfg)
-    dep_days = _deposit_days(deposits)
-    cash = cash_sales(sales, cfg)
-    day_map = _cash_day_to_deposit_day(cash, deposits)
-    cash_per_day = cash.groupBy("account_id", "sale_date").agg(F.sum("amount").alias("cash"))
-    cash_per_deposit_day = (
-        cash_per_day.join(day_map, ["account_id", "sale_date"])
-        .groupBy("account_id", "deposit_date")
-        .agg(_total(F.sum("cash")).alias("total_cash"))
+    none = F.lit(None).cast(TOTAL)
+    sale_days = sales.groupBy("account_id", F.col("sale_date").alias("day")).agg(
+        _total(F.sum(F.when(F.col("payment_method") == cfg.cash_method, F.col("amount")))).alias("cash"),
+        _total(F.sum(F.when(F.col("sale_date") >= F.lit(start), F.col("amount")))).alias("sold"),
     )
-    fees = daily_terminal_fees(terminal).withColumnRenamed("date", "deposit_date")
-
-    daily_all = (
-        sales.filter(F.col("sale_date") >= F.lit(start))
-        .groupBy("account_id", F.col("sale_date").alias("day"))
-        .agg(F.sum("amount").alias("sold"))
-        .withColumn("kind", F.lit(0))
-    )
-    dep_marks = dep_days.select("account_id", F.col("deposit_date").alias("day"), F.lit(None).cast(TOTAL).alias("sold"), F.lit(1).alias("kind"))
-    w = Window.partitionBy("account_id").orderBy("day", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    to_date = (
-        daily_all.unionByName(dep_marks)
-        .withColumn("total_sales_amount", F.sum("sold").over(w))
-        .filter(F.col("kind") == 1)
-        .select("account_id", F.col("day").alias("deposit_date"), _total(F.coalesce("total_sales_amount", _zero())).alias("total_sales_amount"))
+    rows = sale_days.select(
+        "account_id", "day", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("deposit_id"), none.alias("amount"), "cash", "sold"
+    ).unionByName(
+        deposits.select(
+            "account_id",
+            F.col("deposit_date").alias("day"),
+            F.lit(1).alias("kind"),
+            "deposit_id",
+            F.col("amount").cast(TOTAL).alias("amount"),
+            none.alias("cash"),
+            none.alias("sold"),
+        )
     )
-
+    w = Window.partitionBy("account_id").orderBy(F.datediff(F.col("day"), F.lit(_dt.date(1970, 1, 1))))
+    earlier = w.rangeBetween(Window.unboundedPreceding, -1)
+    upto = w.rangeBetween(Window.unboundedPreceding, 0)
+    is_dep = F.col("kind") == 1
+    ordered = (
+        rows.withColumn("previous_deposit_date", F.max(F.when(is_dep, F.col("day"))).over(earlier))
+        .withColumn("cash_before", F.coalesce(F.sum("cash").over(earlier), _zero()))
+        .withColumn("total_sales_amount", _total(F.coalesce(F.sum("sold").over(upto), _zero())))
+    )
+    ordered = ordered.withColumn("cash_at_previous", F.last(F.when(is_dep, F.col("cash_before")), ignorenulls=True).over(earlier))
+    fees = daily_terminal_fees(terminal).withColumnRenamed("date", "deposit_date")
     out = (
-        deposits.join(dep_days, ["account_id", "deposit_date"], "left")
-        .join(fees, ["account_id", "deposit_date"], "left")
-        .join(cash_per_deposit_day, ["account_id", "deposit_date"], "left")
-        .join(to_date, ["account_id", "deposit_date"], "left")
+        ordered.filter(is_dep)
         .select(
             "deposit_id",
             "account_id",
-            "deposit_date",
+            F.col("day").alias("deposit_date"),
             "previous_deposit_date",
-            F.col("amount").alias("deposit_amount"),
-            F.coalesce("tsc", _zero()).alias("total_tsc"),
-            F.coalesce("total_cash", _zero()).alias("total_cash"),
-            F.coalesce("total_sales_amount", _zero()).alias("total_sales_amount"),
+            F.col("amount").cast("decimal(12,2)").alias("deposit_amount"),
+            _total(F.col("cash_before") - F.coalesce(F.col("cash_at_previous"), _zero())).alias("total_cash"),
+            "total_sales_amount",
         )
+        .join(fees, ["account_id", "deposit_date"], "left")
+        .withColumn("total_tsc", F.coalesce(F.col("tsc"), _zero()))
         .withColumn("diff", _total(F.col("deposit_amount") - F.col("total_cash")))
     )
     cls, review = flag_variance(F.col("diff"), cfg)
-    return out.withColumn("diff_class", cls).withColumn("needs_review", review)
+    return out.select(
+        "deposit_id",
+        "account_id",
+        "deposit_date",
+        "previous_deposit_date",
+        "deposit_amount",
+        "total_tsc",
+        "total_cash",
+        "total_sales_amount",
+        "diff",
+        cls.alias("diff_class"),
+        review.alias("needs_review"),
+    )
 
 
 # ------------------------------------------------------- card settlements

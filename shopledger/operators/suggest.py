@@ -4,7 +4,8 @@ A multinomial naive Bayes model over description words, trained and applied
 with joins and aggregations:
 
 * training: stored categories joined to their bank rows, descriptions split into
-  folded words; word counts per category and word totals per category;
+  folded words; word counts per category and word totals per category, in one
+  pass (a marker token per description counts the descriptions);
 * scoring: each unclassified debit's words joined to the word counts; a category
   is a candidate when it shares at least one word with the debit, and its score is
   ``log P(c) + sum over words of log((n(w, c) + 1) / (N(c) + V))``.
@@ -16,55 +17,68 @@ every category, only with those its words point to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopledger.functions.text import fold
+from shopledger.sources.tables import materialize
 
 
-def description_words(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """Distinct folded words of three or more letters per row; digits-only tokens are ignored."""
-    words = F.filter(
-        F.split(F.regexp_replace(fold(F.col("description")), r"[^a-z]+", " "), " "), lambda w: F.length(w) >= 3
-    )
-    return df.select(id_col, F.explode(F.array_distinct(words)).alias("word"))
+# Marker token added once to every description, so word counts also count documents.
+_DOC = ""
+
+
+def description_words(description: Column) -> Column:
+    """Distinct folded words of three or more letters; digits and punctuation separate words."""
+    words = F.filter(F.split(F.regexp_replace(fold(description), r"[^a-z]+", " "), " "), lambda w: F.length(w) >= 3)
+    return F.array_distinct(words)
 
 
 def train_word_model(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Word counts per category and per-category totals from stored categories.
 
     Returns ``(word_counts[word, category, n], categories[category, log_prior, log_denominator])``.
+    One pass over the labelled rows: each contributes its words plus one marker
+    token, whose count per category is the number of labelled debits.
     """
-    labelled = classified.filter(F.col("category").isNotNull()).select(
-        F.col("transaction_id").alias("id"), "description", "category"
+    labelled = classified.filter(F.col("category").isNotNull())
+    tokens = labelled.select(
+        "category", F.explode(F.array_union(description_words(F.col("description")), F.array(F.lit(_DOC)))).alias("word")
     )
-    words = description_words(labelled).join(labelled.select("id", "category"), "id")
-    counts = words.groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
-    vocab = counts.select(F.countDistinct("word")).scalar()
-    all_docs = labelled.select(F.count(F.lit(1))).scalar()
-    docs = labelled.groupBy("category").agg(F.count(F.lit(1)).alias("docs"))
-    totals = counts.groupBy("category").agg(F.sum("n").alias("total"))
-    cats = docs.join(totals, "category").select(
+    counts = materialize(tokens.groupBy("word", "category").agg(F.count(F.lit(1)).alias("n")))
+    words = counts.filter(F.col("word") != _DOC)
+    docs = counts.filter(F.col("word") == _DOC).select("category", F.col("n").alias("docs"))
+    vocab = words.select(F.countDistinct("word")).scalar()
+    all_docs = docs.select(F.sum("docs")).scalar()
+    totals = words.groupBy("category").agg(F.sum("n").alias("total"))
+    cats = docs.join(totals, "category", "left").select(
         "category",
         F.log(F.col("docs") / all_docs).alias("log_prior"),
-        F.log(F.col("total") + vocab).alias("log_denominator"),
+        F.log(F.coalesce(F.col("total"), F.lit(0)) + vocab).alias("log_denominator"),
     )
-    return counts, cats
+    return words, cats
 
 
 def suggest_categories(unclassified: DataFrame, word_counts: DataFrame, categories: DataFrame) -> DataFrame:
-    """Best suggested category per debit with its probability among the candidate categories."""
-    words = description_words(unclassified)
-    n_words = words.groupBy("id").agg(F.count(F.lit(1)).alias("n_words"))
+    """Best suggested category per debit with its probability among the candidate categories.
+
+    The debit's own columns travel through the scoring aggregation, so the
+    result needs no join back to the debits.
+    """
+    keep = [c for c in unclassified.columns if c != "id"]
+    with_words = unclassified.withColumn("_words", description_words(F.col("description")))
+    words = with_words.select("id", *keep, F.size("_words").alias("n_words"), F.explode("_words").alias("word"))
     evidence = (
         words.join(word_counts, "word")
         .groupBy("id", "category")
-        .agg(F.sum(F.log(F.col("n") + 1)).alias("hits"))
+        .agg(
+            F.sum(F.log(F.col("n") + 1)).alias("hits"),
+            F.first("n_words").alias("n_words"),
+            *[F.first(c).alias(c) for c in keep],
+        )
     )
-    scored = (
-        evidence.join(n_words, "id")
-        .join(categories, "category")
-        .withColumn("score", F.col("log_prior") + F.col("hits") - F.col("n_words") * F.col("log_denominator"))
+    scored = evidence.join(categories, "category").withColumn(
+        "score", F.col("log_prior") + F.col("hits") - F.col("n_words") * F.col("log_denominator")
     )
     per_debit = Window.partitionBy("id")
     ranked = (
@@ -73,9 +87,6 @@ def suggest_categories(unclassified: DataFrame, word_counts: DataFrame, categori
         .withColumn("rank", F.row_number().over(per_debit.orderBy(F.col("score").desc(), F.col("category"))))
         .filter(F.col("rank") == 1)
     )
-    return unclassified.join(
-        ranked.select(
-            "id", F.col("category").alias("suggested_category"), (1.0 / F.col("mass")).alias("confidence")
-        ),
-        "id",
+    return ranked.select(
+        "id", *keep, F.col("category").alias("suggested_category"), (1.0 / F.col("mass")).alias("confidence")
     )

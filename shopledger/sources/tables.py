@@ -7,8 +7,6 @@ same types as a full one, and column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -191,16 +189,11 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overw
         raise ValueError(f"unsupported report format {fmt!r}")
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut a small, reused intermediate's lineage with a reliable checkpoint when the session has a checkpoint folder.
 
-    A fallback is set only where the session names none (local runs and tests).
+    Without one the frame is returned as it is (and recomputed by each use).
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
