@@ -43,6 +43,16 @@ def day_name(c: Column) -> Column:
     return F.date_format(c, "EEE")
 
 
+def bucket_periods(df, col: str, view: str = "monthly"):
+    """Add ``period`` (month start, Monday week start or the day itself), ``month_label`` and ``day_name``."""
+    c = F.col(col)
+    return (
+        df.withColumn("period", period_start(c, view))
+        .withColumn("month_label", month_label(c))
+        .withColumn("day_name", day_name(c))
+    )
+
+
 def in_range(c: Column, start: _dt.date | None, end: _dt.date | None) -> Column:
     """Inclusive date bounds, either optional; a null date is outside any bound."""
     cond = c.isNotNull()
@@ -89,3 +99,19 @@ def relative_start(preset: str, as_of: _dt.date) -> _dt.date:
     if preset == "ledger":
         return first if as_of.day > 8 else months_back(first, 1)
     raise ValueError(f"unknown period preset {preset!r}")
+
+
+def filter_date_range(df, col: str, start: _dt.date | None = None, end: _dt.date | None = None, transaction_type: str | None = None):
+    """Rows whose ``col`` lies in the inclusive bounds (either optional), optionally of one bank row type."""
+    out = df.filter(in_range(F.col(col), start, end))
+    return out.filter(F.col("transaction_type") == transaction_type) if transaction_type else out
+
+
+def filter_month_range(df, col: str, start_month: str | None = None, end_month: str | None = None):
+    """Rows whose ``col`` falls in the inclusive ``yyyy-MM`` bounds, written as date comparisons that push down."""
+    return df.filter(in_months(F.col(col), start_month, end_month))
+
+
+def filter_relative_period(df, col: str, preset: str, as_of: _dt.date):
+    """Rows on or after the start of a relative period (see ``relative_start``) seen from ``as_of``."""
+    return df.filter(F.col(col) >= F.lit(relative_start(preset, as_of)))

@@ -31,6 +31,19 @@ def _share(part: Column, whole: Column) -> Column:
     return F.when(whole == 0, F.lit(0.0)).otherwise(100.0 * part.cast("double") / whole.cast("double"))
 
 
+def band_category_share(percent: Column) -> Column:
+    """Share band of an expense category: ``high`` from 50 %, ``medium`` from 25 %, else ``low``."""
+    return F.when(percent >= 50, "high").when(percent >= 25, "medium").otherwise("low")
+
+
+def serialize_report(df: DataFrame, money_cols=()) -> DataFrame:
+    """Report rows as JSON text, one object per row; ``money_cols`` also get a ``1,234.50`` display copy."""
+    shown = df
+    for c in money_cols:
+        shown = shown.withColumn(f"{c}_display", F.format_number(F.col(c).cast("double"), 2))
+    return shown.select(F.to_json(F.struct(*shown.columns)).alias("json"))
+
+
 def debit_summary_by_category(classified: DataFrame) -> DataFrame:
     """Signed total per account and stored category (a null category is its own group)."""
     return classified.groupBy("account_id", "category").agg(_total(F.sum("amount")).alias("total"))
@@ -47,7 +60,7 @@ def expense_category_share(best: DataFrame, start: _dt.date, end: _dt.date) -> D
         agg.withColumn("total_expenses", _total(F.sum("total_amount").over(acct)))
         .withColumn("total_tx", F.sum("tx_count").over(acct).cast("bigint"))
         .withColumn("percent", _share(F.col("total_amount"), F.col("total_expenses")))
-        .withColumn("band", F.when(F.col("percent") >= 50, "high").when(F.col("percent") >= 25, "medium").otherwise("low"))
+        .withColumn("band", band_category_share(F.col("percent")))
         .withColumn(
             "position",
             F.row_number().over(acct.orderBy(F.col("total_amount").desc(), F.col("category").asc())),

@@ -191,38 +191,19 @@ def sales_vs_deposits(
     day = day.join(fees, ["account_id", "date"], "left").withColumn("tsc", F.coalesce(F.col("tsc"), _zero()))
     day = day.withColumn("sales_total", _total(F.col("sales_card") + F.col("sales_cash")))
 
-    w = Window.partitionBy("account_id").orderBy("date")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    is_dep = F.col("bank_deposit") > 0
-    # C(d): opening cash plus the cash of range days strictly before d.
-    cash_before = F.col("opening_cash") + F.coalesce(F.sum("sales_cash").over(before), _zero())
-    led = (
-        day.withColumn("diff_card", _total(F.col("bank_pos") - F.col("sales_card")))
-        .withColumn("_c", _total(cash_before))
-        .withColumn("_c_prev_dep", F.last(F.when(is_dep, F.col("_c")), ignorenulls=True).over(before))
-        .withColumn(
-            "cash_before_deposit",
-            F.when(is_dep, _total(F.col("_c") - F.coalesce(F.col("_c_prev_dep"), _zero()))),
-        )
-        .withColumn("diff_cash", F.when(is_dep, _total(F.col("bank_deposit") - F.col("cash_before_deposit"))))
-        .withColumn("diff_total", _total(F.col("diff_card") + F.coalesce(F.col("diff_cash"), _zero())))
-        .withColumn("card_balance", _total(F.sum("diff_card").over(upto)))
-        .withColumn("cash_balance", _total(F.sum(F.coalesce(F.col("diff_cash"), _zero())).over(upto)))
-        .withColumn("card_balance_with_fee", _total(F.col("card_balance") + F.col("tsc")))
-        .withColumn(
-            "deposit_note",
-            F.when(
-                F.col("date") == F.lit(start),
-                F.concat(
-                    F.lit("Inclui dinheiro desde depósito anterior ("),
-                    F.date_format("previous_deposit_date", "yyyy-MM-dd"),
-                    F.lit(")"),
-                ),
+    led = cash_cycle(card_running_balance(day))
+    led = led.withColumn(
+        "deposit_note",
+        F.when(
+            F.col("date") == F.lit(start),
+            F.concat(
+                F.lit("Inclui dinheiro desde depósito anterior ("),
+                F.date_format("previous_deposit_date", "yyyy-MM-dd"),
+                F.lit(")"),
             ),
-        )
-        .withColumn("day_name", day_name(F.col("date")))
-    )
+        ),
+    ).withColumn("day_name", day_name(F.col("date")))
+    led = led.withColumn("diff_total", _total(F.col("diff_card") + F.coalesce(F.col("diff_cash"), _zero())))
     return led.select(
         "account_id",
         "date",
@@ -244,6 +225,74 @@ def sales_vs_deposits(
     )
 
 
+def card_running_balance(daily: DataFrame) -> DataFrame:
+    """Card side of the ledger over gap-filled days: settlements minus card sales, summed from the first day.
+
+    The displayed balance with fee adds only that day's fee. Needs
+    ``account_id, date, bank_pos, sales_card, tsc``.
+    """
+    upto = Window.partitionBy("account_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = daily.withColumn("diff_card", _total(F.col("bank_pos") - F.col("sales_card")))
+    out = out.withColumn("card_balance", _total(F.sum("diff_card").over(upto)))
+    return out.withColumn("card_balance_with_fee", _total(F.col("card_balance") + F.col("tsc")))
+
+
+def cash_cycle(daily: DataFrame) -> DataFrame:
+    """Cash side of the ledger: an accumulator of cash sold that resets at each deposit day.
+
+    With ``C(d)`` = opening cash plus the cash of earlier days, a deposit day
+    ``d`` should hold ``C(d) - C(p)`` (``p`` the previous deposit day, or 0
+    without one); ``diff_cash`` is the deposit minus that, and ``cash_balance``
+    its running sum. The reset only depends on input columns, so it is plain
+    window arithmetic: a running sum and the last value at a deposit day.
+    Needs ``account_id, date, sales_cash, bank_deposit, opening_cash``.
+    """
+    w = Window.partitionBy("account_id").orderBy("date")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    is_dep = F.col("bank_deposit") > 0
+    cash_before = F.col("opening_cash") + F.coalesce(F.sum("sales_cash").over(before), _zero())
+    out = daily.withColumn("_c", _total(cash_before))
+    out = out.withColumn("_c_prev_dep", F.last(F.when(is_dep, F.col("_c")), ignorenulls=True).over(before))
+    out = out.withColumn(
+        "cash_before_deposit", F.when(is_dep, _total(F.col("_c") - F.coalesce(F.col("_c_prev_dep"), _zero())))
+    )
+    out = out.withColumn("diff_cash", F.when(is_dep, _total(F.col("bank_deposit") - F.col("cash_before_deposit"))))
+    out = out.withColumn("cash_balance", _total(F.sum(F.coalesce(F.col("diff_cash"), _zero())).over(upto)))
+    return out.drop("_c", "_c_prev_dep")
+
+
+def tag_credit_channel(bank: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Flag bank rows by channel.
+
+    ``is_pos``: the description contains the settlement marker; ``is_deposit``:
+    it contains the deposit marker (both case-sensitive, both may hold);
+    ``is_exact_deposit``: trimmed and upper-cased it is exactly the deposit marker.
+    """
+    desc = F.coalesce(F.col("description"), F.lit(""))
+    return (
+        bank.withColumn("is_pos", desc.contains(cfg.pos_marker))
+        .withColumn("is_deposit", desc.contains(cfg.deposit_marker))
+        .withColumn("is_exact_deposit", F.upper(F.trim(desc)) == cfg.deposit_marker)
+    )
+
+
+def previous_deposit(anchors: DataFrame, deposit_days: DataFrame, anchor_col: str = "date") -> DataFrame:
+    """Strict backward as-of join: the latest deposit day before each anchor's day, per account.
+
+    Anchors and deposit days are sorted together per account (deposits after
+    anchors on the same day, so only earlier days count); a running maximum
+    picks the answer without a range join. Adds ``previous_deposit_date``.
+    """
+    marks = deposit_days.select("account_id", F.col("deposit_date").alias("_day"), F.lit(1).alias("_kind")).distinct()
+    rows = anchors.withColumn("_day", F.col(anchor_col)).withColumn("_kind", F.lit(0))
+    both = rows.unionByName(marks, allowMissingColumns=True)
+    w = Window.partitionBy("account_id").orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = both.withColumn("previous_deposit_date", F.max(F.when(F.col("_kind") == 1, F.col("_day"))).over(w))
+    # A deposit on the anchor's own day sorts after the anchor, so the running maximum above is strictly earlier.
+    return tagged.filter(F.col("_kind") == 0).drop("_day", "_kind")
+
+
 def ledger_totals(ledger: DataFrame) -> DataFrame:
     """Period totals of the daily ledger: sales, deposits only, and the total difference."""
     return ledger.groupBy("account_id").agg(

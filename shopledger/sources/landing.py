@@ -113,12 +113,43 @@ def _is_terminal_header(line: Column) -> Column:
     return n.contains("data") & n.contains("montante") & n.contains("tpa")
 
 
+def decode_legacy_lines(files: DataFrame) -> DataFrame:
+    """Landed files as ``(path, line_no, line)``: cp1252 decoded, NUL bytes dropped, split at any line break or form feed."""
+    return files.select("path", F.posexplode(split_lines(decode_cp1252(F.col("content")))).alias("pos", "line")).select(
+        "path", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+
+
+def header_line_no(lines: Column, kind: str) -> Column:
+    """1-based number of a file's table header among its decoded lines (0 when there is none)."""
+    test = _is_bank_header if kind == "bank" else _is_terminal_header
+    return F.coalesce(F.array_position(F.transform(lines, test), True), F.lit(0))
+
+
+def infer_amount_sign(rows: DataFrame) -> DataFrame:
+    """Negate an unsigned amount when the balance fell by exactly that amount since the previous line.
+
+    Lines are taken in file order (``path``, ``line_no``); the first line, a
+    line without balance and the line after it are left as they are. Needs
+    ``path, line_no, amount, balance``; the previous line is read with ``lag``,
+    one shuffle keyed by file.
+    """
+    prev = F.lag("balance").over(Window.partitionBy("path").orderBy("line_no"))
+    flipped = (F.col("amount") > 0) & ((F.col("balance") - prev) == -F.col("amount"))
+    return rows.withColumn("amount", F.when(flipped, -F.col("amount")).otherwise(F.col("amount")).cast("decimal(12,2)"))
+
+
+def derive_transaction_type(rows: DataFrame) -> DataFrame:
+    """``debit`` when the amount is negative, otherwise ``credit`` (zero counts as a credit)."""
+    return rows.withColumn("transaction_type", F.when(F.col("amount") < 0, "debit").otherwise("credit"))
+
+
 def _bank_prepared(statement_files: DataFrame) -> DataFrame:
     files = statement_files.filter(F.lower(file_name(F.col("path"))).endswith(".csv"))
     lines = split_lines(decode_cp1252(F.col("content")))
     return files.select(
         "file_id", "path", "account_id", "received_at", lines.alias("lines")
-    ).withColumn("header_no", F.coalesce(F.array_position(F.transform("lines", _is_bank_header), True), F.lit(0)))
+    ).withColumn("header_no", header_line_no(F.col("lines"), "bank"))
 
 
 def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -179,10 +210,7 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         lenient_amount(_field(fields, F.col("p_bal"))).alias("balance"),
     )
     kept = parsed.filter(F.col("movement_date").isNotNull() & F.col("amount").isNotNull())
-    # Sign inference needs the previous kept line of the same file: one shuffle keyed by file.
-    prev = F.lag("balance").over(Window.partitionBy("path").orderBy("line_no"))
-    flipped = (F.col("amount") > 0) & ((F.col("balance") - prev) == -F.col("amount"))
-    signed = kept.withColumn("amount", F.when(flipped, -F.col("amount")).otherwise(F.col("amount")).cast("decimal(12,2)"))
+    signed = derive_transaction_type(infer_amount_sign(kept))
     rows = signed.select(
         "file_id",
         "received_at",
@@ -193,7 +221,7 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         "transaction_date",
         "description",
         "amount",
-        F.when(F.col("amount") < 0, "debit").otherwise("credit").alias("transaction_type"),
+        "transaction_type",
     )
     report = _file_report(files, kept, "bank", "movement_date", F.col("fail"))
     return rows, report
@@ -209,7 +237,7 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
     )
     lines = split_lines(decode_cp1252(F.col("content")))
     files = files.select("file_id", "path", "account_id", "received_at", lines.alias("lines")).withColumn(
-        "header_no", F.coalesce(F.array_position(F.transform("lines", _is_terminal_header), True), F.lit(0))
+        "header_no", header_line_no(F.col("lines"), "tpa")
     )
     names = F.transform(
         F.split(repair_terminal_line(F.get(F.col("lines"), F.col("header_no") - 1)), ";"), lambda h: normalize_label(h)
