@@ -38,7 +38,11 @@ _OUTPUT_SCHEMA = T.StructType(
 
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared scratch location."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/shopledger/{job}/{uuid.uuid4().hex}"
 
 
