@@ -61,14 +61,22 @@ def seed_rules(spark: SparkSession, rules: DataFrame, defaults: Sequence[tuple[s
     return updated.unionByName(added)
 
 
+# Largest rule list plus change log folded in one expression (admin tables of a few dozen rows).
+MAX_FOLDED_ROWS = 100_000
+
+
 def apply_rule_changes(rules: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a log of ``add``, ``edit`` and ``delete`` changes in ``change_id`` order.
 
     ``add`` takes the id one above the largest id present at that moment;
     ``edit`` replaces pattern and category of an existing id (priority stays);
     ``delete`` removes an existing id; a change naming a missing id does nothing.
-    The fold runs as one ``aggregate`` expression over the sorted change array.
+    The fold runs as one ``aggregate`` expression over the sorted change array;
+    the log is sequential by nature, so both tables are checked to be small first.
     """
+    size = rules.count() + changes.count()
+    if size > MAX_FOLDED_ROWS:
+        raise ValueError(f"rule list and change log hold {size} rows; fold them in batches of at most {MAX_FOLDED_ROWS}")
     rule_arr = rules.agg(
         F.sort_array(
             F.collect_list(F.struct("id", "description_pattern", "category", F.col("priority").cast("int").alias("priority")))
