@@ -98,6 +98,33 @@ def import_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ merging
 
 
+def rank_in_order(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Number the rows of ``df`` 1, 2, ... in ``keys`` order (keys unique), without a single-task sort.
+
+    Rows are range-partitioned on the keys and sorted inside each partition; a
+    row's number is its position in its partition plus the row count of the
+    partitions before it (a table with one row per partition).
+    """
+    ordered = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        # The increasing id restarts at part << 33 in every partition; the difference is the position.
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    )
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition: the running total over them is tiny.
+    offsets = sizes.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+    )
+    return (
+        ordered.join(F.broadcast(offsets), "_part")
+        .withColumn("rank", (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") + 1).cast("bigint"))
+        .drop("_part", "_pos", "_before")
+    )
+
+
 def _with_new_ids(rows: DataFrame, current: DataFrame, file_key: str, sub_order: str) -> DataFrame:
     """Ids above every current id, rising in (received_at, ``file_key``, ``sub_order``) order.
 
@@ -106,9 +133,8 @@ def _with_new_ids(rows: DataFrame, current: DataFrame, file_key: str, sub_order:
     the rows themselves.
     """
     base = upserts.next_id_base(current).select("id_base").scalar()
-    files = rows.select(file_key, "received_at").distinct()
-    ranked = files.withColumn("file_rank", F.dense_rank().over(Window.orderBy("received_at", file_key)))
-    return rows.join(ranked, [file_key, "received_at"]).withColumn(
+    files = rank_in_order(rows.select(file_key, "received_at").distinct(), ["received_at", file_key])
+    return rows.join(files.withColumnRenamed("rank", "file_rank"), [file_key, "received_at"]).withColumn(
         "id", (base + F.col("file_rank") * F.lit(LINE_SLOTS) + F.col(sub_order)).cast("bigint")
     )
 

@@ -101,3 +101,30 @@ def test_sales_imports_replace_amounts_in_arrival_order(spark):
     status = {r["path"].rsplit("/", 1)[-1]: (r["status"], r["message"]) for r in report.collect()}
     assert status["Vendas_vazio.pdf"] == ("error", "No valid sales rows")
     assert status["Vendas_marco.pdf"] == ("ok", "2 rows imported")
+
+
+def test_rank_in_order_is_dense_and_ordered(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("k")).repartition(13)
+    got = imports.rank_in_order(df, ["k"]).orderBy("k").collect()
+    assert [r["rank"] for r in got] == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01"])
+def test_imported_ids_rise_in_arrival_order(spark, data_dir, scale):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from shopledger.sources import landing
+
+    root = os.path.join(data_dir, scale)
+    bank_log = read_table(spark, root, "bank_movements")
+    rows, _ = landing.bank_statement_rows(read_table(spark, root, "statement_files"))
+    new = imports._with_new_ids(rows, bank_log, "file_id", "line_no")
+    base = bank_log.agg(F.max("id")).first()[0]
+    w = Window.orderBy("received_at", "file_id", "line_no")
+    check = new.withColumn("prev", F.lag("id").over(w))
+    assert check.filter(F.col("id") <= base).count() == 0
+    assert check.filter(F.col("prev") >= F.col("id")).count() == 0
+    assert new.select("id").distinct().count() == new.count()
