@@ -8,6 +8,7 @@ folder. Each run takes a fresh sub-folder, so reruns never overwrite each other.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,18 +110,20 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     open_tables(spark, ledger, ("expense_rules",))
 
     seeded = rules.seed_rules(spark, read_table(spark, root, "expense_rules"), reports.DEFAULT_RULES)
-    write_table(seeded, table_path(ledger, "expense_rules"))
-    rule_list = read_table(spark, ledger, "expense_rules")
-
     sales, sales_report = imports.merge_sales(
         read_table(spark, root, "till_sales"), read_table(spark, root, "report_pages"), read_table(spark, root, "workbook_rows")
     )
-    write_table(sales, table_path(ledger, "till_sales"))
     bank, bank_report = imports.merge_bank_statements(
         read_table(spark, root, "bank_movements"), read_table(spark, root, "statement_files")
     )
-    write_table(bank, table_path(ledger, "bank_movements"))
-    write_table(sales_report.unionByName(bank_report), f"{out}/import_report.parquet")
+    # Independent writes run as concurrent jobs and share the executors.
+    _run_together(
+        lambda: write_table(seeded, table_path(ledger, "expense_rules")),
+        lambda: write_table(sales, table_path(ledger, "till_sales")),
+        lambda: write_table(bank, table_path(ledger, "bank_movements")),
+        lambda: write_table(sales_report.unionByName(bank_report), f"{out}/import_report.parquet"),
+    )
+    rule_list = read_table(spark, ledger, "expense_rules")
     sales = read_table(spark, ledger, "till_sales")
     bank = read_table(spark, ledger, "bank_movements")
 
@@ -146,14 +149,18 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
         "category_month_pivot": expenses.category_month_pivot(classified),
         "rolling_debit_credit": expenses.rolling_debit_credit(pivot),
     }
-    written = []
-    for name, df in outputs.items():
-        path = f"{out}/reports/{name}"
-        write_report(df, path, "parquet")
-        written.append((name, path, "parquet"))
+    written = [(name, f"{out}/reports/{name}", "parquet") for name in outputs]
+    _run_together(*[lambda df=df, path=path: write_report(df, path, "parquet") for (_, path, _), df in zip(written, outputs.values())])
     return _outputs(spark, written)
 
 
+def _run_together(*steps, workers: int = 4) -> None:
+    """Submit independent Spark jobs from a few driver threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def ingest_arriving_files(spark: SparkSession, root: str, landing_dir: str | None = None) -> DataFrame:
     """Stream the landed statement and terminal files of ``landing_dir`` into the bank and terminal tables.
 
