@@ -71,22 +71,30 @@ def open_ledger_tables(spark: SparkSession, root: str) -> DataFrame:
     """
     ledger = job_folder(spark, "ledger")
     tables = open_tables(spark, ledger)
-    for name in LEDGER_TABLES:
-        read_table(spark, root, name).write.mode("append").parquet(table_path(ledger, name))
+    _run_together(
+        *[
+            lambda name=name: read_table(spark, root, name).write.mode("append").parquet(table_path(ledger, name))
+            for name in LEDGER_TABLES
+        ]
+    )
     written = [(name, table_path(ledger, name), "parquet") for name in tables]
     return _outputs(spark, written)
 
 
 def export_report(spark: SparkSession, root: str) -> DataFrame:
-    """Write the monthly reconciliation as CSV, JSON lines and Parquet, and list the outputs."""
+    """Write the monthly reconciliation as Parquet, CSV and JSON lines, and list the outputs.
+
+    The report is computed once: the Parquet copy is written first and the
+    other formats are written from it.
+    """
     out = job_folder(spark, "export")
-    report = reports.monthly_reconciliation(spark, root)
-    written = []
-    for fmt in ("csv", "json", "parquet"):
-        path = f"{out}/monthly_reconciliation.{fmt}"
-        write_report(report, path, fmt)
-        written.append(("monthly_reconciliation", path, fmt))
-    return _outputs(spark, written)
+    first = f"{out}/monthly_reconciliation.parquet"
+    write_report(reports.monthly_reconciliation(spark, root), first, "parquet")
+    written = [("monthly_reconciliation", first, "parquet")]
+    copy = spark.read.parquet(first)
+    others = [("monthly_reconciliation", f"{out}/monthly_reconciliation.{fmt}", fmt) for fmt in ("csv", "json")]
+    _run_together(*[lambda path=path, fmt=fmt: write_report(copy, path, fmt) for _, path, fmt in others])
+    return _outputs(spark, written + others)
 
 
 def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
