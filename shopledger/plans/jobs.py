@@ -103,7 +103,7 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     Steps, each materialised once and read back by the next, so later steps
     start from written tables instead of recomputing the whole lineage:
 
-    1. open the ledger tables and seed the default rules;
+    1. create the ledger tables in a fresh folder, starting with the seeded rules;
     2. import sales reports and workbooks, then bank statements, merging them
        into the current sales and bank tables;
     3. classify pending debits with the first matching rule and append them to
@@ -115,7 +115,6 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     """
     out = out or job_folder(spark, "batch")
     ledger = f"{out}/tables"
-    open_tables(spark, ledger, ("expense_rules",))
 
     seeded = rules.seed_rules(spark, read_table(spark, root, "expense_rules"), reports.DEFAULT_RULES)
     sales, sales_report = imports.merge_sales(

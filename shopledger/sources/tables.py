@@ -165,18 +165,22 @@ def open_ledger_tables(spark: SparkSession, root: str, names=LEDGER_TABLES) -> d
     return out
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> None:
-    """Write a table as Parquet; ``partition_by`` lays it out for partition pruning."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=()) -> None:
+    """Write a table as Parquet; ``partition_by`` lays it out for partition pruning.
+
+    By default an existing folder is an error, never silently replaced.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def export_report(df: DataFrame, path: str, fmt: str = "csv", mode: str = "overwrite") -> None:
+def export_report(df: DataFrame, path: str, fmt: str = "csv", mode: str = "errorifexists") -> None:
     """Write a report as CSV with a header, JSON lines or Parquet into a folder.
 
-    Every task writes its own part file; nothing passes through the driver.
+    Every task writes its own part file; nothing passes through the driver. By
+    default an existing folder is an error, never silently replaced.
     """
     writer = df.write.mode(mode)
     if fmt == "csv":
