@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopledger.config import DEFAULT, TOTAL, ShopConfig
 from shopledger.functions.dates import day_name, in_range
 from shopledger.functions.text import fold
+from shopledger.sources.tables import materialize
 
 
 def _zero() -> Column:
@@ -385,7 +386,9 @@ def deposit_cash_sales(sales: DataFrame, bank: DataFrame, cfg: ShopConfig = DEFA
     one day list the same sales. Computed as an equi-join on a day-to-deposit
     map, not as a range join.
     """
-    deposits = exact_deposits(bank, cfg)
+    # The deposits are a small slice of the bank rows and are used twice below;
+    # checkpointing them keeps the bank table from being merged twice.
+    deposits = materialize(exact_deposits(bank, cfg))
     cash = cash_sales(sales, cfg)
     day_map = _cash_day_to_deposit_day(cash, deposits)
     assigned = cash.join(day_map, ["account_id", "sale_date"])
