@@ -104,8 +104,9 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     start from written tables instead of recomputing the whole lineage:
 
     1. create the ledger tables in a fresh folder, starting with the seeded rules;
-    2. import sales reports and workbooks, then bank statements, merging them
-       into the current sales and bank tables;
+    2. import sales reports and workbooks, bank statements and terminal exports,
+       merging them into the current sales, bank and terminal tables, and write
+       the per-file results;
     3. classify pending debits with the first matching rule and append them to
        the stored categories;
     4. write five reports (category summary, monthly reconciliation, unmatched
@@ -123,12 +124,18 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     bank, bank_report = imports.merge_bank_statements(
         read_table(spark, root, "bank_movements"), read_table(spark, root, "statement_files")
     )
+    terminal, terminal_report = imports.merge_terminal_files(
+        read_table(spark, root, "terminal_movements"), read_table(spark, root, "terminal_files")
+    )
     # Independent writes run as concurrent jobs and share the executors.
     _run_together(
         lambda: write_table(seeded, table_path(ledger, "expense_rules")),
         lambda: write_table(sales, table_path(ledger, "till_sales")),
         lambda: write_table(bank, table_path(ledger, "bank_movements")),
-        lambda: write_table(sales_report.unionByName(bank_report), f"{out}/import_report.parquet"),
+        lambda: write_table(terminal, table_path(ledger, "terminal_movements")),
+        lambda: write_table(
+            sales_report.unionByName(bank_report).unionByName(terminal_report), f"{out}/import_report.parquet"
+        ),
     )
     rule_list = read_table(spark, ledger, "expense_rules")
     sales = read_table(spark, ledger, "till_sales")
@@ -161,6 +168,14 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     return _outputs(spark, written)
 
 
+def write_rule_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Apply the logged rule changes to the rule list and write the resulting rule table."""
+    out = out or job_folder(spark, "rules")
+    path = table_path(out, "expense_rules")
+    write_table(rules.apply_rule_changes(read_table(spark, root, "expense_rules"), read_table(spark, root, "rule_changes")), path)
+    return _outputs(spark, [("expense_rules", path, "parquet")])
+
+
 def _run_together(*steps, workers: int = 4) -> None:
     """Submit independent Spark jobs from a few driver threads; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=workers) as pool:

@@ -23,6 +23,12 @@ def test_batch_outputs(spark, data_dir, scratch_dir):
     )
     assert diff(spark_rows(sales), spark_rows(want_sales)) is None
 
+    terminal = read_table(spark, tables, "terminal_movements")
+    want_terminal, _ = imports.merge_terminal_files(
+        read_table(spark, root, "terminal_movements"), read_table(spark, root, "terminal_files")
+    )
+    assert diff(spark_rows(terminal), spark_rows(want_terminal)) is None
+
     written = spark.read.parquet(listed["unmatched_sales"]["path"])
     assert diff(spark_rows(written), spark_rows(matching.unmatched_sales(sales, bank))) is None
 
@@ -33,3 +39,14 @@ def test_batch_outputs(spark, data_dir, scratch_dir):
     assert added == classify.classify_first_match(bank, seeded_rules, before).count() > 0
     new_ids = stored.join(before.select("transaction_id").distinct(), "transaction_id", "left_anti")
     assert new_ids.groupBy("transaction_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_rule_change_job_writes_the_folded_rules(spark, data_dir, scratch_dir):
+    from shopledger.operators import rules
+
+    root = os.path.join(data_dir, "sf0.01")
+    out = os.path.join(scratch_dir, "rules")
+    listed = jobs.write_rule_changes(spark, root, out).first()
+    written = spark.read.parquet(listed["path"])
+    want = rules.apply_rule_changes(read_table(spark, root, "expense_rules"), read_table(spark, root, "rule_changes"))
+    assert diff(spark_rows(written), spark_rows(want)) is None
