@@ -77,6 +77,19 @@ def import_file_report(spark: SparkSession, root: str) -> DataFrame:
     return bank.unionByName(tpa)
 
 
+def import_sales_file_report(spark: SparkSession, root: str) -> DataFrame:
+    """One import result per selected sales report and workbook: rows read and their sale dates."""
+    _, pdf = landing.sales_report_rows(read_table(spark, root, "report_pages"))
+    _, xls = landing.sales_workbook_rows(read_table(spark, root, "workbook_rows"))
+    return pdf.unionByName(xls)
+
+
+def import_terminal_positional_report(spark: SparkSession, root: str) -> DataFrame:
+    """One import result per positional terminal file; an error names the first bad line and why."""
+    _, report = landing.terminal_positional_rows(read_table(spark, root, "terminal_files"))
+    return report
+
+
 def batch_summary(report: DataFrame) -> DataFrame:
     """Roll per-file results up per kind; rows and dates count ``ok`` files only."""
     ok = F.col("status") == "ok"

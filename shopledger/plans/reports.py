@@ -284,6 +284,14 @@ def expenses_vs_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def weekly_expenses_vs_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Expenses (every matching rule) against till sales per account and Monday-based week."""
+    bank = current_bank(spark, root)
+    return expenses.expenses_vs_sales(
+        classify.classify_all_matches(bank, _rules(spark, root)), current_sales(spark, root), RANGE_START, RANGE_END, "weekly"
+    )
+
+
 def category_transactions(spark: SparkSession, root: str) -> DataFrame:
     return expenses.category_transactions(classify_best_match(spark, root), LISTED_CATEGORY, RANGE_START, RANGE_END)
 
