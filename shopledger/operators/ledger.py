@@ -181,10 +181,9 @@ def sales_vs_deposits(
     Opening cash from before ``start`` counts towards the first deposit.
 
     Plan: each table is reduced once to (account, day) rows; every window
-    after that is partitioned by account over at most one row per day.
+    after that is partitioned by account over at most one row per day. A range
+    that starts after it ends has no days.
     """
-    if start > end:
-        raise ValueError("the ledger range is empty: start is after end")
     contrib = _day_contributions(sales, bank, cfg)
     days = _with_opening(_per_day(contrib, _MEASURES, (start, end)), start, cfg)
     day = _fill_days(days, start, end, _MEASURES)
@@ -310,8 +309,6 @@ def cumulative_difference(sales: DataFrame, bank: DataFrame, start: _dt.date, en
     reduced once to (account, day) rows, with range-start and range-end mark
     rows for every account, then gaps are filled and summed per account.
     """
-    if start > end:
-        raise ValueError("the range is empty: start is after end")
     none = F.lit(None).cast(TOTAL)
     rows = sales.select(
         "account_id", F.col("sale_date").alias("date"), F.col("amount").cast(TOTAL).alias("sales_amount"), none.alias("credit_amount")

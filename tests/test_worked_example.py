@@ -285,3 +285,11 @@ def test_seeding_is_an_idempotent_upsert(spark):
     }
     twice = rules.seed_rules(spark, once, defaults)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_empty_range_has_no_days(shop):
+    sales, bank, terminal, _, _ = shop
+    assert ledger.sales_vs_deposits(sales, bank, terminal, d(2025, 12, 5), d(2025, 12, 1)).count() == 0
+    assert ledger.cumulative_difference(sales, bank, d(2025, 12, 5), d(2025, 12, 1)).count() == 0
+    one = ledger.sales_vs_deposits(sales, bank, terminal, d(2025, 12, 2), d(2025, 12, 2)).collect()
+    assert len(one) == 1 and one[0]["deposit_note"] == "Inclui dinheiro desde depósito anterior (2025-11-28)"
