@@ -130,9 +130,9 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     # Independent writes run as concurrent jobs and share the executors.
     _run_together(
         lambda: write_table(seeded, table_path(ledger, "expense_rules")),
-        lambda: write_table(sales, table_path(ledger, "till_sales")),
-        lambda: write_table(bank, table_path(ledger, "bank_movements")),
-        lambda: write_table(terminal, table_path(ledger, "terminal_movements")),
+        lambda: write_table(sales, table_path(ledger, "till_sales"), cluster_by=("account_id", "sale_date")),
+        lambda: write_table(bank, table_path(ledger, "bank_movements"), cluster_by=("account_id", "transaction_date")),
+        lambda: write_table(terminal, table_path(ledger, "terminal_movements"), cluster_by=("account_id", "data")),
         lambda: write_table(
             sales_report.unionByName(bank_report).unionByName(terminal_report), f"{out}/import_report.parquet"
         ),

@@ -165,11 +165,15 @@ def open_ledger_tables(spark: SparkSession, root: str, names=LEDGER_TABLES) -> d
     return out
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=()) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=(), cluster_by=()) -> None:
     """Write a table as Parquet; ``partition_by`` lays it out for partition pruning.
 
-    By default an existing folder is an error, never silently replaced.
+    ``cluster_by`` sorts rows inside each task before writing (no shuffle), so
+    Parquet min/max statistics let later range filters on those columns skip
+    row groups. By default an existing folder is an error, never silently replaced.
     """
+    if cluster_by:
+        df = df.sortWithinPartitions(*cluster_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
