@@ -2,11 +2,9 @@
 
 Within an account, a day and an exact amount, the k-th sale (in id order) pairs
 with the k-th credit (in id order). With exact decimal amounts that greedy rule
-is an equi-join on ``(account, date, amount, k)``, so matching is two windows
-over small groups plus one hash join, instead of a per-day nested loop.
-
-The rank windows are partitioned by (account, date, amount): a partition holds
-the sales or credits of one exact amount on one day of one account.
+is a grouping on ``(account, date, amount, k)``, so matching is a rank and an
+aggregation inside one (account, day) partitioning instead of a per-day nested
+loop.
 """
 
 from __future__ import annotations
@@ -19,11 +17,6 @@ from shopledger.config import TOTAL
 _KEY = ["account_id", "date", "amount"]
 
 
-def _ranked_sales(sales: DataFrame) -> DataFrame:
-    s = sales.select(F.col("id").alias("sale_id"), "account_id", F.col("sale_date").alias("date"), "amount")
-    return s.withColumn("k", F.row_number().over(Window.partitionBy(*_KEY).orderBy("sale_id")))
-
-
 def bank_credits(bank: DataFrame) -> DataFrame:
     """Current credits keyed by value date."""
     return bank.filter(F.col("transaction_type") == "credit").select(
@@ -31,57 +24,73 @@ def bank_credits(bank: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_credits(bank: DataFrame) -> DataFrame:
-    """Credits numbered in id order within (account, value date, amount); a null date forms one group."""
-    return bank_credits(bank).withColumn("k", F.row_number().over(Window.partitionBy(*_KEY).orderBy("bank_id")))
-
-
 def reconcile(sales: DataFrame, bank: DataFrame) -> DataFrame:
-    """Every sale and every credit in one frame: paired, unpaired, and whether the day had a sale.
+    """Every sale and every credit, paired where they match, in one frame.
+
+    One row per (account, date, amount, k): the k-th sale (in id order) of that
+    account, date and exact amount with the k-th credit of the same group, or
+    either alone. Credits without a value date never pair. ``sale_day`` tells
+    whether the account and date have any sale.
 
-    The k-th sale of an (account, date, amount) group pairs with the k-th
-    credit of the same group (a full outer equi-join on the rank). Credits
-    without a value date never pair. ``sale_day`` tells whether the row's
-    account and date have any sale, read with a window over the joined rows of
-    that day instead of a second pass over the sales.
+    Sales and credits share one frame that is shuffled once, by (account,
+    date); the ranks, the sale-day flag and the pairing all work inside that
+    partitioning, so a partition holds one account's day.
     """
-    joined = _ranked_sales(sales).join(_ranked_credits(bank), _KEY + ["k"], "full_outer")
+    s = sales.select(
+        "account_id",
+        F.col("sale_date").alias("date"),
+        "amount",
+        F.lit(0).alias("side"),
+        F.col("id").alias("sale_id"),
+        F.lit(None).cast("bigint").alias("bank_id"),
+    )
+    c = bank_credits(bank).select(
+        "account_id", "date", "amount", F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("sale_id"), "bank_id"
+    )
+    rows = s.unionByName(c)
     day = Window.partitionBy("account_id", "date")
-    return joined.withColumn("sale_day", F.max(F.col("sale_id").isNotNull()).over(day))
+    rows = rows.withColumn("sale_day", F.max(F.col("side") == 0).over(day))
+    # Sales sort before credits within an (account, date, amount) group; a
+    # credit's rank is its position after the group's sales.
+    group = Window.partitionBy("account_id", "date", "amount")
+    position = F.row_number().over(group.orderBy("side", F.coalesce("sale_id", "bank_id")))
+    sales_in_group = F.count_if(F.col("side") == 0).over(group)
+    rows = rows.withColumn("k", F.when(F.col("side") == 0, position).otherwise(position - sales_in_group))
+    return rows.groupBy("account_id", "date", "amount", "k").agg(
+        F.max("sale_id").alias("sale_id"), F.max("bank_id").alias("bank_id"), F.max("sale_day").alias("sale_day")
+    )
 
 
 def match_sales_to_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Pairs of a sale and an unused credit with the same account, date and amount."""
-    return _ranked_sales(sales).join(_ranked_credits(bank), _KEY + ["k"]).select(
+    return reconcile(sales, bank).filter(F.col("sale_id").isNotNull() & F.col("bank_id").isNotNull()).select(
         "sale_id", "bank_id", "account_id", "date", "amount"
     )
 
 
 def unmatched_sales(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Sales left without a credit after matching."""
-    return _ranked_sales(sales).join(_ranked_credits(bank), _KEY + ["k"], "left_anti").select(
-        "sale_id", "account_id", "date", "amount"
-    )
-
-
-def _unmatched_credits(rec: DataFrame) -> DataFrame:
-    return rec.filter(F.col("sale_id").isNull() & F.col("sale_day")).select("bank_id", "account_id", "date", "amount")
+    return reconcile(sales, bank).filter(F.col("bank_id").isNull()).select("sale_id", "account_id", "date", "amount")
 
 
 def unmatched_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Credits left unpaired, only on account-days that have a sale."""
-    return _unmatched_credits(reconcile(sales, bank))
+    rec = reconcile(sales, bank)
+    return rec.filter(F.col("sale_id").isNull() & F.col("sale_day")).select("bank_id", "account_id", "date", "amount")
 
 
 def duplicate_credits(bank: DataFrame) -> DataFrame:
-    """Credits after the first (in id order) with the same account, value date and amount."""
-    return _ranked_credits(bank).filter(F.col("k") > 1).select("bank_id", "account_id", "date", "amount")
+    """Credits after the first (in id order) with the same account, value date and amount (a null date is one group)."""
+    rank = Window.partitionBy("account_id", "date", "amount").orderBy("bank_id")
+    return bank_credits(bank).withColumn("k", F.row_number().over(rank)).filter(F.col("k") > 1).select(
+        "bank_id", "account_id", "date", "amount"
+    )
 
 
 def reconciliation_counts(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Per account: unmatched sales, unmatched credits and duplicate credits (0 when none).
 
-    One pass: both sides ranked once, joined once, counted once.
+    One pass: both sides ranked, paired and counted from the same frame.
     """
     rec = reconcile(sales, bank)
     return rec.groupBy("account_id").agg(
