@@ -39,7 +39,8 @@ def test_hot_key_collapses_to_one_current_row(spark):
     bank = _bank(spark, n)
     current = upserts.upsert_bank_movements(bank)
     hot = current.filter(F.col("transaction_type") == "credit").collect()
-    assert len(hot) == 1 and hot[0]["id"] == 1 and hot[0]["description"] == "DEPOSITO"
+    # The first load keeps the id, the last load (an odd row number) the spelling.
+    assert len(hot) == 1 and hot[0]["id"] == 1 and hot[0]["description"] == " deposito "
     assert current.count() == 1 + n
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
