@@ -1,0 +1,25 @@
+"""Splitting a large rule list into chunks gives the same classifications as one list."""
+
+import dataclasses
+import os
+
+from compare import diff, spark_rows
+
+from shopledger.config import DEFAULT
+from shopledger.operators import classify
+from shopledger.plans import reports
+from shopledger.sources.tables import read_table
+
+
+def test_chunked_rules_classify_the_same(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    bank = reports.current_bank(spark, root)
+    rules = read_table(spark, root, "expense_rules")
+    stored = read_table(spark, root, "rule_assignments")
+    small = dataclasses.replace(DEFAULT, max_inline_rules=4)
+    for run in (
+        lambda cfg: classify.classify_best_match(bank, rules, cfg),
+        lambda cfg: classify.classify_all_matches(bank, rules, cfg),
+        lambda cfg: classify.classify_first_match(bank, rules, stored, cfg),
+    ):
+        assert diff(spark_rows(run(small)), spark_rows(run(DEFAULT))) is None
