@@ -1,6 +1,9 @@
 """Merging re-imported rows into one current row per natural key.
 
 Every loader appends; the "current" tables are these merges over the append log.
+Because later loads carry higher ids, merging new rows into an already merged
+table gives the same result as merging the whole log, so a daily job only
+needs ``merge(current ∪ new rows)``.
 Each merge is one hash-partitioned aggregation with map-side partial
 aggregation, so a key repeated by many overlapping statements is collapsed
 before the shuffle and a hot key never lands whole in one task.

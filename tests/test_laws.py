@@ -159,3 +159,17 @@ def test_matching_equals_greedy_loop(spark, sales, credits):
     )
     got = {(r["sale_id"], r["bank_id"]) for r in matching.match_sales_to_credits(s_df, b_df).collect()}
     assert got == pairs
+
+
+def test_incremental_merge_equals_full_merge(spark, root):
+    """Merging later loads into the current table gives the same table as merging the whole log."""
+    for name, merge in (
+        ("bank_movements", upserts.upsert_bank_movements),
+        ("till_sales", upserts.upsert_till_sales),
+        ("terminal_movements", upserts.upsert_terminal_movements),
+    ):
+        log = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+        cut = log.approxQuantile("id", [0.6], 0.0)[0]
+        early, late = log.filter(F.col("id") <= cut), log.filter(F.col("id") > cut)
+        incremental = merge(merge(early).unionByName(late))
+        assert diff(spark_rows(incremental), spark_rows(merge(log))) is None, name
