@@ -50,3 +50,32 @@ def test_rule_change_job_writes_the_folded_rules(spark, data_dir, scratch_dir):
     written = spark.read.parquet(listed["path"])
     want = rules.apply_rule_changes(read_table(spark, root, "expense_rules"), read_table(spark, root, "rule_changes"))
     assert diff(spark_rows(written), spark_rows(want)) is None
+
+
+def test_exported_report_round_trips(spark, data_dir):
+    from shopledger.plans import reports
+
+    root = os.path.join(data_dir, "sf0.01")
+    listed = {r["format"]: r for r in jobs.export_report(spark, root).collect()}
+    want = reports.monthly_reconciliation(spark, root)
+    schema = want.schema
+    for fmt in ("parquet", "csv", "json"):
+        reader = spark.read.schema(schema)
+        got = reader.option("header", True).csv(listed[fmt]["path"]) if fmt == "csv" else reader.format(fmt).load(listed[fmt]["path"])
+        assert listed[fmt]["rows"] == want.count()
+        assert diff(spark_rows(got), spark_rows(want)) is None, fmt
+
+
+def test_opening_tables_creates_missing_ones_and_keeps_existing(spark, scratch_dir):
+    from shopledger.sources.tables import LEDGER_TABLES, SCHEMAS, open_ledger_tables, table_path, write_table
+
+    ledger = os.path.join(scratch_dir, "ledger")
+    # Made-up existing rule table that must survive opening.
+    existing = spark.createDataFrame([(1, "PAG", "Fornecedores", None)], SCHEMAS["expense_rules"])
+    write_table(existing, table_path(ledger, "expense_rules"))
+    tables = open_ledger_tables(spark, ledger)
+    assert set(tables) == set(LEDGER_TABLES)
+    assert tables["expense_rules"].count() == 1
+    assert tables["bank_movements"].count() == 0 and tables["bank_movements"].schema == SCHEMAS["bank_movements"]
+    again = open_ledger_tables(spark, ledger)
+    assert again["expense_rules"].collect() == existing.collect()
