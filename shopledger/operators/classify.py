@@ -109,17 +109,23 @@ def classify_all_matches(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DE
     A debit matching three rules counts three times in any later sum; that is
     the point of this view (every category the debit could belong to).
     """
+    return all_match_rows(bank, rules, cfg).select("id", "rule_id", "account_id", "transaction_date", "amount", "category")
+
+
+def all_match_rows(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """``classify_all_matches`` with the debit's description kept, for listings."""
     debits, arrays = _with_rule_arrays(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "all", cfg)
     hits = [F.filter(a, lambda r: _matches(F.col("_desc"), r)) for a in arrays]
     allhits = hits[0] if len(hits) == 1 else F.concat(*hits)
     rows = debits.select(
-        "id", "account_id", "transaction_date", "amount", F.explode_outer(allhits).alias("r")
+        "id", "account_id", "transaction_date", "description", "amount", F.explode_outer(allhits).alias("r")
     )
     return rows.select(
         "id",
         F.col("r.rule_id").alias("rule_id"),
         "account_id",
         "transaction_date",
+        "description",
         "amount",
         F.coalesce(F.col("r.category"), F.lit(cfg.unclassified)).alias("category"),
     )

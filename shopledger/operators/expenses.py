@@ -245,6 +245,27 @@ def category_transactions(best: DataFrame, category: str, start: _dt.date, end:
     )
 
 
+def category_transactions_signed(all_rows: DataFrame, category: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Debits of one category counting every matching rule, with signed amounts and the category total.
+
+    A debit matched by two rules of the category is listed once per rule, as
+    in the all-matches view; ``position`` orders by date, id and rule.
+    """
+    rows = all_rows.filter((F.col("category") == category) & in_range(F.col("transaction_date"), start, end))
+    acct = Window.partitionBy("account_id")
+    return rows.select(
+        "id",
+        "rule_id",
+        "account_id",
+        F.col("transaction_date").alias("date"),
+        "description",
+        "amount",
+        "category",
+        _total(F.sum("amount").over(acct)).alias("category_total"),
+        F.row_number().over(acct.orderBy("transaction_date", "id", "rule_id")).alias("position"),
+    )
+
+
 def day_drilldown(sales: DataFrame, day: _dt.date) -> DataFrame:
     """The till sales rows of one day with the file they came from."""
     return sales.filter(F.col("sale_date") == F.lit(day)).select(

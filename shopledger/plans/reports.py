@@ -296,6 +296,12 @@ def category_transactions(spark: SparkSession, root: str) -> DataFrame:
     return expenses.category_transactions(classify_best_match(spark, root), LISTED_CATEGORY, RANGE_START, RANGE_END)
 
 
+def category_transactions_signed(spark: SparkSession, root: str) -> DataFrame:
+    """Debits of the listed category counting every matching rule, signed, by date."""
+    rows = classify.all_match_rows(current_bank(spark, root), _rules(spark, root))
+    return expenses.category_transactions_signed(rows, LISTED_CATEGORY, RANGE_START, RANGE_END)
+
+
 def day_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return expenses.day_drilldown(current_sales(spark, root), DRILLDOWN_DAY)
 
