@@ -271,3 +271,10 @@ def day_drilldown(sales: DataFrame, day: _dt.date) -> DataFrame:
     return sales.filter(F.col("sale_date") == F.lit(day)).select(
         F.col("id").alias("sale_id"), "account_id", "shop_id", "payment_method", "amount", "source_file"
     )
+
+
+def expense_day_drilldown(bank: DataFrame, day: _dt.date) -> DataFrame:
+    """The debits of one value date with the file they came from."""
+    return bank.filter((F.col("transaction_type") == "debit") & (F.col("transaction_date") == F.lit(day))).select(
+        F.col("id").alias("bank_id"), "account_id", "description", "amount", "source_file"
+    )

@@ -306,3 +306,8 @@ def day_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return expenses.day_drilldown(current_sales(spark, root), DRILLDOWN_DAY)
 
 
+
+
+def expense_day_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """The current debits of the drill-down day, every account, with their source file."""
+    return expenses.expense_day_drilldown(current_bank(spark, root), DRILLDOWN_DAY)

@@ -54,3 +54,9 @@ def test_reports_read_only_the_columns_they_use(spark, root, full_metadata):
     plan = reports.monthly_debits(spark, root)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "source_file" not in scan and "loaded_at" not in scan and "movement_date" not in scan
+
+
+def test_expense_drilldown_day_reaches_the_scan(spark, root, full_metadata):
+    plan = reports.expense_day_drilldown(spark, root)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "EqualTo(transaction_date" in scan
