@@ -248,6 +248,13 @@ def category_evolution(spark: SparkSession, root: str) -> DataFrame:
     return expenses.category_evolution(classify_all_matches(spark, root), EVOLUTION_CATEGORIES, RANGE_START, RANGE_END)
 
 
+def category_evolution_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly (Monday-based) absolute spending per account for the chosen categories, every matching rule."""
+    return expenses.category_evolution(
+        classify_all_matches(spark, root), EVOLUTION_CATEGORIES, RANGE_START, RANGE_END, "weekly"
+    )
+
+
 def category_series(spark: SparkSession, root: str) -> DataFrame:
     bank = current_bank(spark, root)
     accounts = classify.current_debits(bank).select("account_id").distinct()
