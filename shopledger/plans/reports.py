@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopledger.config import DEFAULT
+from shopledger.functions.dates import relative_start
 from shopledger.operators import classify, expenses, ledger, matching, rules, suggest, upserts
 from shopledger.sources.tables import read_table
 
@@ -236,6 +237,12 @@ def expense_category_share(spark: SparkSession, root: str) -> DataFrame:
     return expenses.expense_category_share(classify_best_match(spark, root), RANGE_START, RANGE_END)
 
 
+def expense_share_recent(spark: SparkSession, root: str) -> DataFrame:
+    """Expense shares by best-match category over the last 12 months seen from the end of the reporting range."""
+    start = relative_start("12m", RANGE_END)
+    return expenses.expense_category_share(classify_best_match(spark, root), start, RANGE_END)
+
+
 def expense_category_drilldown(spark: SparkSession, root: str) -> DataFrame:
     return expenses.expense_category_drilldown(classify_all_matches(spark, root), RANGE_START, RANGE_END)
 
