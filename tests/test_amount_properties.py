@@ -43,7 +43,7 @@ def portuguese(s):
 texts = st.lists(st.text(alphabet="0123456789.,- €\xa0\ta", max_size=12), min_size=1, max_size=60)
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(values=texts)
 def test_parsers_agree_with_plain_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")

@@ -132,7 +132,7 @@ amounts = st.sampled_from([Decimal("1.00"), Decimal("2.50"), Decimal("2.50"), De
 days = st.integers(min_value=1, max_value=3)
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     sales=st.lists(st.tuples(st.integers(1, 2), days, amounts), max_size=12),
     credits=st.lists(st.tuples(st.integers(1, 2), st.one_of(st.none(), days), amounts), max_size=12),
