@@ -74,3 +74,13 @@ def test_replayed_batch_imports_nothing_twice(spark, data_dir, scratch_dir):
     once = current_bank_after_ingest(spark, base_bank, layout).count()
     import_statement_batch(spark, files, base_bank, layout)
     assert current_bank_after_ingest(spark, base_bank, layout).count() == once
+
+
+def test_ingest_job_result_equals_batch_import(spark, data_dir):
+    from shopledger.plans import jobs
+
+    src = os.path.join(data_dir, "sf0.01")
+    got = jobs.ingest_arriving_files(spark, src)
+    want, _ = imports.merge_bank_statements(read_table(spark, src, "bank_movements"), read_table(spark, src, "statement_files"))
+    cols = [c for c in got.columns if c != "id"]
+    assert diff(spark_rows(got.select(*cols)), spark_rows(want.select(*cols))) is None
