@@ -1,10 +1,11 @@
 """Daily cash and card ledger: till sales against bank settlements, deposits and fees.
 
-All inputs are the *current* tables (after the upserts). Raw rows are first
-reduced to one row per account and day with partial aggregation; every window
-afterwards is partitioned by account and holds at most one row per calendar
-day, so no task ever sees more than a few thousand rows however large the
-account is.
+All inputs are the *current* tables (after the upserts). For the ledger, the
+cumulative difference and the deposit reports, rows are first reduced to one
+row per account and day with partial aggregation, so the windows that follow,
+partitioned by account, hold about one row per calendar day however large the
+account is. The fee search works per account and day on the settlement and
+terminal rows of that day.
 """
 
 from __future__ import annotations
