@@ -226,6 +226,37 @@ def sales_vs_deposits(
     )
 
 
+def cash_on_hand(
+    sales: DataFrame, bank: DataFrame, start: _dt.date, end: _dt.date, cfg: ShopConfig = DEFAULT
+) -> DataFrame:
+    """Cash sold but not yet deposited at the end of each day, per account over ``[start, end]``.
+
+    With the ledger's cycles (a deposit holds the cash sold from the previous
+    deposit day up to the day before its own), the cash in hand after day ``d``
+    is the cash sold since the latest deposit day up to ``d``, that day
+    included; before any deposit in the range it starts from the opening cash.
+    Same single pass per table as the ledger.
+    """
+    contrib = _day_contributions(sales, bank, cfg)
+    measures = ("sales_cash", "bank_deposit", "deposit_rows", "sales_card", "bank_pos")
+    day = _fill_days(_with_opening(_per_day(contrib, _MEASURES, (start, end)), start, cfg), start, end, measures)
+    w = Window.partitionBy("account_id").orderBy("date")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    is_dep = F.col("bank_deposit") > 0
+    c = F.col("opening_cash") + F.coalesce(F.sum("sales_cash").over(before), _zero())
+    out = day.withColumn("_c", _total(c)).withColumn(
+        "_c_prev_dep", F.last(F.when(is_dep, F.col("_c")), ignorenulls=True).over(before)
+    )
+    counted = F.when(is_dep, F.col("_c")).otherwise(F.coalesce(F.col("_c_prev_dep"), _zero()))
+    return out.select(
+        "account_id",
+        "date",
+        F.col("sales_cash").alias("cash_sold"),
+        F.col("bank_deposit").alias("deposited"),
+        _total(F.col("_c") + F.col("sales_cash") - counted).alias("cash_on_hand"),
+    )
+
+
 def card_running_balance(daily: DataFrame) -> DataFrame:
     """Card side of the ledger over gap-filled days: settlements minus card sales, summed from the first day.
 

@@ -99,6 +99,11 @@ def sales_vs_deposits(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def cash_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    """Cash sold but not yet deposited at the end of each day, per account, over the reporting range."""
+    return ledger.cash_on_hand(current_sales(spark, root), current_bank(spark, root), RANGE_START, RANGE_END)
+
+
 def ledger_totals(spark: SparkSession, root: str) -> DataFrame:
     return ledger.ledger_totals(sales_vs_deposits(spark, root))
 

@@ -293,3 +293,16 @@ def test_empty_range_has_no_days(shop):
     assert ledger.cumulative_difference(sales, bank, d(2025, 12, 5), d(2025, 12, 1)).count() == 0
     one = ledger.sales_vs_deposits(sales, bank, terminal, d(2025, 12, 2), d(2025, 12, 2)).collect()
     assert len(one) == 1 and one[0]["deposit_note"] == "Inclui dinheiro desde depósito anterior (2025-11-28)"
+
+
+def test_cash_on_hand(shop):
+    sales, bank, _, _, _ = shop
+    got = {r["date"]: r["cash_on_hand"] for r in ledger.cash_on_hand(sales, bank, d(2025, 12, 1), d(2025, 12, 5)).collect()}
+    # Opening 150 since the 28th; the deposit on the 2nd takes everything before the 2nd.
+    assert got == {
+        d(2025, 12, 1): D("230.00"),
+        d(2025, 12, 2): D("60.00"),
+        d(2025, 12, 3): D("60.00"),
+        d(2025, 12, 4): D("130.00"),
+        d(2025, 12, 5): D("0.00"),
+    }
