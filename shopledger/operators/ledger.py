@@ -639,6 +639,19 @@ def nearest_fee_match(bank: DataFrame, terminal: DataFrame, shops: DataFrame, cf
     )
 
 
+def terminal_fee_rate(terminal: DataFrame) -> DataFrame:
+    """Monthly gross, fees and fee rate per account and terminal, to watch acquirer charges.
+
+    A missing fee counts as 0; the rate is fees over gross as a double, 0 when
+    the gross is 0.
+    """
+    rows = terminal.groupBy("account_id", "tpa_number", F.date_format("data", "yyyy-MM").alias("month")).agg(
+        _total(F.sum("montante")).alias("gross"), _total(F.sum(F.coalesce(F.col("tsc"), F.lit(0)))).alias("fees")
+    )
+    rate = F.when(F.col("gross") == 0, F.lit(0.0)).otherwise(F.col("fees").cast("double") / F.col("gross").cast("double"))
+    return rows.withColumn("fee_rate", rate)
+
+
 def pos_day_summary(
     sales: DataFrame, bank: DataFrame, terminal: DataFrame, shops: DataFrame, cfg: ShopConfig = DEFAULT
 ) -> DataFrame:

@@ -88,6 +88,11 @@ def daily_terminal_fees(spark: SparkSession, root: str) -> DataFrame:
     return ledger.daily_terminal_fees(current_terminal(spark, root))
 
 
+def terminal_fee_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly fee rate per account and terminal over the current terminal rows."""
+    return ledger.terminal_fee_rate(current_terminal(spark, root))
+
+
 def opening_cash(spark: SparkSession, root: str) -> DataFrame:
     return ledger.opening_cash(current_sales(spark, root), current_bank(spark, root), OPENING_START)
 

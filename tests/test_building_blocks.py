@@ -78,3 +78,17 @@ def test_decoded_lines_and_sign_inference(spark):
         (Decimal("-30.00"), "debit"),
         (Decimal("5.00"), "credit"),
     ]
+
+
+def test_terminal_fee_rate(spark):
+    # Made-up terminal rows: two days of one terminal, a null fee, and a zero-gross month.
+    rows = spark.createDataFrame(
+        [
+            (1, "31", d(2025, 1, 2), Decimal("100.00"), Decimal("1.00")),
+            (1, "31", d(2025, 1, 3), Decimal("300.00"), None),
+            (1, "31", d(2025, 2, 1), Decimal("0.00"), Decimal("0.00")),
+        ],
+        "account_id long, tpa_number string, data date, montante decimal(12,2), tsc decimal(12,2)",
+    )
+    got = {r["month"]: (r["gross"], r["fees"], r["fee_rate"]) for r in ledger.terminal_fee_rate(rows).collect()}
+    assert got == {"2025-01": (Decimal("400.00"), Decimal("1.00"), 0.0025), "2025-02": (Decimal("0.00"), Decimal("0.00"), 0.0)}
