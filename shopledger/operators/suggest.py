@@ -90,3 +90,19 @@ def suggest_categories(unclassified: DataFrame, word_counts: DataFrame, categori
     return ranked.select(
         "id", *keep, F.col("category").alias("suggested_category"), (1.0 / F.col("mass")).alias("confidence")
     )
+
+
+def unclassified_words(unclassified: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` most frequent description words among debits no rule classifies, per account.
+
+    Counts each word once per debit, with the absolute amount of those debits;
+    ties go to the larger amount, then the word. Candidates for new rules.
+    """
+    words = unclassified.select("account_id", "amount", F.explode(description_words(F.col("description"))).alias("word"))
+    agg = words.groupBy("account_id", "word").agg(
+        F.count(F.lit(1)).alias("debits"), F.sum(F.abs("amount")).cast("decimal(22,2)").alias("total")
+    )
+    w = Window.partitionBy("account_id").orderBy(F.col("debits").desc(), F.col("total").desc(), F.col("word"))
+    return agg.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
+        "account_id", "rank", "word", "debits", "total"
+    )

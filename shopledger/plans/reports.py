@@ -236,6 +236,12 @@ def suggest_debit_category(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unclassified_words(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent words among each account's debits that no rule classifies."""
+    best = classify.classify_best_match(current_bank(spark, root), _rules(spark, root))
+    return suggest.unclassified_words(best.filter(F.col("category") == DEFAULT.unclassified), 20)
+
+
 # ---------------------------------------------------------------- expenses
 
 
