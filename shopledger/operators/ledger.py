@@ -407,6 +407,21 @@ def _cash_day_to_deposit_day(cash: DataFrame, deposits: DataFrame) -> DataFrame:
     )
 
 
+def deposit_gaps(bank: DataFrame, as_of: _dt.date, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Per account: last cash deposit day, days since it as of ``as_of``, and the longest gap between deposit days.
+
+    Works on distinct deposit days (at most one row per day per account).
+    """
+    days = exact_deposits(bank, cfg).select("account_id", "deposit_date").distinct()
+    w = Window.partitionBy("account_id").orderBy("deposit_date")
+    gaps = days.withColumn("gap", F.datediff(F.col("deposit_date"), F.lag("deposit_date").over(w)))
+    return gaps.groupBy("account_id").agg(
+        F.max("deposit_date").alias("last_deposit_date"),
+        F.datediff(F.lit(as_of), F.max("deposit_date")).alias("days_since_last_deposit"),
+        F.max("gap").alias("longest_gap_days"),
+    )
+
+
 def deposit_cash_sales(sales: DataFrame, bank: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """For every exact deposit, the cash sales it should contain.
 

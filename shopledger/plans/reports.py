@@ -121,6 +121,11 @@ def deposit_cash_sales(spark: SparkSession, root: str) -> DataFrame:
     return ledger.deposit_cash_sales(current_sales(spark, root), current_bank(spark, root))
 
 
+def deposit_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Last cash deposit, days since it at the end of the reporting range, and the longest gap, per account."""
+    return ledger.deposit_gaps(current_bank(spark, root), RANGE_END)
+
+
 def deposit_fees(spark: SparkSession, root: str) -> DataFrame:
     return ledger.deposit_fees(current_bank(spark, root), current_terminal(spark, root))
 

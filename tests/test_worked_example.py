@@ -306,3 +306,9 @@ def test_cash_on_hand(shop):
         d(2025, 12, 4): D("130.00"),
         d(2025, 12, 5): D("0.00"),
     }
+
+
+def test_deposit_gaps(shop):
+    _, bank, _, _, _ = shop
+    g = ledger.deposit_gaps(bank, d(2025, 12, 31)).first()
+    assert (g["last_deposit_date"], g["days_since_last_deposit"], g["longest_gap_days"]) == (d(2025, 12, 5), 26, 4)
