@@ -103,6 +103,26 @@ def classify_best_match(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEF
     )
 
 
+def rule_coverage(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """Per rule: the current debits it wins under the best-match order, and their absolute amount.
+
+    Rules that never win are listed with zero, so the rule list can be pruned.
+    """
+    debits, arrays = _with_rule_arrays(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "best", cfg)
+    won = debits.select("amount", _as_rows(_winner(arrays, F.col("_desc")), outer=False)).select(
+        F.col("w.rule_id").alias("id"), "amount"
+    )
+    counts = won.groupBy("id").agg(F.count(F.lit(1)).alias("debits"), F.sum(F.abs("amount")).cast("decimal(22,2)").alias("total"))
+    return rules.select("id", "description_pattern", "category", "priority").join(counts, "id", "left").select(
+        "id",
+        "description_pattern",
+        "category",
+        "priority",
+        F.coalesce("debits", F.lit(0)).cast("bigint").alias("debits"),
+        F.coalesce("total", F.lit(0).cast("decimal(22,2)")).alias("total"),
+    )
+
+
 def classify_all_matches(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """One row per (current debit, matching rule); unmatched debits get one ``Unclassified`` row.
 

@@ -215,6 +215,11 @@ def classify_best_match(spark: SparkSession, root: str) -> DataFrame:
     return classify.classify_best_match(current_bank(spark, root), _rules(spark, root))
 
 
+def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many current debits, and how much money, each rule wins under the best-match order."""
+    return classify.rule_coverage(current_bank(spark, root), _rules(spark, root))
+
+
 def classify_all_matches(spark: SparkSession, root: str) -> DataFrame:
     return classify.classify_all_matches(current_bank(spark, root), _rules(spark, root))
 

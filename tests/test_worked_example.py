@@ -312,3 +312,11 @@ def test_deposit_gaps(shop):
     _, bank, _, _, _ = shop
     g = ledger.deposit_gaps(bank, d(2025, 12, 31)).first()
     assert (g["last_deposit_date"], g["days_since_last_deposit"], g["longest_gap_days"]) == (d(2025, 12, 5), 26, 4)
+
+
+def test_rule_coverage(shop):
+    _, bank, _, _, rule_df = shop
+    got = {r["id"]: (r["debits"], r["total"]) for r in classify.rule_coverage(bank, rule_df).collect()}
+    assert len(got) == 20
+    assert got[1] == (1, D("50.00")) and got[20] == (1, D("100.00")) and got[12] == (1, D("30.00"))
+    assert got[14] == (0, D("0.00")) and got[7] == (0, D("0.00"))
