@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopledger.llm import decontaminate, language, main_text, packing, personal_data, sampling, secret_scan
+from shopledger.llm import (
+    decontaminate,
+    embedding_duplicates,
+    language,
+    main_text,
+    packing,
+    personal_data,
+    sampling,
+    secret_scan,
+    simhash,
+    toxicity,
+)
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -97,3 +108,28 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each web page."""
     pages = _table(spark, root, "pages").select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """How many vectors of its label each vector links with, and the group it belongs to."""
+    found = embedding_duplicates.link_vectors(_table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of each document and the group of near copies it belongs to."""
+    found = simhash.near_duplicate_groups(_table(spark, root, "documents"))
+    fingerprint = F.lower(F.lpad(F.hex("fp"), 16, "0"))
+    return found.select("doc_id", fingerprint.alias("fingerprint"), "component_id")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is, learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").where(~sampling.held_out("doc_id"))
+    scored = docs.select(
+        "doc_id",
+        sampling.held_out("doc_id").alias("held_out"),
+        toxicity.toxicity(spark, F.col("text"), toxicity.learn_toxicity(docs, labels)).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECTED).cast("int"))
