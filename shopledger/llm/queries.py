@@ -18,6 +18,7 @@ from shopledger.llm import (
     main_text,
     packing,
     personal_data,
+    repeated_passages,
     sampling,
     secret_scan,
     simhash,
@@ -133,3 +134,16 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         toxicity.toxicity(spark, F.col("text"), toxicity.learn_toxicity(docs, labels)).alias("score"),
     )
     return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECTED).cast("int"))
+
+
+def passages_removed(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages that occur earlier."""
+    found = repeated_passages.remove_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

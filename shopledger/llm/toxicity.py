@@ -126,27 +126,44 @@ def word_scores(codes: np.ndarray, word: np.ndarray, table: np.ndarray) -> np.nd
     return np.bincount(word, weights=at) / _norms(_word_sizes(word))
 
 
-def _kernel(words: list[str], letters: Letters, landmarks: np.ndarray) -> np.ndarray:
-    """Similarity of words to landmarks, given as subsequence weights in columns."""
-    out = np.zeros((len(words), landmarks.shape[1]))
-    for start in range(0, len(words), 2000):
-        some = words[start : start + 2000]
+class Landmarks:
+    """Words that span the kernel: one row of weights for each subsequence that occurs in them; row 0 is for all others."""
+
+    def __init__(self, words: list[str], letters: Letters):
+        codes, word, _ = letters.read("\n".join(words))
+        at, found, weights = subsequences(codes, word)
+        self.found, row = np.unique(found, return_inverse=True)
+        self.row = np.zeros(ALPHABET**3, dtype=np.int32)
+        self.row[self.found] = 1 + np.arange(len(self.found))
+        self.weights = np.zeros((len(self.found) + 1, len(words)))
+        np.add.at(self.weights, (row + 1, at), weights)
+        self.weights /= _norms(_word_sizes(word, len(words)))
+
+
+def _kernel(words: list[str], letters: Letters, landmarks: Landmarks) -> np.ndarray:
+    """Similarity of words to landmarks."""
+    out = np.zeros((len(words), landmarks.weights.shape[1]))
+    for start in range(0, len(words), 500):
+        some = words[start : start + 500]
         codes, word, _ = letters.read("\n".join(w.replace("\n", "") for w in some))
         at, found, weights = subsequences(codes, word)
         order = np.argsort(at, kind="stable")
         present, first = np.unique(at[order], return_index=True)
         if len(present):
-            products = landmarks[found[order]] * weights[order, None]
+            products = landmarks.weights[landmarks.row[found[order]]] * weights[order, None]
             out[start + present] = np.add.reduceat(products, first, axis=0)
         out[start : start + len(some)] /= _norms(_word_sizes(word, len(some)))[:, None]
     return out
 
 
-def _separate(features: np.ndarray, toxic: np.ndarray, cost: float = 10.0) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss, both classes weighted alike; the last one is the offset."""
+def _separate(features: np.ndarray, toxic: np.ndarray, times: np.ndarray, cost: float = 10.0) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss; the last one is the offset.
+
+    Rows count as often as ``times`` says, and both classes weigh alike.
+    """
     x = np.column_stack([features, np.ones(len(features))])
     y = np.where(toxic, 1.0, -1.0)
-    each = cost * len(y) / 2 / np.where(toxic, max(toxic.sum(), 1), max((~toxic).sum(), 1))
+    each = cost * times.sum() / 2 * times / np.where(toxic, max(times[toxic].sum(), 1), max(times[~toxic].sum(), 1))
     weights = np.zeros(x.shape[1])
     for _ in range(25):
         inside = y * (x @ weights) < 1
@@ -172,13 +189,16 @@ def _logistic(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def telling_words(texts: list[str], toxic: np.ndarray, least: int = 5, odds: float = 10.0) -> set[str]:
     """Words that follow many different words in toxic texts and are rare in clean ones. Copies of a text add nothing."""
+    often = Counter(word for text, t in zip(texts, toxic, strict=True) if t for word in set(text.lower().split()))
+    likely = {word for word, n in often.items() if n >= least}
     followed: tuple[set, set] = (set(), set())
+    sizes = [1, 1]
     for text, is_toxic in zip(texts, toxic, strict=True):
         words = text.lower().split()
-        followed[int(is_toxic)].update(zip(["", *words], words, strict=False))
+        sizes[int(is_toxic)] += len(words)
+        followed[int(is_toxic)].update(p for p in zip(["", *words], words, strict=False) if p[1] in likely)
     clean, bad = (Counter(word for _, word in pairs) for pairs in followed)
-    relative = max(len(followed[0]), 1) / max(len(followed[1]), 1)
-    return {w for w, n in bad.items() if n >= least and n / (clean[w] + 0.5) * relative >= odds}
+    return {w for w, n in bad.items() if n >= least and n / (clean[w] + 0.5) * sizes[0] / sizes[1] >= odds}
 
 
 class ToxicityModel:
@@ -190,41 +210,39 @@ class ToxicityModel:
         if not 0 < self.share < 1:
             return
         self.letters = Letters(texts)
-        read = [self.letters.read(t) for t in texts]
-        lettered = np.array([len(codes) > 0 for codes, _, _ in read])
-        texts, read, toxic = ([x for x, y in zip(xs, lettered, strict=True) if y] for xs in (texts, read, toxic))
-        toxic = np.array(toxic)
-        self.offset, self.table = 0.0, self._first_guess(read, toxic)
+        lettered = np.array([len(self.letters.read(t)[0]) > 0 for t in texts])
+        texts, toxic = [t for t, kept in zip(texts, lettered, strict=True) if kept], toxic[lettered]
+        self.offset, self.table = 0.0, self._first_guess(texts, toxic)
         telling = telling_words(texts, toxic)
         random = np.random.default_rng(7)
         clean: list[str] = []
         for _ in range(ROUNDS):
-            scores = [word_scores(codes, word, self.table) for codes, word, _ in read]
+            scores = [word_scores(*self.letters.read(t)[:2], self.table) for t in texts]
             usual = np.quantile([s.max() for s, t in zip(scores, toxic, strict=True) if not t], 0.99)
             bad = []
-            for text, (_, _, word), score, is_toxic in zip(texts, read, scores, toxic, strict=True):
+            for text, score, is_toxic in zip(texts, scores, toxic, strict=True):
                 if is_toxic:
                     chosen = {int(np.argmax(score)), *np.flatnonzero(score > usual).tolist()}
                 else:
                     chosen = {int(np.argmax(score)), *random.integers(len(score), size=3).tolist()}
-                (bad if is_toxic else clean).extend(self._word(text, word, number) for number in sorted(chosen))
+                (bad if is_toxic else clean).extend(self._words(text, sorted(chosen)))
                 if is_toxic:
                     bad.extend(sorted(telling.intersection(text.lower().split())))
             self._learn(bad, clean)
         self.curve = _logistic(np.array([self._worst(t) for t in texts]), toxic)
 
-    @staticmethod
-    def _word(text: str, word: np.ndarray, number: int) -> str:
+    def _words(self, text: str, numbers: list[int]) -> list[str]:
+        word = self.letters.read(text)[2]
+        starts, ends = np.searchsorted(word, numbers), np.searchsorted(word, numbers, side="right")
         low = text.lower()
-        return low[np.searchsorted(word, number) : np.searchsorted(word, number, side="right")].strip()
+        return [low[start:end].strip() for start, end in zip(starts, ends, strict=True)]
 
-    @staticmethod
-    def _first_guess(read: list, toxic: np.ndarray) -> np.ndarray:
+    def _first_guess(self, texts: list[str], toxic: np.ndarray) -> np.ndarray:
         """Log odds of each subsequence between toxic and clean texts."""
         having = np.zeros((2, ALPHABET**3))
-        for (codes, word, _), is_toxic in zip(read, toxic, strict=True):
+        for text, is_toxic in zip(texts, toxic, strict=True):
             seen = np.zeros(ALPHABET**3, dtype=bool)
-            seen[subsequences(codes, word)[1]] = True
+            seen[subsequences(*self.letters.read(text)[:2])[1]] = True
             having[int(is_toxic)] += seen
         share = (having + 1) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 2)
         odds = np.log(share[1] / share[0])
@@ -232,17 +250,16 @@ class ToxicityModel:
 
     def _learn(self, bad: list[str], clean: list[str]) -> None:
         often = [w for w, _ in Counter(bad).most_common(LANDMARKS)] + [w for w, _ in Counter(clean).most_common(LANDMARKS)]
-        codes, word, _ = self.letters.read("\n".join(often))
-        at, found, weights = subsequences(codes, word)
-        landmarks = np.zeros((ALPHABET**3, len(often)), dtype=np.float32)
-        np.add.at(landmarks, (found, at), weights)
-        landmarks /= _norms(_word_sizes(word, len(often)))
+        landmarks = Landmarks(often, self.letters)
         values, vectors = np.linalg.eigh(_kernel(often, self.letters, landmarks))
         kept = values > 1e-6 * values.max()
         whitened = vectors[:, kept] / np.sqrt(values[kept])
-        features = _kernel(bad + clean, self.letters, landmarks) @ whitened
-        weights = _separate(features, np.arange(len(features)) < len(bad))
-        self.table = (landmarks @ (whitened @ weights[:-1])).astype(np.float32)
+        words = [*Counter(bad).items(), *Counter(clean).items()]
+        features = _kernel([w for w, _ in words], self.letters, landmarks) @ whitened
+        times = np.array([n for _, n in words], dtype=float)
+        weights = _separate(features, np.arange(len(words)) < len(set(bad)), times)
+        self.table = np.zeros(ALPHABET**3, dtype=np.float32)
+        self.table[landmarks.found] = landmarks.weights[1:] @ (whitened @ weights[:-1])
         self.offset = float(weights[-1])
 
     def _worst(self, text: str) -> float:
