@@ -300,7 +300,8 @@ def terminal_positional_rows(terminal_files: DataFrame) -> tuple[DataFrame, Data
     0 date, 1 terminal, 4 gross, 5 sign flag, 6 fee, 7 net.
     """
     files = terminal_files.filter(F.col("path").contains("/landing/tpa_positional/"))
-    lines = F.split(F.decode(F.col("content"), "UTF-8"), "\r\n|[\n\r]")
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    lines = F.split(text, "\r\n|[\n\r]")
     body = files.select(
         "file_id", "path", "account_id", "received_at", F.posexplode(lines).alias("pos", "line")
     ).filter(F.col("line").rlike("^[0-9]{2}"))
@@ -333,7 +334,13 @@ def terminal_positional_rows(terminal_files: DataFrame) -> tuple[DataFrame, Data
     )
     good_files = per_file.filter(F.col("first_bad").isNull()).select("path")
     rows = checked.join(good_files, "path", "left_semi").drop("wide", "bad")
-    report = files.select("path").join(per_file, "path", "left").select(
+    malformed = F.struct(F.lit(1).alias("line_no"), F.lit("the file is not valid UTF-8").alias("bad"))
+    checked_files = (
+        files.select("path", (F.col("content").isNotNull() & text.isNull()).alias("malformed"))
+        .join(per_file, "path", "left")
+        .withColumn("first_bad", F.when(F.col("malformed"), malformed).otherwise(F.col("first_bad")))
+    )
+    report = checked_files.select(
         "path",
         F.lit("tpa").alias("kind"),
         F.when(F.col("first_bad").isNull(), "ok").otherwise("error").alias("status"),

@@ -139,6 +139,7 @@ def start_ingest(
 ):
     """Start the two file streams; returns the running queries.
 
+    A table may be a file or a folder of part files whose own name matches its pattern.
     ``available_now`` processes everything landed so far and stops, which is how
     a scheduled job runs; otherwise the streams keep watching the folder.
     """
@@ -147,10 +148,10 @@ def start_ingest(
         ("bank", statement_glob, SCHEMAS["statement_files"], import_statement_batch, base_bank),
         ("tpa", terminal_glob, SCHEMAS["terminal_files"], import_terminal_batch, base_terminal),
     ):
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+        reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(landing_dir)
+        stream = reader.parquet(f"{landing_dir.rstrip('/')}/{glob}")
 
         def run(files: DataFrame, batch_id: int, step=step, base=base) -> None:
             step(spark, files, base, layout)

@@ -72,11 +72,11 @@ def start_classification(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the classification stream over the bank files landing in ``bank_dir``."""
-    reader = spark.readStream.schema(SCHEMAS["bank_movements"]).option("pathGlobFilter", glob)
+    """Start the classification stream over the bank files, or folders of part files, landing in ``bank_dir``."""
+    reader = spark.readStream.schema(SCHEMAS["bank_movements"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changed = current_rows_stream(reader.parquet(bank_dir))
+    changed = current_rows_stream(reader.parquet(f"{bank_dir.rstrip('/')}/{glob}"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
         classify_changed_debits(spark, batch, rules, stored_before, stored_path)

@@ -44,3 +44,15 @@ def test_stream_equals_batch_across_batches_and_restarts(spark, data_dir, scratc
     want = classify.classify_first_match(reports.current_bank(spark, src), rules, stored_before)
     assert got.count() == got.select("transaction_id").distinct().count()
     assert diff(spark_rows(got), spark_rows(want)) is None
+
+
+def test_tables_stored_as_folders_of_part_files_are_read(spark, data_dir, scratch_dir):
+    from shopledger.plans import jobs
+
+    source = os.path.join(data_dir, "sf0.001")
+    folder = f"{scratch_dir}/parts"
+    for name in ("bank_movements", "expense_rules", "rule_assignments"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    single = {r["transaction_id"]: r["category"] for r in jobs.stream_classify_debits(spark, source).collect()}
+    assert single
+    assert {r["transaction_id"]: r["category"] for r in jobs.stream_classify_debits(spark, folder).collect()} == single
