@@ -16,8 +16,8 @@ Since the machine is linear in the subsequences, it folds into one weight for ea
 of them, and whole texts are scored by table look-ups.
 
 Defined cases: a null or empty text scores like a text without letters; without
-toxic or clean training texts every text scores the share of toxic ones (0 if
-there are none); rows without a label are not learned from.
+both toxic and clean training texts nothing is learned and every text scores 0; rows
+without a label are not learned from.
 """
 
 from __future__ import annotations
@@ -205,13 +205,12 @@ class ToxicityModel:
     """A weight for every subsequence, and the curve from a text's worst word to a probability."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
-        self.share = float(toxic.mean()) if len(toxic) else 0.0
         self.table = None
-        if not 0 < self.share < 1:
-            return
         self.letters = Letters(texts)
-        lettered = np.array([len(self.letters.read(t)[0]) > 0 for t in texts])
+        lettered = np.array([len(self.letters.read(t)[0]) > 0 for t in texts], dtype=bool)
         texts, toxic = [t for t, kept in zip(texts, lettered, strict=True) if kept], toxic[lettered]
+        if toxic.all() or not toxic.any():
+            return
         self.offset, self.table = 0.0, self._first_guess(texts, toxic)
         telling = telling_words(texts, toxic)
         random = np.random.default_rng(7)
@@ -269,7 +268,7 @@ class ToxicityModel:
 
     def score(self, text: str) -> float:
         if self.table is None:
-            return self.share
+            return 0.0
         slope, offset = self.curve
         return float(1 / (1 + np.exp(-np.clip(slope * self._worst(text) + offset, -30, 30))))
 
