@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 LENGTH = 100
-NAMED_BY = 32
+NAMED_BY = 48
 # Bytes hashed at once.
 CHUNK = 1 << 20
 
@@ -95,6 +95,8 @@ def runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
 
 def strings_of(text: bytes, open_runs: list[dict], length: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Name, hash and start of every single string of the given runs."""
+    if not open_runs:
+        return
     first, sizes, names = (np.array([r[k] for r in open_runs], dtype=np.int64) for k in ("start", "strings", "name"))
     before = np.cumsum(sizes) - sizes
     starts = np.repeat(first - before, sizes) + np.arange(sizes.sum())
@@ -154,9 +156,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rows(batch, ("name", "hash", "start"), lambda text, open_: strings_of(text, open_, length))
+            yield from _rows(batch, ("name", "hash", "start"), lambda text, open_: strings_of(text, open_ or [], length))
 
-    strings = docs.join(listed, ["id", "version"]).select("id", "version", "text", "runs")
+    # An outer join, as in remove_repeats, so both share one shuffle of the texts.
+    strings = docs.join(listed, ["id", "version"], "left").select("id", "version", "text", "runs")
     single = (
         strings.mapInArrow(find_strings, "id bigint, version bigint, name bigint, hash bigint, start bigint")
         .withColumn("repeat", place != F.first(place).over(alike))
@@ -170,7 +173,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """One row per document: its id, bytes, removed spans (start, end) and the bytes that stay, as binary."""
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    spans = repeated_spans(rows.where(F.length("text") >= length), length)
+    spans = repeated_spans(rows, length)
     listed = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
