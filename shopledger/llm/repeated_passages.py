@@ -10,7 +10,9 @@ strings mostly share their name and form a run, and only runs are shuffled:
 
 1. Runs of one name that are equal as a whole are settled at once. The first of
    them stays, the strings of all others are repeats.
-2. Where different runs share a name, the strings of each first run are compared one by one.
+2. Where different runs share a name, the first of each kind stay open. They are cut
+   into smaller runs, named by longer short strings, and settled in the same way.
+3. The strings of runs that are open even then are compared one by one.
 
 Defined cases: a null or empty text has no bytes; shorter texts stay whole; rows that
 share an id are told apart, and ordered, by a hash of their text; fully repeated rows
@@ -28,7 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 LENGTH = 100
+# Bytes of the short strings that name a run: at first, and for runs that stay open.
 NAMED_BY = 48
+NAMED_CLOSER_BY = 90
+STRING = ("name", "hash", "start", "strings", "settled")
+RUN = ("name", "hash", "start", "strings", "doubled")
 # Bytes hashed at once.
 CHUNK = 1 << 20
 
@@ -77,24 +83,47 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def runs(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Name, hash, start and number of strings of each run, and whether it may repeat itself."""
-    width = length - NAMED_BY + 1
+def runs(text: bytes, length: int, named_by: int, within: list[dict] | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Name, hash, start and number of strings of each run, and whether it may repeat itself.
+
+    With ``within``, only strings of these runs count, and a run ends where one of them does.
+    """
+    if within is not None:
+        if not within:
+            return
+        first, sizes = (np.array([r[k] for r in within], dtype=np.int64) for k in ("start", "strings"))
+        order = np.argsort(first)
+        first, last = first[order], (first + sizes)[order]
+    width = length - named_by + 1
     for offset, data in _chunks(text, length):
         sums = _sums(data)
-        short = _hashes(sums, slice(0, len(data) - NAMED_BY + 1), slice(NAMED_BY, len(data) + 1))
+        short = _hashes(sums, slice(0, len(data) - named_by + 1), slice(named_by, len(data) + 1))
         names = _sliding(np.minimum, short, width)
-        starts = np.flatnonzero(np.concatenate(([True], names[1:] != names[:-1])))
+        new = np.concatenate(([True], names[1:] != names[:-1]))
+        if within is not None:
+            edges = np.concatenate((first, last)) - offset
+            new[edges[(edges >= 0) & (edges < len(names))]] = True
+        starts = np.flatnonzero(new)
         ends = np.append(starts[1:], len(names))
         # A name that comes from two places next to each other may stand for equal strings of one run.
         edge = np.zeros(width - 1, dtype=np.uint64)
         sources = short[short == _sliding(np.maximum, np.concatenate((edge, names, edge)), width)]
         doubled = np.isin(names[starts], sources[1:][sources[1:] == sources[:-1]])
-        yield names[starts], _hashes(sums, starts, ends + length - 1), starts + offset, ends - starts, doubled
-
-
-def strings_of(text: bytes, open_runs: list[dict], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Name, hash and start of every single string of the given runs."""
+        found = names[starts], _hashes(sums, starts, ends + length - 1), starts + offset, ends - starts, doubled
+        if within is not None:
+            at = np.searchsorted(first, found[2], side="right") - 1
+            inside = (at >= 0) & (found[2] < last[at])
+            found = tuple(values[inside] for values in found)
+        yield found
+
+
+def strings_of(text: bytes, found: list[dict], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every single string of the open runs, and every repeated run as it is: name, hash, start, strings, repeat."""
+    repeats = [r for r in found if r["repeat"]]
+    if repeats:
+        names, hashes, starts, sizes = (np.array([r[k] for r in repeats], dtype=np.int64) for k in ("name", "hash", "start", "strings"))
+        yield names, hashes.view(np.uint64), starts, sizes, np.ones(len(repeats), dtype=bool)
+    open_runs = [r for r in found if not r["repeat"]]
     if not open_runs:
         return
     first, sizes, names = (np.array([r[k] for r in open_runs], dtype=np.int64) for k in ("start", "strings", "name"))
@@ -104,7 +133,8 @@ def strings_of(text: bytes, open_runs: list[dict], length: int) -> Iterator[tupl
     for offset, data in _chunks(text, length):
         here = (starts >= offset) & (starts <= offset + len(data) - length) & (starts < offset + CHUNK - length)
         at = starts[here] - offset
-        yield names[here], _hashes(_sums(data), at, at + length), starts[here]
+        hashes = _hashes(_sums(data), at, at + length)
+        yield names[here], hashes, starts[here], np.ones(len(at), dtype=np.int64), np.zeros(len(at), dtype=bool)
 
 
 def _covered(spans: list[dict]) -> list[tuple[int, int]]:
@@ -134,39 +164,50 @@ def _rows(batch: pa.RecordBatch, columns: tuple[str, ...], find: Callable) -> It
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """For documents ``id``, ``version``, ``text`` (binary): the byte spans ``start``, ``end`` that occur earlier."""
 
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _rows(batch, ("name", "hash", "start", "strings", "doubled"), lambda text: runs(text, length))
-
-    fields = "id bigint, version bigint, name bigint, hash bigint, start bigint, strings bigint, doubled boolean"
+    run = "id bigint, version bigint, name bigint, hash bigint, start bigint, strings bigint, doubled boolean"
+    string = "id bigint, version bigint, name bigint, hash bigint, start bigint, strings bigint, settled boolean"
     place = F.struct("id", "version", "start")
     named = Window.partitionBy("name")
     alike = Window.partitionBy("name", "hash").orderBy("id", "version", "start")
-    found = (
-        docs.mapInArrow(find_runs, fields)
-        .withColumn("repeat", place != F.first(place).over(alike))
-        .withColumn("mixed", F.min("hash").over(named) != F.max("hash").over(named))
-        .where("repeat or mixed or doubled")
-        .select("id", "version", "name", "start", "strings", "repeat")
-        .checkpoint()
-    )
-    whole = found.where("repeat").select("id", "version", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
-    open_runs = found.where("not repeat").groupBy("id", "version")
-    listed = open_runs.agg(F.collect_set(F.struct("start", "strings", "name")).alias("runs"))
 
-    def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _rows(batch, RUN, lambda text: runs(text, length, NAMED_BY))
+
+    def find_closer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rows(batch, ("name", "hash", "start"), lambda text, open_: strings_of(text, open_ or [], length))
+            yield from _rows(batch, RUN, lambda text, open_: runs(text, length, NAMED_CLOSER_BY, open_ or []))
 
-    # An outer join, as in remove_repeats, so both share one shuffle of the texts.
-    strings = docs.join(listed, ["id", "version"], "left").select("id", "version", "text", "runs")
+    def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _rows(batch, STRING, lambda text, found: strings_of(text, found or [], length))
+
+    def settle(found: DataFrame) -> DataFrame:
+        """Runs that repeat an earlier one as a whole, and those that stay open."""
+        # The wider window comes first, so that both share its shuffle.
+        return (
+            found.withColumn("mixed", F.min("hash").over(named) != F.max("hash").over(named))
+            .withColumn("repeat", place != F.first(place).over(alike))
+            .where("repeat or mixed or doubled")
+            .select("id", "version", "name", "hash", "start", "strings", "repeat")
+        )
+
+    def texts_with(found: DataFrame, *fields: str) -> DataFrame:
+        listed = found.groupBy("id", "version").agg(F.collect_set(F.struct(*fields)).alias("runs"))
+        # An outer join, as in remove_repeats, so all share one shuffle of the texts.
+        return docs.join(listed, ["id", "version"], "left").select("id", "version", "text", "runs")
+
+    whole = settle(docs.mapInArrow(find_runs, run)).drop("hash").checkpoint()
+    closer = settle(texts_with(whole.where("not repeat"), "start", "strings").mapInArrow(find_closer_runs, run))
+    # Repeated runs travel with the single strings, so that the runs are found once.
     single = (
-        strings.mapInArrow(find_strings, "id bigint, version bigint, name bigint, hash bigint, start bigint")
-        .withColumn("repeat", place != F.first(place).over(alike))
-        .where("repeat")
-        .select("id", "version", "start", (F.col("start") + length).alias("end"))
+        texts_with(closer, "name", "hash", "start", "strings", "repeat")
+        .mapInArrow(find_strings, string)
+        .withColumn("repeat", F.col("settled") | (place != F.first(place).over(alike)))
     )
-    return whole.union(single)
+    end = (F.col("start") + F.col("strings") + length - 1).alias("end")
+    first, second = (found.where("repeat").select("id", "version", "start", end) for found in (whole, single))
+    return first.union(second)
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
