@@ -21,10 +21,11 @@ count as one document, so they don't remove each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,7 +37,7 @@ NAMED_CLOSER_BY = 90
 STRING = ("name", "hash", "start", "strings", "settled")
 RUN = ("name", "hash", "start", "strings", "doubled")
 # Bytes hashed at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, size=256, dtype=np.uint64)
@@ -66,9 +67,8 @@ def _hashes(sums: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | sli
     return found
 
 
-def _chunks(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
+def _chunks(data: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """Parts that together hold every string of ``length`` bytes once."""
-    data = np.frombuffer(text, dtype=np.uint8)
     for start in range(0, len(data) - length + 1, CHUNK - length):
         yield start, data[start : start + CHUNK - 1]
 
@@ -83,82 +83,102 @@ def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def runs(text: bytes, length: int, named_by: int, within: list[dict] | None = None) -> Iterator[tuple[np.ndarray, ...]]:
+def runs(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int, named_by: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Name, hash, start and number of strings of each run, and whether it may repeat itself.
 
-    With ``within``, only strings of these runs count, and a run ends where one of them does.
+    Only strings that start in one of the sorted, disjoint ranges ``first`` to ``last`` count. Runs end with their range.
     """
-    if within is not None:
-        if not within:
-            return
-        first, sizes = (np.array([r[k] for r in within], dtype=np.int64) for k in ("start", "strings"))
-        order = np.argsort(first)
-        first, last = first[order], (first + sizes)[order]
     width = length - named_by + 1
-    for offset, data in _chunks(text, length):
-        sums = _sums(data)
-        short = _hashes(sums, slice(0, len(data) - named_by + 1), slice(named_by, len(data) + 1))
+    for offset, part in _chunks(data, length):
+        count = len(part) - length + 1
+        ranges = slice(np.searchsorted(last, offset, side="right"), np.searchsorted(first, offset + count))
+        low, high = first[ranges] - offset, last[ranges] - offset
+        if not len(low):
+            continue
+        sums = _sums(part)
+        short = _hashes(sums, slice(0, len(part) - named_by + 1), slice(named_by, len(part) + 1))
         names = _sliding(np.minimum, short, width)
         new = np.concatenate(([True], names[1:] != names[:-1]))
-        if within is not None:
-            edges = np.concatenate((first, last)) - offset
-            new[edges[(edges >= 0) & (edges < len(names))]] = True
+        edges = np.concatenate((low, high))
+        new[edges[(edges >= 0) & (edges < count)]] = True
         starts = np.flatnonzero(new)
-        ends = np.append(starts[1:], len(names))
+        ends = np.append(starts[1:], count)
+        at = np.searchsorted(low, starts, side="right") - 1
+        inside = (at >= 0) & (starts < high[at])
+        starts, ends = starts[inside], ends[inside]
         # A name that comes from two places next to each other may stand for equal strings of one run.
         edge = np.zeros(width - 1, dtype=np.uint64)
         sources = short[short == _sliding(np.maximum, np.concatenate((edge, names, edge)), width)]
         doubled = np.isin(names[starts], sources[1:][sources[1:] == sources[:-1]])
-        found = names[starts], _hashes(sums, starts, ends + length - 1), starts + offset, ends - starts, doubled
-        if within is not None:
-            at = np.searchsorted(first, found[2], side="right") - 1
-            inside = (at >= 0) & (found[2] < last[at])
-            found = tuple(values[inside] for values in found)
-        yield found
-
-
-def strings_of(text: bytes, found: list[dict], length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Every single string of the open runs, and every repeated run as it is: name, hash, start, strings, repeat."""
-    repeats = [r for r in found if r["repeat"]]
-    if repeats:
-        names, hashes, starts, sizes = (np.array([r[k] for r in repeats], dtype=np.int64) for k in ("name", "hash", "start", "strings"))
-        yield names, hashes.view(np.uint64), starts, sizes, np.ones(len(repeats), dtype=bool)
-    open_runs = [r for r in found if not r["repeat"]]
-    if not open_runs:
-        return
-    first, sizes, names = (np.array([r[k] for r in open_runs], dtype=np.int64) for k in ("start", "strings", "name"))
-    before = np.cumsum(sizes) - sizes
-    starts = np.repeat(first - before, sizes) + np.arange(sizes.sum())
-    names = np.repeat(names, sizes)
-    for offset, data in _chunks(text, length):
-        here = (starts >= offset) & (starts <= offset + len(data) - length) & (starts < offset + CHUNK - length)
-        at = starts[here] - offset
-        hashes = _hashes(_sums(data), at, at + length)
-        yield names[here], hashes, starts[here], np.ones(len(at), dtype=np.int64), np.zeros(len(at), dtype=bool)
-
-
-def _covered(spans: list[dict]) -> list[tuple[int, int]]:
-    """Maximal stretches that the spans cover; touching spans join."""
-    out: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
-
-
-def _rows(batch: pa.RecordBatch, columns: tuple[str, ...], find: Callable) -> Iterator[pa.RecordBatch]:
-    """What ``find`` yields for the other columns of each row, under the row's ``id`` and ``version``."""
-    ids, versions, *others = (c.to_pylist() for c in batch.columns)
-    found = [(at, arrays) for at, values in enumerate(zip(*others, strict=True)) for arrays in find(*values)]
-    if found:
-        at = np.repeat([at for at, _ in found], [len(arrays[0]) for _, arrays in found])
-        table = {"id": batch.column(0).take(pa.array(at)), "version": batch.column(1).take(pa.array(at))}
-        for column, parts in zip(columns, zip(*(arrays for _, arrays in found), strict=True), strict=True):
-            joined = np.concatenate(parts)
-            table[column] = joined.view(np.int64) if joined.dtype == np.uint64 else joined
-        yield pa.RecordBatch.from_pydict(table)
+        yield names[starts], _hashes(sums, starts, ends + length - 1), starts + offset, ends - starts, doubled
+
+
+def string_hashes(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings at the given places, in ascending order."""
+    found = np.empty(len(starts), dtype=np.uint64)
+    for offset, part in _chunks(data, length):
+        here = slice(*np.searchsorted(starts, (offset, offset + len(part) - length + 1)))
+        if here.start < here.stop:
+            at = starts[here] - offset
+            found[here] = _hashes(_sums(part), at, at + length)
+    return found
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all texts in a row, where each text begins, and its size."""
+    values = texts.to_pylist()
+    sizes = np.array([len(v) for v in values], dtype=np.int64)
+    return np.frombuffer(b"".join(values), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def _listed(lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
+    """The row of each list entry, and its fields."""
+    entries = lists.flatten()
+    rows = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+    return rows, *(pc.struct_field(entries, f).to_numpy(zero_copy_only=False) for f in fields)
+
+
+def _found(batch: pa.RecordBatch, begins: np.ndarray, columns: tuple[str, ...], values: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    """Rows for what was found in the joined texts, with ``start`` counted from the start of its text."""
+    table = dict(zip(columns, values, strict=True))
+    at = np.searchsorted(begins, table["start"], side="right") - 1
+    table["start"] = table["start"] - begins[at]
+    for name in ("name", "hash"):
+        table[name] = table[name].view(np.int64)
+    rows = pa.array(at)
+    return pa.RecordBatch.from_pydict({"id": batch.column(0).take(rows), "version": batch.column(1).take(rows)} | table)
+
+
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The maximal stretches that the spans of each text cover (touching ones join), and the bytes outside them."""
+    data, begins, sizes = _joined(texts)
+    rows, start, end = _listed(spans, "start", "end")
+    # One place between texts keeps the last stretch of one from touching the first of the next.
+    apart = begins + np.arange(len(begins))
+    order = np.argsort(apart[rows] + start)
+    rows, start, end = rows[order], start[order], end[order]
+    reach = np.maximum.accumulate(apart[rows] + end)
+    new = np.ones(len(rows), dtype=bool)
+    new[1:] = (apart[rows] + start)[1:] > reach[:-1]
+    opens = np.flatnonzero(new)
+    rows, start = rows[opens], start[opens]
+    end = reach[np.append(opens[1:], len(new)) - 1] - apart[rows] if len(opens) else end[opens]
+
+    change = np.zeros(len(data) + 1, dtype=np.int8)
+    change[begins[rows] + start] += 1
+    change[begins[rows] + end] -= 1
+    kept = data[np.cumsum(change[:-1], dtype=np.int8) == 0]
+    left = sizes - np.bincount(rows, weights=end - start, minlength=len(sizes)).astype(np.int64)
+    offsets = np.concatenate(([0], np.cumsum(left))).astype(np.int32)
+    edges = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=len(sizes))))).astype(np.int32)
+    stretches = pa.StructArray.from_arrays([pa.array(start, pa.int64()), pa.array(end, pa.int64())], ["start", "end"])
+    return pa.StructArray.from_arrays(
+        [
+            pa.ListArray.from_arrays(pa.array(edges), stretches),
+            pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(kept)]),
+        ],
+        ["spans", "kept"],
+    )
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -172,15 +192,35 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rows(batch, RUN, lambda text: runs(text, length, NAMED_BY))
+            data, begins, sizes = _joined(batch.column(2))
+            long = sizes >= length
+            first, last = begins[long], (begins + sizes)[long] - length + 1
+            for found in runs(data, first, last, length, NAMED_BY):
+                yield _found(batch, begins, RUN, found)
 
     def find_closer_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rows(batch, RUN, lambda text, open_: runs(text, length, NAMED_CLOSER_BY, open_ or []))
+            data, begins, _ = _joined(batch.column(2))
+            rows, start, strings = _listed(batch.column(3), "start", "strings")
+            first = begins[rows] + start
+            order = np.argsort(first)
+            for found in runs(data, first[order], (first + strings)[order], length, NAMED_CLOSER_BY):
+                yield _found(batch, begins, RUN, found)
 
     def find_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every single string of the open runs, and the repeated runs as they are."""
         for batch in batches:
-            yield from _rows(batch, STRING, lambda text, found: strings_of(text, found or [], length))
+            data, begins, _ = _joined(batch.column(2))
+            rows, start, *values = _listed(batch.column(3), "start", "name", "hash", "strings", "repeat")
+            start = begins[rows] + start
+            order = np.argsort(start)
+            start, name, hashes, strings, repeat = (v[order] for v in (start, *values))
+            yield _found(batch, begins, STRING, tuple(v[repeat] for v in (name, hashes, start, strings, repeat)))
+            start, name, strings = (v[~repeat] for v in (start, name, strings))
+            before = np.cumsum(strings) - strings
+            single = np.repeat(start - before, strings) + np.arange(strings.sum())
+            one, settled = np.ones(len(single), dtype=np.int64), np.zeros(len(single), dtype=bool)
+            yield _found(batch, begins, STRING, (np.repeat(name, strings), string_hashes(data, single, length), single, one, settled))
 
     def settle(found: DataFrame) -> DataFrame:
         """Runs that repeat an earlier one as a whole, and those that stay open."""
@@ -218,15 +258,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     listed = spans.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.struct([("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())])
         for texts, found in batches:
-            out = []
-            for text, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True):
-                covered = _covered(spans or [])
-                edges = [0, *(edge for span in covered for edge in span), len(text)]
-                kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-                out.append({"spans": [{"start": s, "end": e} for s, e in covered], "kept": kept})
-            yield pa.array(out, type=kind)
+            yield _without(texts, found)
 
     result = F.arrow_udf(cut, "struct<spans:array<struct<start:bigint,end:bigint>>,kept:binary>")
     joined = rows.join(listed, ["id", "version"], "left").withColumn("cut", result("text", "spans"))
