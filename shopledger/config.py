@@ -29,8 +29,6 @@ class ShopConfig:
     no_deposit_date: _dt.date = _dt.date(1900, 1, 1)
     # Largest rule list that is shipped to every task with the plan.
     max_inline_rules: int = 20000
-    # Largest number of accounts whose terminal lists are broadcast to every task.
-    max_broadcast_accounts: int = 1_000_000
 
 
 DEFAULT = ShopConfig()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shopledger.config import TOTAL
 from shopledger.functions.dates import in_range, month_label, period_start
+from shopledger.sources.tables import materialize
 
 
 def _zero() -> Column:
@@ -148,32 +149,17 @@ def monthly_debits(bank: DataFrame) -> DataFrame:
 def category_month_pivot(classified: DataFrame) -> DataFrame:
     """Month by category matrix of signed stored-category totals per account, zeros filled, long form.
 
-    The sums are gathered per account (one entry per month and category that
-    has rows, so a group is bounded by months times categories, not by
-    transactions) and the account's full month-by-category grid is laid out
-    from them in the same row, with no second pass over the sums.
+    The grid of an account pairs its months with its categories, as its result does; the sums are joined to it by cell.
     """
     rows = classified.filter(F.col("category").isNotNull() & F.col("transaction_date").isNotNull()).withColumn(
         "month", month_label(F.col("transaction_date"))
     )
-    sums = rows.groupBy("account_id", "month", "category").agg(_total(F.sum("amount")).alias("total"))
-    per_account = sums.groupBy("account_id").agg(
-        F.collect_list(F.struct("month", "category", "total")).alias("cells"),
-        F.array_sort(F.collect_set("month")).alias("months"),
-        F.array_sort(F.collect_set("category")).alias("categories"),
-    )
-    lookup = F.map_from_entries(
-        F.transform("cells", lambda c: F.struct(F.concat_ws("\u0000", c["month"], c["category"]), c["total"]))
-    )
-    grid = per_account.select(
-        "account_id", F.explode("months").alias("month"), "categories", lookup.alias("lookup")
-    ).select("account_id", "month", F.explode("categories").alias("category"), "lookup")
-    return grid.select(
-        "account_id",
-        "month",
-        "category",
-        F.coalesce(F.element_at("lookup", F.concat_ws("\u0000", "month", "category")), _zero()).alias("total"),
-    )
+    # Kept, as the grid and its cells both come from the sums.
+    sums = materialize(rows.groupBy("account_id", "month", "category").agg(_total(F.sum("amount")).alias("total")))
+    months = sums.select("account_id", "month").distinct()
+    grid = months.join(sums.select("account_id", "category").distinct(), "account_id")
+    cells = grid.join(sums, ["account_id", "month", "category"], "left")
+    return cells.select("account_id", "month", "category", F.coalesce("total", _zero()).alias("total"))
 
 
 def debit_credit_pivot(bank: DataFrame) -> DataFrame:

@@ -396,11 +396,11 @@ def _cash_day_to_deposit_day(cash: DataFrame, deposits: DataFrame) -> DataFrame:
     dep_days = deposits.select("account_id", F.col("deposit_date").alias("day"), F.lit(0).alias("kind")).distinct()
     w = (
         Window.partitionBy("account_id")
-        .orderBy("day", "kind")
-        .rowsBetween(1, Window.unboundedFollowing)
+        .orderBy(F.desc("day"), F.desc("kind"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     tagged = sale_days.unionByName(dep_days).withColumn(
-        "deposit_date", F.first(F.when(F.col("kind") == 0, F.col("day")), ignorenulls=True).over(w)
+        "deposit_date", F.last(F.when(F.col("kind") == 0, F.col("day")), ignorenulls=True).over(w)
     )
     return tagged.filter((F.col("kind") == 1) & F.col("deposit_date").isNotNull()).select(
         "account_id", F.col("day").alias("sale_date"), "deposit_date"
@@ -543,16 +543,9 @@ def deposit_breakdown(
 # ------------------------------------------------------- card settlements
 
 
-def account_terminals(shops: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
-    """Each account's terminal ids (over all its shops), marked for broadcast when the account count allows.
-
-    One row per account with a bounded list; the count is checked before the
-    hint, and a larger table is joined by a regular shuffle instead.
-    """
-    per_account = shops.groupBy("account_id").agg(F.array_distinct(F.flatten(F.collect_list("terminals"))).alias("terms"))
-    if shops.select("account_id").distinct().count() <= cfg.max_broadcast_accounts:
-        return F.broadcast(per_account)
-    return per_account
+def account_terminals(shops: DataFrame) -> DataFrame:
+    """Each account's terminal ids (over all its shops), one row per account."""
+    return shops.groupBy("account_id").agg(F.array_distinct(F.flatten(F.collect_list("terminals"))).alias("terms"))
 
 
 def _terminal_candidates(description: Column) -> Column:
@@ -580,7 +573,7 @@ def terminal_pos_rows(bank: DataFrame, shops: DataFrame, cfg: ShopConfig = DEFAU
     pairing of descriptions with terminals, one pass over the bank rows.
     """
     rows = bank.filter(F.col("description").contains(" POS"))
-    joined = rows.join(account_terminals(shops, cfg), "account_id", "inner")
+    joined = rows.join(account_terminals(shops), "account_id", "inner")
     hit = F.exists(_terminal_candidates(F.col("description")), lambda t: F.array_contains(F.col("terms"), t))
     return joined.filter(hit).drop("terms")
 
@@ -626,12 +619,15 @@ def nearest_fee_match(bank: DataFrame, terminal: DataFrame, shops: DataFrame, cf
         "description",
         F.lit(None).cast(fee_type).alias("c"),
     )
-    w = Window.partitionBy("account_id", "date").orderBy("value", "kind")
+    # Both frames grow from the first row, so each takes one pass; the second reads the day from the top.
+    day = Window.partitionBy("account_id", "date")
+    up = day.orderBy("value", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    down = day.orderBy(F.desc("value"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     point = F.when(F.col("kind") == 0, F.struct(F.col("value").alias("v"), F.col("c").alias("c")))
     near = (
         cand.unionByName(probes)
-        .withColumn("lo", F.last(point, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("hi", F.first(point, ignorenulls=True).over(w.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+        .withColumn("lo", F.last(point, ignorenulls=True).over(up))
+        .withColumn("hi", F.last(point, ignorenulls=True).over(down))
         .filter(F.col("kind") == 1)
     )
     d_lo = F.abs(F.col("value") - F.col("lo.v"))
