@@ -32,6 +32,15 @@ STORED = T.StructType(
     ]
 )
 
+WAITING = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("transaction_type", T.StringType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+
 
 def current_rows_stream(bank_rows: DataFrame) -> DataFrame:
     """The current row of every bank key that changed in a micro-batch.
@@ -48,17 +57,26 @@ def current_rows_stream(bank_rows: DataFrame) -> DataFrame:
     ).select("id", "account_id", "description", "transaction_type")
 
 
-def classify_changed_debits(
-    spark: SparkSession, changed: DataFrame, rules: DataFrame, stored_before: DataFrame, stored_path: str
+def classify_pending_debits(
+    spark: SparkSession, changed: DataFrame, rules: DataFrame, stored_before: DataFrame, stored_path: str, batch: int
 ) -> None:
-    """Store first-match categories of changed debits that have none yet."""
+    """Store first-match categories of all debits that have none yet: changed ones, and those left over from earlier batches.
+
+    What stays without a category waits in a log beside ``stored_path``.
+    """
+    waiting_path = f"{stored_path.rstrip('/')}-waiting"
     stored = stored_before.select("transaction_id").unionByName(
         read_log(spark, stored_path, STORED).select("transaction_id")
     )
-    debits = changed.filter(F.col("transaction_type") == "debit").select("id", "description")
-    pending = debits.join(stored.withColumnRenamed("transaction_id", "id"), "id", "left_anti")
-    new = classify.first_match(pending, rules).withColumn("classified_at", F.current_timestamp())
-    new.write.mode("append").parquet(stored_path)
+    arrived = changed.select("id", "description", "transaction_type", F.lit(batch).cast("bigint").alias("batch"))
+    seen = arrived.unionByName(read_log(spark, waiting_path, WAITING))
+    latest = seen.groupBy("id").agg(F.max_by(F.struct("description", "transaction_type", "batch"), "batch").alias("r")).select("id", "r.*")
+    open_rows = latest.join(stored.withColumnRenamed("transaction_id", "id"), "id", "left_anti").persist()
+    new = classify.first_match(open_rows.filter(F.col("transaction_type") == "debit").select("id", "description"), rules)
+    # The log is written first: a batch that fails after it is repeated, and a repeated entry changes nothing.
+    open_rows.filter(F.col("batch") == batch).write.mode("append").parquet(waiting_path)
+    new.withColumn("classified_at", F.current_timestamp()).write.mode("append").parquet(stored_path)
+    open_rows.unpersist()
 
 
 def start_classification(
@@ -79,7 +97,7 @@ def start_classification(
     changed = current_rows_stream(reader.parquet(f"{bank_dir.rstrip('/')}/{glob}"))
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        classify_changed_debits(spark, batch, rules, stored_before, stored_path)
+        classify_pending_debits(spark, batch, rules, stored_before, stored_path, batch_id)
 
     writer = changed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -5,10 +5,11 @@ import os
 import pandas as pd
 import pytest
 from compare import diff, spark_rows
+from pyspark.sql import functions as F
 
 from shopledger.operators import classify
 from shopledger.plans import reports
-from shopledger.sources.tables import read_table
+from shopledger.sources.tables import SCHEMAS, read_table
 from shopledger.streaming.classify_stream import start_classification, stored_categories
 
 
@@ -56,3 +57,27 @@ def test_tables_stored_as_folders_of_part_files_are_read(spark, data_dir, scratc
     single = {r["transaction_id"]: r["category"] for r in jobs.stream_classify_debits(spark, source).collect()}
     assert single
     assert {r["transaction_id"]: r["category"] for r in jobs.stream_classify_debits(spark, folder).collect()} == single
+
+
+def test_a_debit_left_over_is_classified_once_a_rule_matches(spark, scratch_dir):
+    # Rows and rules are made up for this test.
+    landing, stored_path = os.path.join(scratch_dir, "bank"), os.path.join(scratch_dir, "stored")
+    rule = "id bigint, description_pattern string, category string, priority int"
+    nothing_stored = spark.createDataFrame([], "transaction_id bigint, category string")
+
+    def land_and_run(number, description, rules):
+        row = f"{number}L id, 1L account_id, date'2024-01-01' transaction_date, -5.00 amount, '{description}' description, 'debit' transaction_type"
+        frame = spark.sql(f"select {row}")
+        fields = SCHEMAS["bank_movements"].fields
+        columns = [(F.col(f.name) if f.name in frame.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]
+        frame.select(columns).write.parquet(f"{landing}/bank_movements_{number}.parquet")
+        rules = spark.createDataFrame(rules, rule)
+        start_classification(
+            spark, landing, rules, nothing_stored, stored_path, os.path.join(scratch_dir, "checkpoint")
+        ).awaitTermination()
+        return sorted(tuple(r) for r in stored_categories(spark, stored_path).collect())
+
+    water, power = (1, "water", "Utilities", 1), (2, "power", "Energy", 1)
+    assert land_and_run(1, "POWER BILL", [water]) == []
+    assert land_and_run(2, "WATER BILL", [water, power]) == [(1, "Energy"), (2, "Utilities")]
+    assert land_and_run(3, "RENT", [water, power]) == [(1, "Energy"), (2, "Utilities")]
