@@ -187,10 +187,14 @@ def terminal_rows_as_ledger(rows: DataFrame, current_log: DataFrame, keep: tuple
     )
 
 
-def sales_rows_as_ledger(rows: DataFrame, current_log: DataFrame) -> DataFrame:
-    """Imported till totals as sales table rows; within a file, page then line (or row) order."""
-    line = F.col("row_no") if "row_no" in rows.columns else F.col("page_no") * F.lit(1 << 20) + F.col("line_no")
-    with_ids = _with_new_ids(rows.withColumn("_line", line.cast("bigint")), current_log, "path", "_line")
+def sales_rows_as_ledger(report_rows: DataFrame, workbook_rows: DataFrame, current_log: DataFrame) -> DataFrame:
+    """Imported till totals as sales table rows, by arrival whatever the kind of file; within a file, page then line (or row) order."""
+    fields = ["path", "received_at", "account_id", "shop_id", "sale_date", "payment_method", "amount"]
+    page_line = F.col("page_no").cast("bigint") * F.lit(1 << 20) + F.col("line_no")
+    rows = report_rows.select(*fields, page_line.alias("_line")).unionByName(
+        workbook_rows.select(*fields, F.col("row_no").cast("bigint").alias("_line"))
+    )
+    with_ids = _with_new_ids(rows, current_log, "path", "_line")
     return with_ids.select(
         "id",
         "account_id",
@@ -230,7 +234,5 @@ def merge_sales(sales_log: DataFrame, report_pages: DataFrame, workbook_rows: Da
     """Current sales table after importing reports and workbooks, and the per-file report."""
     pdf_rows, pdf_report = landing.sales_report_rows(report_pages)
     xls_rows, xls_report = landing.sales_workbook_rows(workbook_rows)
-    new_pdf = sales_rows_as_ledger(pdf_rows, sales_log)
-    new_xls = sales_rows_as_ledger(xls_rows, sales_log.unionByName(new_pdf))
-    merged = upserts.upsert_till_sales(sales_log.unionByName(new_pdf).unionByName(new_xls))
+    merged = upserts.upsert_till_sales(sales_log.unionByName(sales_rows_as_ledger(pdf_rows, xls_rows, sales_log)))
     return merged, pdf_report.unionByName(xls_report)

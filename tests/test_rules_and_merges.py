@@ -71,6 +71,8 @@ def test_reclassification_equals_best_match_sql_on_both_rule_lists(spark, data_d
 
 
 def test_sales_imports_replace_amounts_in_arrival_order(spark):
+    from pyspark.sql import functions as F
+
     # Made-up till rows, report pages and workbook cells.
     log = spark.createDataFrame(
         [(1, 10, 5, dt.date(2025, 3, 1), "Dinheiro", Decimal("100.00"), None, "old.pdf", dt.datetime(2025, 3, 2))],
@@ -102,6 +104,11 @@ def test_sales_imports_replace_amounts_in_arrival_order(spark):
     assert status["Vendas_vazio.pdf"] == ("error", "No valid sales rows")
     assert status["Vendas_marco.pdf"] == ("ok", "2 rows imported")
 
+    # A report that arrives after the workbook wins over it.
+    late = pages.withColumn("received_at", F.lit(dt.datetime(2025, 3, 9)))
+    merged, _ = imports.merge_sales(log, late, book)
+    assert [r["amount"] for r in merged.filter("id = 1").collect()] == [Decimal("120.00")]
+
 
 def test_rank_in_order_is_dense_and_ordered(spark):
     from pyspark.sql import functions as F
