@@ -186,6 +186,10 @@ def test_repeated_passages_match_brute_force(spark):
     r = random.Random(9)
     passage = ["".join(r.choices("abé \n", k=150)) for _ in range(3)]
     texts = ["".join(r.choices("xyz", k=r.randint(0, 90))) + r.choice(passage) * r.randint(0, 2) for _ in range(40)] + ["q" * 300, None]
+    # Texts hashed in several parts, near copies with single letters changed, and short texts between long ones.
+    long = "".join(r.choices("abcdefgh", k=repeated_passages.CHUNK + 5000))
+    near = [long[at : at + 400] + "-" + long[at + 401 : at + 700] for at in (0, 90, len(long) // 2, repeated_passages.CHUNK - 500)]
+    texts += ["", long, *near, "short", long[1000:], near[1][:300] + "?" + near[1][301:]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = repeated_passages.remove_repeats(docs).orderBy("doc_id").collect()
     seen = set()
@@ -200,6 +204,10 @@ def test_repeated_passages_match_brute_force(spark):
         assert bytes(row.kept) == np.frombuffer(data, np.uint8)[~gone].tobytes(), row.doc_id
 
 
+def test_repeated_passages_of_an_empty_table(spark):
+    assert repeated_passages.remove_repeats(documents(spark, [])).collect() == []
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, scratch_dir):
     import corpus_pipeline
 
