@@ -6,6 +6,10 @@ whether it stands in an article (1), in page furniture such as menus, notices,
 adverts, forms and reader comments (0), or in neither (0.5). A decision tree
 trained on the labelled blocks of ``main_text.csv`` tells which blocks are main text.
 
+An article inside a form, a sidebar or the like is an article all the same. One
+inside a menu, an aside or reader comments is a teaser or a comment, and nothing
+inside a hidden element is shown.
+
 Character references are decoded and white space inside a block becomes one
 blank. Defined cases: a null or empty page, and one without main text, gives an
 empty text; unclosed tags end with the element around them; a repeated page gives
@@ -35,8 +39,10 @@ _MARKUP = re.compile(
     r"|</?[a-z!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b(?!-)|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]++)))?+")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
+# Starts and ends of forms, and what stands in a page but not in a form that is filled in.
+_FORM_PARTS = re.compile(r"<(?:(/?)form|article|aside|footer|h1|header|main|nav)\b", re.I)
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt s samp small span "
@@ -45,31 +51,90 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset("article main".split())
 FURNITURE = frozenset("nav footer aside form dialog menu button".split())
-# Words in a class, id or role that mark page furniture.
+# Classes, ids and roles that mark page furniture, alone or joined with each other and with PARTS, as in "cookie-banner".
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
     "cookie cookies disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices popup "
     "promo promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+PARTS = frozenset(
+    "area bar block body box button container group heading inner item items link links list section slot title unit "
+    "wrap wrapper".split()
+)
+# Furniture whose articles are teasers or reader comments.
+LISTINGS = (FURNITURE - {"form"}) | frozenset("comment comments disqus navigation related replies reply respond".split())
 
 Block = tuple[str, float, bool, float]  # text, share of words in links, heading, place
 
 
-def _place(tag: str, attributes: str, around: float) -> float:
-    if around == 0 or tag in ("html", "body"):
+# Place of an element, and whether articles inside it keep that place.
+Place = tuple[float, bool]
+
+
+def _attributes(raw: str) -> dict[str, str]:
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
+def _furniture_names(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The furniture words of classes, ids and roles that name furniture as a whole. Ids of headings are link targets."""
+    found = set()
+    read = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "id", "role")
+    for token in " ".join(attributes.get(a, "") for a in read).lower().split():
+        words = set(re.findall("[a-z]+", token))
+        if words <= FURNITURE_NAMES | PARTS:
+            found |= words & FURNITURE_NAMES
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return (
+        "hidden" in attributes
+        or attributes.get("aria-hidden", "").strip().lower() == "true"
+        or bool(_NOT_SHOWN.search(attributes.get("style", "")))
+    )
+
+
+def _place(tag: str, raw: str, around: Place, holds_page: bool) -> Place:
+    # Scripts show a body that starts hidden.
+    if tag in ("html", "body"):
+        return around
+    attributes = _attributes(raw)
+    if _hidden(attributes):
+        return 0.0, True
+    if holds_page:
         return around
-    if tag in FURNITURE or (tag == "header" and around != 1) or (attributes and _HIDDEN.search(attributes)):
-        return 0.0
-    names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    if tag not in ARTICLE and names & FURNITURE_NAMES:
-        return 0.0
-    return 1.0 if tag in ARTICLE else around
+    place, kept = around
+    if tag in ARTICLE:
+        return around if kept else (1.0, False)
+    names = _furniture_names(tag, attributes)
+    if tag in FURNITURE or (tag == "header" and place != 1) or names:
+        return 0.0, kept or tag in LISTINGS or bool(names & LISTINGS)
+    return around
+
+
+def _page_forms(page: str) -> set[int]:
+    """Where forms start that hold a page or a large part of it."""
+    found: set[int] = set()
+    started: list[int] = []
+    for m in _FORM_PARTS.finditer(page):
+        if m[1]:
+            started = []
+        elif m[1] is not None:
+            started.append(m.start())
+        else:
+            found.update(started)
+            started = []
+    return found
 
 
 def blocks(page: str) -> Iterator[Block]:
     """Text blocks in page order."""
-    open_tags: list[tuple[str, float]] = [("", 0.5)]
+    open_tags: list[tuple[str, Place]] = [("", (0.5, False))]
+    page_forms = _page_forms(page)
     chunks: list[str] = []
     linked = in_link = 0
     done = 0
@@ -79,7 +144,7 @@ def blocks(page: str) -> Iterator[Block]:
         words = "".join(chunks).split()
         if words:
             heading = any(re.fullmatch("h[1-6]", tag) for tag, _ in open_tags[-2:])
-            yield " ".join(words), min(1.0, linked / len(words)), heading, open_tags[-1][1]
+            yield " ".join(words), min(1.0, linked / len(words)), heading, open_tags[-1][1][0]
         chunks, linked = [], 0
 
     def text(raw: str) -> None:
@@ -106,7 +171,7 @@ def blocks(page: str) -> Iterator[Block]:
             elif tag not in VOID:
                 if open_tags[-1][0] == "p" or (tag == "li" and open_tags[-1][0] == "li"):
                     open_tags.pop()
-                open_tags.append((tag, _place(tag, m[4], open_tags[-1][1])))
+                open_tags.append((tag, _place(tag, m[4], open_tags[-1][1], m.start() in page_forms)))
     text(page[done:])
     yield from block()
 

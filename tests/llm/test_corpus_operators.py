@@ -152,6 +152,45 @@ def test_main_text_leaves_page_furniture_out():
     assert main_text.extract("", tree) == ""
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div style="overflow:hidden">{}</div>',
+        '<div aria-hidden="false" title="Hidden gems">{}</div>',
+        '<div class="has-sidebar">{}</div>',
+        '<div class="layout no-sidebar">{}</div>',
+        '<section id="related-work">{}</section>',
+        '<form id="form1"><header>Shop</header>{}</form>',
+        '<form id="form1"><h1>About the old mill by the river</h1>{}</form>',
+        "<form><article>{}</article></form>",
+        '<div class="sidebar"><main>{}</main></div>',
+    ],
+)
+def test_main_text_stays_inside_wrappers(around):
+    text = "The mill was built by two brothers who wanted to grind the corn of the whole valley in one place."
+    part = f'<h2 id="search-results">What the search found</h2><p>{text}</p><p>{text}</p>'
+    page = f"<body>{around.format(part)}</body>"
+    assert main_text.extract(page, main_text.trained_tree()).count(text) == 2
+    assert all(place > 0 for block, _, _, place in main_text.blocks(page) if block != "Shop")
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div hidden>{}</div>",
+        '<div aria-hidden="true">{}</div>',
+        '<div style="color:red; display: none">{}</div>',
+        "<div style='visibility:hidden'>{}</div>",
+        '<form hidden><h1>Log in</h1>{}</form>',
+        '<div id="comments">{}</div>',
+        '<aside class="wide">{}</aside>',
+    ],
+)
+def test_articles_in_hidden_elements_and_comments_stay_out(around):
+    page = around.format("<article><p>A reader says that this was a very good text indeed.</p></article>")
+    assert main_text.extract(page, main_text.trained_tree()) == ""
+
+
 def test_fingerprint_groups_match_all_pairs(spark):
     r = random.Random(7)
     base = [r.choices("abcdefgh", k=60) for _ in range(40)]
