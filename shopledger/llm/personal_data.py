@@ -38,6 +38,31 @@ _IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+# Letters and digits of an IBAN by country.
+_IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _LOGIN = re.compile(r"[^\s/@<>\"']+@[A-Za-z0-9.-]+(?:[:/?#][^\s<>\"']*)?")
 
 
@@ -59,6 +84,16 @@ def _iban(text: str) -> bool:
     return 15 <= len(plain) <= 34 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _account_length(candidate: str) -> int:
+    """Length of the IBAN that a candidate starts with, else 0. Capitals and numbers after an IBAN look like more of it."""
+    groups = candidate.split(" ")
+    for n in range(1, len(groups)):
+        head = " ".join(groups[:n])
+        if len(head) - n + 1 == _IBAN_LENGTHS.get(head[:2]) and _iban(head):
+            return len(head)
+    return len(candidate) if _iban(candidate) else 0
+
+
 def find(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     """Spans of one text by kind as listed in KINDS, then by start."""
     found: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
@@ -101,8 +136,8 @@ def find(text: str, anchors: ahocorasick.Automaton) -> list[tuple[str, int, int]
                 else:
                     card_done = at + 1
             if at - 2 >= done["account"] and (m := _IBAN.match(text, at - 2)):
-                if (at < 3 or not text[at - 3].isalnum()) and _iban(m[0]):
-                    take("account", at - 2, m.end(), True)
+                if (at < 3 or not text[at - 3].isalnum()) and (length := _account_length(m[0])):
+                    take("account", at - 2, at - 2 + length, True)
     return [span for kind in KINDS for span in found[kind]]
 
 

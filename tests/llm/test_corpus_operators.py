@@ -87,6 +87,18 @@ def test_personal_data_is_masked():
     assert "4111" not in personal_data.masked(text, spans) and "a@b.org" not in personal_data.masked(text, spans)
 
 
+@pytest.mark.parametrize("after", ["", " BIC", " EUR", " 2024", " BANK OF", " BBVAESMM", " 12 EUR", " DE89 3704 0044 0532 0130 00"])
+@pytest.mark.parametrize(
+    "account",
+    ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT61 1904 3002 3457 3201", "GB82 WEST 1234 5698 7654 32"],
+)
+def test_accounts_end_where_their_country_says(account, after):
+    # Sample account numbers from public format descriptions.
+    text = f"Pay to {account}{after} please"
+    found = [text[s:e] for kind, s, e in personal_data.find(text, personal_data._anchors()) if kind == "account"]
+    assert found == [account, *([after[1:]] if after.startswith(" DE") else [])]
+
+
 def test_secrets_by_shape_and_entropy(spark):
     # Invented credentials.
     texts = ['é Password = "abcdefgh1"; token: secret: abcdefghij', "AKIA" + "Q" * 12, "0f" * 16, "kJ8dR2mXw9QpL5vTz3Yb7NcH", "plain words"]
