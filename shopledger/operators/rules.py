@@ -1,23 +1,23 @@
 """Maintenance of the classification rule list.
 
 The rule list is an admin-edited dimension of a few dozen rows. Its edits are
-expressed as set operations (seeding) or as one ordered fold over the change
-log evaluated inside a single expression (``aggregate``), never as a loop
-on the driver.
+expressed as set operations; only the numbering of added rules follows the
+change log in order, in a task that streams through it, never on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import heapq
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RULE_COLUMNS = ["id", "description_pattern", "category", "priority"]
 
-_RULE_TYPE = "struct<id:bigint,description_pattern:string,category:string,priority:int>"
-
 
 def seed_rules(spark: SparkSession, rules: DataFrame, defaults: Sequence[tuple[str, str]]) -> DataFrame:
     """Upsert a default (pattern, category) list into the rules by exact pattern.
@@ -61,8 +61,29 @@ def seed_rules(spark: SparkSession, rules: DataFrame, defaults: Sequence[tuple[s
     return updated.unionByName(added)
 
 
-# Largest rule list plus change log folded in one expression (admin tables of a few dozen rows).
-MAX_FOLDED_ROWS = 100_000
+def _number_added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each added rule the id above the largest one present, from ids, additions and deletions in order."""
+    present: set[int] = set()
+    largest: list[int] = []  # heap of negated ids; deleted ones leave it when they reach the top
+
+    def put(rule_id: int) -> None:
+        present.add(rule_id)
+        heapq.heappush(largest, -rule_id)
+
+    for batch in batches:
+        ids = batch.column("id").to_pylist()
+        for row, action in enumerate(batch.column("action").to_pylist()):
+            if action == "delete":
+                present.discard(ids[row])
+            elif action == "add":
+                while largest and -largest[0] not in present:
+                    heapq.heappop(largest)
+                ids[row] = 1 - largest[0] if largest else 1
+                put(ids[row])
+            else:
+                put(ids[row])
+        numbered = batch.set_column(batch.schema.get_field_index("id"), "id", pa.array(ids, pa.int64()))
+        yield numbered.filter(pc.fill_null(pc.equal(numbered.column("action"), "add"), False))
 
 
 def apply_rule_changes(rules: DataFrame, changes: DataFrame) -> DataFrame:
@@ -71,43 +92,58 @@ def apply_rule_changes(rules: DataFrame, changes: DataFrame) -> DataFrame:
     ``add`` takes the id one above the largest id present at that moment;
     ``edit`` replaces pattern and category of an existing id (priority stays);
     ``delete`` removes an existing id; a change naming a missing id does nothing.
-    The fold runs as one ``aggregate`` expression over the sorted change array;
-    the log is sequential by nature, so both tables are checked to be small first.
+
+    Only the ids of added rules depend on the order of the whole log. One task
+    streams through the additions and those deletions that can touch the largest id:
+    the largest rule that is never deleted stays, so smaller ids don't matter. Then the
+    last changes of each id tell whether it exists and what it says.
     """
-    size = rules.count() + changes.count()
-    if size > MAX_FOLDED_ROWS:
-        raise ValueError(f"rule list and change log hold {size} rows; fold them in batches of at most {MAX_FOLDED_ROWS}")
-    rule_arr = rules.agg(
-        F.sort_array(
-            F.collect_list(F.struct("id", "description_pattern", "category", F.col("priority").cast("int").alias("priority")))
-        ).alias("a")
-    ).scalar()
-    change_arr = changes.agg(
-        F.sort_array(
-            F.collect_list(F.struct("change_id", "action", "rule_id", "description_pattern", "category"))
-        ).alias("c")
-    ).scalar()
-    step = F.expr(
-        """
-        aggregate(changes, rules, (acc, ch) ->
-          CASE ch.action
-            WHEN 'add' THEN concat(acc, array(named_struct(
-                'id', coalesce(array_max(transform(acc, r -> r.id)), 0L) + 1L,
-                'description_pattern', ch.description_pattern,
-                'category', ch.category,
-                'priority', CAST(NULL AS INT))))
-            WHEN 'edit' THEN transform(acc, r -> IF(r.id <=> ch.rule_id,
-                named_struct('id', r.id, 'description_pattern', ch.description_pattern,
-                             'category', ch.category, 'priority', r.priority), r))
-            WHEN 'delete' THEN filter(acc, r -> NOT (r.id <=> ch.rule_id))
-            ELSE acc
-          END)
-        """
+    order = F.struct("change_id", "action", "rule_id", "description_pattern", "category")
+    log = changes.select(
+        order.alias("at"), "action", F.col("rule_id").cast("bigint").alias("id"), "description_pattern", "category"
+    )
+    deleted = log.filter("action = 'delete'").select("id").distinct()
+    ids = rules.select(F.col("id").cast("bigint").alias("id")).filter("id is not null")
+    lowest = ids.join(deleted, "id", "left_anti").agg(F.max("id").alias("lowest"))
+    above = F.coalesce(F.col("id") >= lowest.scalar(), F.lit(True))
+    added = log.filter("action = 'add'")
+    present = ids.filter(above).select(
+        F.lit(None).cast(log.schema["at"].dataType).alias("at"),
+        F.lit("present").alias("action"),
+        "id",
+        F.lit(None).cast("string").alias("description_pattern"),
+        F.lit(None).cast("string").alias("category"),
+    )
+    numbered = (
+        present.unionByName(added)
+        .unionByName(log.filter("action = 'delete' and id is not null").filter(above))
+        .repartition(1)
+        .sortWithinPartitions("at")
+        .mapInArrow(_number_added, log.schema)
+    )
+    exists = F.when(F.col("action").isin("add", "delete"), F.col("at"))
+    last = (
+        log.filter("action in ('edit', 'delete')")
+        .unionByName(numbered)
+        .groupBy(F.col("id").alias("changed_id"))
+        .agg(
+            F.max_by("action", exists).alias("last_action"),
+            F.max_by(F.struct("description_pattern", "category"), "at").alias("said"),
+        )
+    )
+    kept = (
+        rules.join(last, rules["id"].eqNullSafe(last["changed_id"]), "left")
+        .filter("last_action is null")
+        .select(
+            F.col("id").cast("bigint").alias("id"),
+            *[F.when(F.col("said").isNull(), F.col(c)).otherwise(F.col("said")[c]).alias(c) for c in RULE_COLUMNS[1:3]],
+            F.col("priority").cast("int").alias("priority"),
+        )
     )
-    one = rules.sparkSession.range(1).select(
-        rule_arr.cast(f"array<{_RULE_TYPE}>").alias("rules"), change_arr.alias("changes")
+    new = last.filter("last_action = 'add'").select(
+        F.col("changed_id").alias("id"), "said.*", F.lit(None).cast("int").alias("priority")
     )
-    return one.select(F.explode(step).alias("r")).select("r.*")
+    return kept.unionByName(new)
 
 
 def list_rules(rules: DataFrame) -> DataFrame:

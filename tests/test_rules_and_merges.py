@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 from decimal import Decimal
 
 import duckdb
@@ -135,3 +136,29 @@ def test_imported_ids_rise_in_arrival_order(spark, data_dir, scale):
     assert check.filter(F.col("id") <= base).count() == 0
     assert check.filter(F.col("prev") >= F.col("id")).count() == 0
     assert new.select("id").distinct().count() == new.count()
+
+
+def assert_applied_like_a_plain_fold(spark, base, log):
+    rule_columns = "id bigint, description_pattern string, category string, priority int"
+    log_columns = "change_id bigint, action string, rule_id bigint, description_pattern string, category string"
+    names = [[c.split()[0] for c in columns.split(", ")] for columns in (rule_columns, log_columns)]
+    got = rules.apply_rule_changes(spark.createDataFrame(base, rule_columns), spark.createDataFrame(log, log_columns))
+    want = fold_changes([dict(zip(names[0], r)) for r in base], [dict(zip(names[1], c)) for c in log])
+    assert sorted(map(tuple, got.collect())) == sorted(tuple(r.values()) for r in want)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3, 6])
+def test_random_rule_changes_equal_a_plain_fold(spark, size):
+    r = random.Random(size)
+    base = [(i + 1, f"p{i}", "c", i) for i in range(size)]
+    actions = ["add", "edit", "delete", "delete"]
+    log = [(n, r.choice(actions), r.randint(1, 8), r.choice([None, f"n{n}"]), f"c{n}") for n in range(60)]
+    assert_applied_like_a_plain_fold(spark, base, log)
+
+
+def test_long_rule_lists_and_logs_equal_a_plain_fold(spark):
+    base = [(i, f"p{i}", "c", 1) for i in range(1, 60_001)]
+    log = [(n, "edit", n, f"n{n}", "d") for n in range(50_000)]
+    log += [(50_000 + n, "delete", 60_000 - n, None, None) for n in range(100)]
+    log += [(60_000 + n, "add", None, f"a{n}", "d") for n in range(5)]
+    assert_applied_like_a_plain_fold(spark, base, log)
