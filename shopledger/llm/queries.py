@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopledger.llm import (
     decontaminate,
     embedding_duplicates,
+    filter_audit,
     language,
     main_text,
     packing,
@@ -21,7 +22,9 @@ from shopledger.llm import (
     repeated_passages,
     sampling,
     secret_scan,
+    sharding,
     simhash,
+    target_sampling,
     toxicity,
 )
 
@@ -147,3 +150,21 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order they could run in."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """How much each document reads like the benchmark, and the tenth drawn by it."""
+    found = target_sampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of each document; shards are nearly equal in bytes and no text is in two."""
+    found = sharding.assign_shards(_table(spark, root, "documents"))
+    law = F.lit("bytes").alias("law")
+    return found.select("doc_id", "size", "text_crc32", law, "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
