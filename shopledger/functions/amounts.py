@@ -20,7 +20,7 @@ def _to_money(c: Column) -> Column:
 def lenient_amount(c: Column) -> Column:
     """Card-terminal and bank statement amounts (``1.736,10``, ``771.15``, ``123 45``).
 
-    Trim and collapse white space; digits, one blank and two digits is a
+    Trim and collapse white space; digits, one blank and one or two digits is a
     decimal number; otherwise commas become dots and only the last dot is kept
     as the decimal point. Anything else is null.
 
@@ -28,7 +28,7 @@ def lenient_amount(c: Column) -> Column:
     (no branch repeats the work of another).
     """
     s = F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
-    spaced = F.regexp_replace(s, r"^([0-9]+) ([0-9]{2})$", "$1.$2")
+    spaced = F.regexp_replace(s, r"^([0-9]+) ([0-9]{1,2})$", "$1.$2")
     dotted = F.translate(spaced, ",", ".")
     # Remove every dot that has another dot after it.
     single_dot = F.regexp_replace(dotted, r"\.(?=.*\.)", "")

@@ -385,7 +385,7 @@ def cash_sales(sales: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     return sales.filter(F.col("payment_method") == cfg.cash_method)
 
 
-def _cash_day_to_deposit_day(cash: DataFrame, deposits: DataFrame) -> DataFrame:
+def cash_day_to_deposit_day(cash: DataFrame, deposits: DataFrame) -> DataFrame:
     """Map each account's cash-sale days to the first deposit day strictly after them.
 
     A sale made on a deposit day belongs to the next deposit. Both inputs are
@@ -434,7 +434,7 @@ def deposit_cash_sales(sales: DataFrame, bank: DataFrame, cfg: ShopConfig = DEFA
     # checkpointing them keeps the bank table from being merged twice.
     deposits = materialize(exact_deposits(bank, cfg))
     cash = cash_sales(sales, cfg)
-    day_map = _cash_day_to_deposit_day(cash, deposits)
+    day_map = cash_day_to_deposit_day(cash, deposits)
     assigned = cash.join(day_map, ["account_id", "sale_date"])
     return assigned.join(deposits.select("deposit_id", "account_id", "deposit_date"), ["account_id", "deposit_date"]).select(
         "deposit_id",

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopledger.operators import upserts
+from shopledger.operators import books, upserts
 from shopledger.sources import landing
-from shopledger.sources.tables import read_table
+from shopledger.sources.tables import materialize, read_table
 
 # Line numbers stay below this, so file rank * LINE_SLOTS + line number is unique and ordered.
 LINE_SLOTS = 1 << 32
@@ -72,9 +72,9 @@ def import_sales_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 def import_file_report(spark: SparkSession, root: str) -> DataFrame:
     """One result per selected bank statement and header-based terminal export."""
-    _, bank = landing.bank_statement_rows(read_table(spark, root, "statement_files"))
-    _, tpa = landing.terminal_export_rows(read_table(spark, root, "terminal_files"))
-    return bank.unionByName(tpa)
+    bank = landing.parse_bank_lines(read_table(spark, root, "statement_files"))
+    tpa = landing.parse_terminal_lines(read_table(spark, root, "terminal_files"))
+    return landing.bank_report(bank).unionByName(landing.terminal_report(tpa))
 
 
 def import_sales_file_report(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +108,31 @@ def import_batch_summary(spark: SparkSession, root: str) -> DataFrame:
     return batch_summary(import_file_report(spark, root))
 
 
+def find_missing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Days for which no bank statement, terminal export or sales report was imported, so that it can be fetched."""
+    terminal_files = read_table(spark, root, "terminal_files")
+    bank, _ = landing.bank_statement_rows(read_table(spark, root, "statement_files"))
+    exports, _ = landing.terminal_export_rows(terminal_files)
+    positional, _ = landing.terminal_positional_rows(terminal_files)
+    reports, _ = landing.sales_report_rows(read_table(spark, root, "report_pages"))
+    workbooks, _ = landing.sales_workbook_rows(read_table(spark, root, "workbook_rows"))
+    terminal_day, sale_day = ["file_id", "account_id", "tpa_number", "data"], ["path", "account_id", "shop_id", "sale_date"]
+    return books.find_missing_files(
+        bank,
+        exports.select(*terminal_day).unionByName(positional.select(*terminal_day)),
+        reports.select(*sale_day).unionByName(workbooks.select(*sale_day)),
+    )
+
+
+def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every bank, terminal and workbook line that the imports leave out, with the reason."""
+    return landing.rejected_lines(
+        landing.parse_bank_lines(read_table(spark, root, "statement_files")),
+        landing.parse_terminal_lines(read_table(spark, root, "terminal_files")),
+        landing.parse_workbook_rows(read_table(spark, root, "workbook_rows")),
+    )
+
+
 # ------------------------------------------------------------ merging
 
 
@@ -210,9 +235,9 @@ def sales_rows_as_ledger(report_rows: DataFrame, workbook_rows: DataFrame, curre
 
 def merge_bank_statements(bank_log: DataFrame, statement_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current bank table after importing statements on top of a bank log, and the file report."""
-    rows, report = landing.bank_statement_rows(statement_files)
-    new = bank_rows_as_ledger(rows, bank_log)
-    return upserts.upsert_bank_movements(bank_log.unionByName(new)), report
+    parsed = materialize(landing.parse_bank_lines(statement_files))
+    new = bank_rows_as_ledger(landing.bank_rows(parsed), bank_log)
+    return upserts.upsert_bank_movements(bank_log.unionByName(new)), landing.bank_report(parsed)
 
 
 def merge_terminal_files(terminal_log: DataFrame, terminal_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -221,7 +246,8 @@ def merge_terminal_files(terminal_log: DataFrame, terminal_files: DataFrame) ->
     Header-based exports are merged by terminal and day; positional rows are
     appended as they are, without merging.
     """
-    rows, report = landing.terminal_export_rows(terminal_files)
+    parsed = materialize(landing.parse_terminal_lines(terminal_files))
+    rows, report = landing.terminal_rows(parsed), landing.terminal_report(parsed)
     pos_rows, pos_report = landing.terminal_positional_rows(terminal_files)
     both = rows.withColumn("_positional", F.lit(False)).unionByName(pos_rows.withColumn("_positional", F.lit(True)))
     new = terminal_rows_as_ledger(both, terminal_log, keep=("_positional",))

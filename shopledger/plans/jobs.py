@@ -176,6 +176,16 @@ def write_rule_changes(spark: SparkSession, root: str, out: str | None = None) -
     return _outputs(spark, [("expense_rules", path, "parquet")])
 
 
+def quarantine_rejected_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every line that the imports leave out to a quarantine table, and return that table.
+
+    Lines can be corrected there and loaded again; each names its file, line and reason.
+    """
+    path = f"{out or job_folder(spark, 'quarantine')}/rejected_lines.parquet"
+    write_table(imports.rejected_lines(spark, root), path)
+    return spark.read.parquet(path)
+
+
 def _run_together(*steps, workers: int = 4) -> None:
     """Submit independent Spark jobs from a few driver threads; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=workers) as pool:

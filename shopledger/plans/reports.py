@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shopledger.config import DEFAULT
 from shopledger.functions.dates import relative_start
-from shopledger.operators import classify, expenses, ledger, matching, rules, suggest, upserts
+from shopledger.operators import books, classify, expenses, ledger, matching, rules, settlements, suggest, upserts
 from shopledger.sources.tables import read_table
 
 RANGE_START = DEFAULT.range_start
@@ -150,6 +150,36 @@ def variance_alerts(spark: SparkSession, root: str) -> DataFrame:
     return ledger.variance_alerts(pos_day_summary(spark, root), deposit_breakdown(spark, root))
 
 
+def restate_closed_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose sales, credits or debits changed after their books had closed."""
+    return books.restate_closed_months(read_table(spark, root, "till_sales"), read_table(spark, root, "bank_movements"))
+
+
+# ------------------------------------------------------------- settlements
+
+
+def trace_terminal_settlements(spark: SparkSession, root: str) -> DataFrame:
+    """For every card terminal and day, when the bank credited its takings."""
+    return settlements.trace_terminal_settlements(current_terminal(spark, root), current_bank(spark, root))
+
+
+def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Days between debit-card sales and their settlement, per account and month."""
+    return settlements.settlement_lag(
+        current_sales(spark, root), trace_terminal_settlements(spark, root), read_table(spark, root, "shops")
+    )
+
+
+def trace_sales_to_bank(spark: SparkSession, root: str) -> DataFrame:
+    """For every till sale, the day its money reached the bank."""
+    return settlements.trace_sales_to_bank(
+        current_sales(spark, root),
+        current_bank(spark, root),
+        trace_terminal_settlements(spark, root),
+        read_table(spark, root, "shops"),
+    )
+
+
 # ---------------------------------------------------------------- matching
 
 

@@ -209,4 +209,25 @@ deposit_breakdown_rows AS (
   SELECT *, CASE WHEN diff > 0 THEN 'positive' WHEN diff < 0 THEN 'negative' END AS diff_class,
          abs(diff) > 50 AS needs_review
   FROM deposit_rows
+),
+settlement_numbers AS (
+  -- digit runs in the descriptions of card settlements, leading zeros ignored
+  SELECT id, account_id, amount, transaction_date AS day,
+         unnest(list_distinct(list_transform(regexp_extract_all(description, '[0-9]+'),
+                                             lambda x: regexp_replace(x, '^0+(.)', '\1')))) AS number
+  FROM current_bank
+  WHERE transaction_type = 'credit' AND transaction_date IS NOT NULL AND contains(description, 'POS VENDAS')
+),
+settlement_fits AS (
+  SELECT n.day, t.id AS terminal_row_id, t.data = max(t.data) OVER (PARTITION BY n.id) AS latest
+  FROM settlement_numbers n JOIN current_terminal t
+    ON t.account_id = n.account_id AND regexp_replace(t.tpa_number, '^0+(.)', '\1') = n.number
+   AND n.amount IN (t.montante, t.montante_liquido) AND n.day >= t.data
+),
+terminal_trace AS (
+  SELECT t.id AS terminal_row_id, t.account_id, t.data AS date, t.tpa_number, t.montante, t.montante_liquido,
+         p.credited_date, p.credited_date - t.data AS days
+  FROM current_terminal t
+  LEFT JOIN (SELECT terminal_row_id, min(day) AS credited_date FROM settlement_fits WHERE latest GROUP BY ALL) p
+    ON p.terminal_row_id = t.id
 )

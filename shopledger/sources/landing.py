@@ -78,23 +78,52 @@ def _header_pos(names: Column, test) -> Column:
     return F.coalesce(F.array_position(F.transform(names, test), True), F.lit(0))
 
 
-def _file_report(files: DataFrame, rows: DataFrame, kind: str, date_col: str, fail: Column) -> DataFrame:
-    """One result row per file: header-level failure, else ok with row count and date range."""
-    stats = rows.groupBy("path").agg(
-        F.count(F.lit(1)).alias("n"), F.min(date_col).alias("lo"), F.max(date_col).alias("hi")
+def _below_header(files: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per line below a file's table header; a failed file, or one without such lines, keeps one row without ``line``.
+
+    (A filter on the lines would be pushed below the per-file projections and repeat the header search.)
+    """
+    after = F.slice("lines", F.col("header_no") + 1, F.greatest(F.size("lines") - F.col("header_no"), F.lit(0)))
+    lines = files.select(
+        "file_id",
+        "path",
+        "account_id",
+        "received_at",
+        "fail",
+        "header_no",
+        F.size("names").alias("n_names"),
+        *columns,
+        F.posexplode_outer(F.when(F.col("fail").isNull(), after)).alias("pos", "line"),
     )
-    joined = files.select("path", fail.alias("fail")).join(stats, "path", "left")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    ok = F.col("fail").isNull() & (n > 0)
+    return lines.withColumn("line_no", (F.col("header_no") + F.col("pos") + 1).cast("int"))
+
+
+def _rejection(fields: Column, date: str, amount: str) -> Column:
+    """Why a parsed line gives no row: the first of ``blank``, ``fields``, ``date`` and ``amount`` that applies, else null."""
+    return (
+        F.when(F.col("line").isNull() | ~F.col("line").rlike(r"(?U)\S"), "blank")
+        .when(F.size(fields) > F.col("n_names"), "fields")
+        .when(F.col(date).isNull(), "date")
+        .when(F.col(amount).isNull(), "amount")
+    )
+
+
+def _file_report(parsed: DataFrame, kind: str, date_col: str) -> DataFrame:
+    """One result row per parsed file: its failure, else ok with row count and date range."""
+    kept = F.col("reason").isNull()
+    files = parsed.groupBy("file_id", "path", "fail").agg(
+        F.count_if(kept).alias("n"), F.min(F.when(kept, F.col(date_col))).alias("lo"), F.max(F.when(kept, F.col(date_col))).alias("hi")
+    )
+    ok = F.col("n") > 0
     no_rows = "No valid transactions" if kind == "bank" else "No valid TPA rows found after parsing"
-    return joined.select(
+    return files.select(
         "path",
         F.lit(kind).alias("kind"),
         F.when(ok, "ok").otherwise("error").alias("status"),
-        F.when(ok, F.concat(n.cast("string"), F.lit(" rows imported"))).otherwise(F.coalesce("fail", F.lit(no_rows))).alias("message"),
-        F.when(ok, n).otherwise(0).cast("bigint").alias("rows"),
-        F.when(ok, F.col("lo")).alias("min_date"),
-        F.when(ok, F.col("hi")).alias("max_date"),
+        F.when(ok, F.concat(F.col("n").cast("string"), F.lit(" rows imported"))).otherwise(F.coalesce("fail", F.lit(no_rows))).alias("message"),
+        F.col("n").cast("bigint").alias("rows"),
+        F.col("lo").alias("min_date"),
+        F.col("hi").alias("max_date"),
     )
 
 
@@ -126,15 +155,15 @@ def header_line_no(lines: Column, kind: str) -> Column:
     return F.coalesce(F.array_position(F.transform(lines, test), True), F.lit(0))
 
 
-def infer_amount_sign(rows: DataFrame) -> DataFrame:
+def infer_amount_sign(rows: DataFrame, file_key: str = "path") -> DataFrame:
     """Negate an unsigned amount when the balance fell by exactly that amount since the previous line.
 
-    Lines are taken in file order (``path``, ``line_no``); the first line, a
+    Lines are taken in file order (``file_key``, ``line_no``); the first line, a
     line without balance and the line after it are left as they are. Needs
-    ``path, line_no, amount, balance``; the previous line is read with ``lag``,
+    ``line_no, amount, balance``; the previous line is read with ``lag``,
     one shuffle keyed by file.
     """
-    prev = F.lag("balance").over(Window.partitionBy("path").orderBy("line_no"))
+    prev = F.lag("balance").over(Window.partitionBy(file_key).orderBy("line_no"))
     flipped = (F.col("amount") > 0) & ((F.col("balance") - prev) == -F.col("amount"))
     return rows.withColumn("amount", F.when(flipped, -F.col("amount")).otherwise(F.col("amount")).cast("decimal(12,2)"))
 
@@ -152,11 +181,10 @@ def _bank_prepared(statement_files: DataFrame) -> DataFrame:
     ).withColumn("header_no", header_line_no(F.col("lines"), "bank"))
 
 
-def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse bank statements into signed rows and a per-file report.
+def parse_bank_lines(statement_files: DataFrame) -> DataFrame:
+    """Every line below the header of each selected statement, parsed, with the ``reason`` it gives no row (null if it does).
 
-    Returns ``(rows, report)``. Rows carry ``file_id`` and ``received_at`` for
-    ordering; signs are inferred from the balance column in file order.
+    Imported rows, per-file results and rejected lines all come from this one parse.
     """
     prepared = _bank_prepared(statement_files)
     names = F.transform(
@@ -177,41 +205,30 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         .when((F.col("p_mov") == 0) | (F.col("p_amt") == 0), "Missing required columns (movement_date, amount)")
         .when((F.col("p_val") == 0) | (F.col("p_desc") == 0), "Missing required columns"),
     )
-    # Failed files explode to no lines. (A filter here would be pushed below the
-    # per-file projections and repeat the header search for every test.)
-    body = files.select(
-        "file_id",
-        "path",
-        "account_id",
-        "received_at",
-        F.size("names").alias("n_names"),
-        "p_mov",
-        "p_val",
-        "p_desc",
-        "p_amt",
-        "p_bal",
-        "header_no",
-        F.posexplode(F.when(F.col("fail").isNull(), F.col("lines"))).alias("pos", "line"),
-    ).filter(F.col("pos") + 1 > F.col("header_no"))
     # Lines are shuffled by file once, here: parsing then runs spread over the
-    # cluster, and the sign window below finds its partitioning in place.
-    body = body.repartition("path")
+    # cluster, and the sign window finds its partitioning in place.
+    body = _below_header(files, ["p_mov", "p_val", "p_desc", "p_amt", "p_bal"]).repartition("file_id")
     fields = F.split(F.col("line"), ";")
-    parsed = body.filter(F.size(fields) <= F.col("n_names")).select(
+    return body.select(
         "file_id",
         "path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
         "account_id",
         "received_at",
+        "fail",
+        "line_no",
+        "line",
+        "n_names",
         day_first_date(_field(fields, F.col("p_mov"))).alias("movement_date"),
         day_first_date(_field(fields, F.col("p_val"))).alias("transaction_date"),
         F.substring(F.coalesce(_field(fields, F.col("p_desc")), F.lit("")), 1, 500).alias("description"),
         lenient_amount(_field(fields, F.col("p_amt"))).alias("amount"),
         lenient_amount(_field(fields, F.col("p_bal"))).alias("balance"),
-    )
-    kept = parsed.filter(F.col("movement_date").isNotNull() & F.col("amount").isNotNull())
-    signed = derive_transaction_type(infer_amount_sign(kept))
-    rows = signed.select(
+    ).withColumn("reason", _rejection(fields, "movement_date", "amount"))
+
+
+def bank_rows(parsed: DataFrame) -> DataFrame:
+    """Signed rows of parsed statement lines; signs are inferred from the balance column in file order."""
+    return derive_transaction_type(infer_amount_sign(parsed.filter(F.col("reason").isNull()), "file_id")).select(
         "file_id",
         "received_at",
         "path",
@@ -223,15 +240,24 @@ def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFram
         "amount",
         "transaction_type",
     )
-    report = _file_report(files, kept, "bank", "movement_date", F.col("fail"))
-    return rows, report
+
+
+def bank_report(parsed: DataFrame) -> DataFrame:
+    """The import result of each parsed statement."""
+    return _file_report(parsed, "bank", "movement_date")
+
+
+def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows and per-file results of bank statements. A caller that uses both should store the parsed lines in between."""
+    parsed = parse_bank_lines(statement_files)
+    return bank_rows(parsed), bank_report(parsed)
 
 
 # ------------------------------------------------------ terminal exports
 
 
-def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse header-based card-terminal exports into terminal rows and a per-file report."""
+def parse_terminal_lines(terminal_files: DataFrame) -> DataFrame:
+    """Every line below the header of each header-based terminal export, parsed, with the ``reason`` it gives no row."""
     files = terminal_files.filter(
         F.col("path").contains("/landing/tpa/") & F.lower(file_name(F.col("path"))).endswith(".csv")
     )
@@ -255,31 +281,20 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
         "fail",
         F.when(F.col("header_no") == 0, "TPA table header not found").when(F.col("p_tpa") == 0, "TPA column not found"),
     )
-    body = files.select(
-        "file_id",
-        "path",
-        "account_id",
-        "received_at",
-        F.size("names").alias("n_names"),
-        "header_no",
-        "p_tpa",
-        "p_data",
-        "p_amt",
-        "p_dc",
-        "p_tsc",
-        "p_net",
-        F.posexplode(F.when(F.col("fail").isNull(), F.col("lines"))).alias("pos", "raw"),
-    ).filter(F.col("pos") + 1 > F.col("header_no"))
-    fields = F.split(repair_terminal_line(F.col("raw")), ";")
+    body = _below_header(files, ["p_tpa", "p_data", "p_amt", "p_dc", "p_tsc", "p_net"])
+    fields = F.split(repair_terminal_line(F.col("line")), ";")
 
     def zero_if_bad(pos: Column) -> Column:
         return F.when(pos > 0, F.coalesce(lenient_amount(_field(fields, pos)), F.lit(0).cast("decimal(12,2)")))
 
-    parsed = body.filter(F.size(fields) <= F.col("n_names")).select(
+    return body.select(
         "file_id",
         "received_at",
         "path",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
+        "fail",
+        "line_no",
+        "line",
+        "n_names",
         "account_id",
         day_first_date(_field(fields, F.col("p_data"))).alias("data"),
         clean_terminal_id(_field(fields, F.col("p_tpa"))).alias("tpa_number"),
@@ -287,10 +302,23 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
         F.upper(F.trim(_field(fields, F.col("p_dc")))).alias("dc"),
         zero_if_bad(F.col("p_tsc")).alias("tsc"),
         zero_if_bad(F.col("p_net")).alias("montante_liquido"),
-    )
-    rows = parsed.filter(F.col("data").isNotNull() & F.col("montante").isNotNull())
-    report = _file_report(files, rows, "tpa", "data", F.col("fail"))
-    return rows, report
+    ).withColumn("reason", _rejection(fields, "data", "montante"))
+
+
+def terminal_rows(parsed: DataFrame) -> DataFrame:
+    """Terminal rows of parsed export lines."""
+    return parsed.filter(F.col("reason").isNull()).drop("fail", "line", "n_names", "reason")
+
+
+def terminal_report(parsed: DataFrame) -> DataFrame:
+    """The import result of each parsed terminal export."""
+    return _file_report(parsed, "tpa", "data")
+
+
+def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows and per-file results of header-based terminal exports. A caller that uses both should store the parsed lines in between."""
+    parsed = parse_terminal_lines(terminal_files)
+    return terminal_rows(parsed), terminal_report(parsed)
 
 
 def terminal_positional_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -406,30 +434,67 @@ def sales_report_rows(report_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, _sales_report(pages.select("path").distinct(), rows)
 
 
-def sales_workbook_rows(workbook_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Till totals from the first sheet of each sales workbook, and a per-file report.
+def parse_workbook_rows(workbook_rows: DataFrame) -> DataFrame:
+    """Every first-sheet row below the header of each selected sales workbook, parsed, with the ``reason`` it gives no total.
 
     A numeric amount cell is taken as the number itself (rounded to cents);
     only text cells go through the Portuguese amount rule.
     """
     books = workbook_rows.filter(_sales_name_ok(F.col("path"), ".xlsx"))
-    body = books.filter((F.col("sheet_no") == 1) & (F.col("row_no") > 1))
-    method = strip_blanks(F.col("method"))
-    parsed = body.select(
+    number = F.round(F.col("amount_number").cast("decimal(38,10)"), 2).try_cast("decimal(12,2)")
+    texts = F.concat_ws("", "cell_a", "date_text", "method", "amount_text")
+    empty = F.col("date_value").isNull() & F.col("amount_number").isNull() & ~texts.rlike(r"(?U)\S")
+    parsed = books.filter((F.col("sheet_no") == 1) & (F.col("row_no") > 1)).select(
+        "row_id",
         "path",
         "row_no",
         "shop_id",
         "account_id",
         "received_at",
         F.coalesce(F.col("date_value"), workbook_date(F.col("date_text"))).alias("sale_date"),
-        method.alias("payment_method"),
-        F.when(
-            F.col("amount_number").isNotNull(), F.round(F.col("amount_number").cast("decimal(38,10)"), 2).try_cast("decimal(12,2)")
-        )
-        .otherwise(pt_amount(F.col("amount_text")))
-        .alias("amount"),
+        strip_blanks(F.col("method")).alias("payment_method"),
+        F.when(F.col("amount_number").isNotNull(), number).otherwise(pt_amount(F.col("amount_text"))).alias("amount"),
+        empty.alias("empty"),
     )
-    rows = parsed.filter(
-        F.col("sale_date").isNotNull() & F.col("amount").isNotNull() & F.col("payment_method").isNotNull() & (F.col("payment_method") != "")
+    return parsed.withColumn(
+        "reason",
+        F.when(F.col("empty"), "blank")
+        .when(F.col("sale_date").isNull(), "date")
+        .when(F.coalesce("payment_method", F.lit("")) == "", "method")
+        .when(F.col("amount").isNull(), "amount"),
     )
+
+
+def sales_workbook_rows(workbook_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Till totals from the first sheet of each sales workbook, and a per-file report."""
+    rows = parse_workbook_rows(workbook_rows).filter(F.col("reason").isNull()).drop("row_id", "empty", "reason")
+    books = workbook_rows.filter(_sales_name_ok(F.col("path"), ".xlsx"))
     return rows, _sales_report(books.select("path").distinct(), rows)
+
+
+# --------------------------------------------------------- rejected lines
+
+
+def rejected_lines(bank: DataFrame, terminal: DataFrame, workbook: DataFrame) -> DataFrame:
+    """Every filled line of the three parses that gives no row, with the reason and its text, so that it can be mended.
+
+    Imported and rejected lines together are all filled lines below the headers.
+    """
+    dropped = F.col("reason") != "blank"
+
+    def listed(parsed: DataFrame, kind: str, source: str, line_no: str, content: Column) -> DataFrame:
+        return parsed.filter(dropped).select(
+            F.lit(kind).alias("kind"),
+            F.col(source).alias("source_id"),
+            "path",
+            F.col(line_no).alias("line_no"),
+            "account_id",
+            "reason",
+            content.alias("content"),
+        )
+
+    return (
+        listed(bank, "bank", "file_id", "line_no", F.col("line"))
+        .unionByName(listed(terminal, "tpa", "file_id", "line_no", F.col("line")))
+        .unionByName(listed(workbook, "workbook", "row_id", "row_no", F.lit(None).cast("string")))
+    )

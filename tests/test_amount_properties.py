@@ -26,7 +26,7 @@ def _money(text):
 
 def lenient(s):
     s = re.sub(r"\s+", " ", s.strip())
-    if re.fullmatch(r"\d+ \d{2}", s):
+    if re.fullmatch(r"\d+ \d{1,2}", s):
         return _money(s.replace(" ", "."))
     s = s.replace(",", ".")
     if s.count(".") > 1:

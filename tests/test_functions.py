@@ -24,6 +24,7 @@ AMOUNTS = [
     ("1.736,10", D("1736.10"), D("1736.10")),
     ("-1.736,10", D("-1736.10"), D("-1736.10")),
     ("123 45", D("123.45"), D("12345.00")),
+    ("123 4", D("123.40"), D("1234.00")),
     ("-123 45", None, D("-12345.00")),
     ("1.750 43", None, D("175043.00")),
     ("1.736", D("1.74"), D("1736.00")),
