@@ -171,6 +171,14 @@ def first_match(pending: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT)
     )
 
 
+def with_first_match(rows: DataFrame, rules: DataFrame, name: str, cfg: ShopConfig = DEFAULT) -> DataFrame:
+    """The rows with their first matching rule as the struct column ``name``, null if none matches. Also works on streams."""
+    kept = rows.columns
+    rows, arrays = _with_rule_arrays(rows.withColumn("_desc", F.lower(F.coalesce("description", F.lit("")))), rules, "first", cfg)
+    firsts = [F.get(F.filter(a, lambda r: F.col("_desc").contains(r["pat"])), 0) for a in arrays]
+    return rows.select(*kept, (firsts[0] if len(firsts) == 1 else F.least(*firsts)).alias(name))
+
+
 def classify_first_match(bank: DataFrame, rules: DataFrame, assignments: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """First-match categories for the debits still pending classification."""
     return first_match(pending_debits(bank, assignments), rules, cfg)

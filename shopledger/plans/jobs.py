@@ -193,30 +193,33 @@ def _run_together(*steps, workers: int = 4) -> None:
             future.result()
 
 
-def ingest_arriving_files(spark: SparkSession, root: str, landing_dir: str | None = None) -> DataFrame:
+# A table as a file stream reads it: exactly this name, as one file or as a folder of part files.
+_EXACT = "{}[.]parquet"
+
+
+def ingest_arriving_files(spark: SparkSession, root: str, landing_dir: str | None = None, out: str | None = None) -> DataFrame:
     """Stream the landed statement and terminal files of ``landing_dir`` into the bank and terminal tables.
 
     Runs the file streams until every landed file is processed and returns the
-    resulting current bank table. Rerunning with the same job folder imports
-    nothing twice (the stream checkpoint and the per-file results both guard it).
+    resulting current bank table. A later run with the same job folder ``out`` resumes where the
+    last one stopped and imports nothing twice; without one a fresh folder is taken.
     """
-    layout = IngestLayout(job_folder(spark, "ingest"))
-    base_bank = read_table(spark, root, "bank_movements")
-    base_terminal = read_table(spark, root, "terminal_movements")
-    for q in start_ingest(spark, landing_dir or root, base_bank, base_terminal, layout):
+    layout = IngestLayout(out or job_folder(spark, "ingest"))
+    names = {"statement_glob": _EXACT.format("statement_files"), "terminal_glob": _EXACT.format("terminal_files")}
+    for q in start_ingest(spark, landing_dir or root, layout, **names):
         q.awaitTermination()
-    return current_bank_after_ingest(spark, base_bank, layout)
-
+    return current_bank_after_ingest(spark, read_table(spark, root, "bank_movements"), layout)
 
 
-def stream_classify_debits(spark: SparkSession, root: str, bank_dir: str | None = None) -> DataFrame:
+def stream_classify_debits(spark: SparkSession, root: str, bank_dir: str | None = None, out: str | None = None) -> DataFrame:
     """Classify debits continuously as bank rows arrive; returns the categories the stream stored.
 
-    The bank files of ``bank_dir`` (default: the bank table of ``root``) are read
+    The bank table of ``bank_dir`` (default: that of ``root``) is read
     as a stream until everything landed is processed. Categories already stored
-    in ``rule_assignments`` count as stored.
+    in ``rule_assignments`` count as stored. A later run with the same job folder ``out`` resumes
+    where the last one stopped.
     """
-    out = job_folder(spark, "classify")
+    out = out or job_folder(spark, "classify")
     query = start_classification(
         spark,
         bank_dir or root,
@@ -224,7 +227,7 @@ def stream_classify_debits(spark: SparkSession, root: str, bank_dir: str | None
         read_table(spark, root, "rule_assignments"),
         f"{out}/stored",
         f"{out}/checkpoint",
-        glob="bank_movements*.parquet",
+        glob=_EXACT.format("bank_movements"),
     )
     query.awaitTermination()
     return stored_categories(spark, f"{out}/stored")

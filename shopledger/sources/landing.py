@@ -108,8 +108,8 @@ def _rejection(fields: Column, date: str, amount: str) -> Column:
     )
 
 
-def _file_report(parsed: DataFrame, kind: str, date_col: str) -> DataFrame:
-    """One result row per parsed file: its failure, else ok with row count and date range."""
+def _file_report(parsed: DataFrame, kind: str, date_col: str, *keep: str) -> DataFrame:
+    """One result row per parsed file: its failure, else ok with row count and date range, plus ``keep`` columns."""
     kept = F.col("reason").isNull()
     files = parsed.groupBy("file_id", "path", "fail").agg(
         F.count_if(kept).alias("n"), F.min(F.when(kept, F.col(date_col))).alias("lo"), F.max(F.when(kept, F.col(date_col))).alias("hi")
@@ -117,6 +117,7 @@ def _file_report(parsed: DataFrame, kind: str, date_col: str) -> DataFrame:
     ok = F.col("n") > 0
     no_rows = "No valid transactions" if kind == "bank" else "No valid TPA rows found after parsing"
     return files.select(
+        *keep,
         "path",
         F.lit(kind).alias("kind"),
         F.when(ok, "ok").otherwise("error").alias("status"),
@@ -242,9 +243,9 @@ def bank_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def bank_report(parsed: DataFrame) -> DataFrame:
-    """The import result of each parsed statement."""
-    return _file_report(parsed, "bank", "movement_date")
+def bank_report(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The import result of each parsed statement; ``keep`` may name ``file_id``."""
+    return _file_report(parsed, "bank", "movement_date", *keep)
 
 
 def bank_statement_rows(statement_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -310,9 +311,9 @@ def terminal_rows(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).drop("fail", "line", "n_names", "reason")
 
 
-def terminal_report(parsed: DataFrame) -> DataFrame:
-    """The import result of each parsed terminal export."""
-    return _file_report(parsed, "tpa", "data")
+def terminal_report(parsed: DataFrame, *keep: str) -> DataFrame:
+    """The import result of each parsed terminal export; ``keep`` may name ``file_id``."""
+    return _file_report(parsed, "tpa", "data", *keep)
 
 
 def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -321,11 +322,11 @@ def terminal_export_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFram
     return terminal_rows(parsed), terminal_report(parsed)
 
 
-def terminal_positional_rows(terminal_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def terminal_positional_rows(terminal_files: DataFrame, *keep: str) -> tuple[DataFrame, DataFrame]:
     """Parse the positional terminal dialect (UTF-8, tab decimals); a file with any bad line is an error.
 
     Lines starting with two digits are data lines, read by field position:
-    0 date, 1 terminal, 4 gross, 5 sign flag, 6 fee, 7 net.
+    0 date, 1 terminal, 4 gross, 5 sign flag, 6 fee, 7 net. The report also has the ``keep`` columns (``file_id``).
     """
     files = terminal_files.filter(F.col("path").contains("/landing/tpa_positional/"))
     text = F.try_validate_utf8(F.col("content").cast("string"))
@@ -354,21 +355,22 @@ def terminal_positional_rows(terminal_files: DataFrame) -> tuple[DataFrame, Data
         .when(F.col("montante").isNull() | F.col("tsc").isNull() | F.col("montante_liquido").isNull(), "invalid amount")
     )
     checked = parsed.withColumn("bad", bad)
-    per_file = checked.groupBy("path").agg(
+    per_file = checked.groupBy("file_id").agg(
         F.min(F.when(F.col("bad").isNotNull(), F.struct("line_no", "bad"))).alias("first_bad"),
         F.count(F.lit(1)).alias("n"),
         F.min("data").alias("lo"),
         F.max("data").alias("hi"),
     )
-    good_files = per_file.filter(F.col("first_bad").isNull()).select("path")
-    rows = checked.join(good_files, "path", "left_semi").drop("wide", "bad")
+    good_files = per_file.filter(F.col("first_bad").isNull()).select("file_id")
+    rows = checked.join(good_files, "file_id", "left_semi").drop("wide", "bad")
     malformed = F.struct(F.lit(1).alias("line_no"), F.lit("the file is not valid UTF-8").alias("bad"))
     checked_files = (
-        files.select("path", (F.col("content").isNotNull() & text.isNull()).alias("malformed"))
-        .join(per_file, "path", "left")
+        files.select("file_id", "path", (F.col("content").isNotNull() & text.isNull()).alias("malformed"))
+        .join(per_file, "file_id", "left")
         .withColumn("first_bad", F.when(F.col("malformed"), malformed).otherwise(F.col("first_bad")))
     )
     report = checked_files.select(
+        *keep,
         "path",
         F.lit("tpa").alias("kind"),
         F.when(F.col("first_bad").isNull(), "ok").otherwise("error").alias("status"),

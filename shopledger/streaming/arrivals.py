@@ -2,15 +2,14 @@
 
 Landed files arrive as new Parquet files of file rows (``statement_files`` /
 ``terminal_files`` layout) in a landing folder. A file stream picks up each new
-file once (its checkpoint records what was read) and a ``foreachBatch`` step
-imports the batch:
+Parquet file once (its checkpoint records what was read) and a ``foreachBatch`` step
+parses the batch once, appends its rows to an import log, then its per-file results:
 
-1. files that already have an import result are skipped, and rows of a file
-   whose rows were logged by an interrupted attempt are not written again, so a
-   replayed batch imports nothing twice;
-2. rows get ids above every id written so far, rising in
-   (``received_at``, ``file_id``, line) order;
-3. rows are appended to an import log, then the per-file results.
+- a landed file is known by its ``file_id``: one that has a result is skipped, and rows that an
+  interrupted attempt already logged are not written again, so a replayed batch imports nothing twice;
+- the log keeps file, line and arrival of each row but no id. Ids are given when the
+  current tables are read, in (``received_at``, ``file_id``, line) order, so they don't depend
+  on how files were split into batches. While files arrive in order, ids given earlier stay.
 
 The current tables are the upserts over the base table plus the import log, so
 a batch appends instead of rewriting a table, and a restart resumes from the
@@ -29,19 +28,18 @@ from pyspark.sql import types as T
 from shopledger.operators import upserts
 from shopledger.plans import imports
 from shopledger.sources import landing
-from shopledger.sources.tables import SCHEMAS
+from shopledger.sources.tables import SCHEMAS, materialize
 
 
-def _extend(schema: T.StructType, *fields: T.StructField) -> T.StructType:
-    return T.StructType(list(schema.fields) + list(fields))
+def _log_schema(table: str, columns: list[str], *more: T.StructField) -> T.StructType:
+    """Imported rows as they are logged: their file and line, then the table's own columns."""
+    source = [f for f in SCHEMAS["statement_files"].fields if f.name in ("file_id", "path", "received_at")]
+    return T.StructType([*source, T.StructField("line_no", T.IntegerType()), *(f for f in SCHEMAS[table].fields if f.name in columns), *more])
 
 
-BANK_LOG_SCHEMA = _extend(SCHEMAS["bank_movements"], T.StructField("landing_path", T.StringType()))
-TERMINAL_LOG_SCHEMA = _extend(
-    SCHEMAS["terminal_movements"],
-    T.StructField("landing_path", T.StringType()),
-    T.StructField("positional", T.BooleanType()),
-)
+BANK_LOG_SCHEMA = _log_schema("bank_movements", imports.BANK_IMPORT_COLUMNS)
+TERMINAL_LOG_SCHEMA = _log_schema("terminal_movements", imports.TERMINAL_IMPORT_COLUMNS, T.StructField("positional", T.BooleanType()))
+RESULT_SCHEMA = T.StructType([T.StructField("file_id", T.LongType()), *SCHEMAS["import_reports"].fields])
 
 
 @dataclass(frozen=True)
@@ -77,60 +75,57 @@ def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def _fresh_files(spark: SparkSession, files: DataFrame, layout: IngestLayout, kind: str) -> DataFrame:
-    done = read_log(spark, layout.reports(kind), SCHEMAS["import_reports"]).select("path")
-    return files.join(done, "path", "left_anti")
+    done = read_log(spark, layout.reports(kind), RESULT_SCHEMA).select("file_id")
+    return files.join(done, "file_id", "left_anti")
 
 
-def import_statement_batch(spark: SparkSession, files: DataFrame, base_bank: DataFrame, layout: IngestLayout) -> None:
+def _log_rows(spark: SparkSession, rows: DataFrame, path: str, schema: T.StructType) -> None:
+    """Append imported rows of all files that the log has no rows of."""
+    logged = read_log(spark, path, schema).select("file_id").distinct()
+    rows.select(*schema.names).join(logged, "file_id", "left_anti").write.mode("append").parquet(path)
+
+
+def import_statement_batch(spark: SparkSession, files: DataFrame, layout: IngestLayout) -> None:
     """Import one batch of landed statement files into the bank import log."""
-    files = _fresh_files(spark, files, layout, "bank")
-    rows, report = landing.bank_statement_rows(files)
-    logged = read_log(spark, layout.bank_rows, BANK_LOG_SCHEMA)
-    rows = rows.join(logged.select(F.col("landing_path").alias("path")).distinct(), "path", "left_anti")
-    history = base_bank.select(*upserts.BANK_COLUMNS).unionByName(logged.select(*upserts.BANK_COLUMNS))
-    new = imports.bank_rows_as_ledger(rows.withColumn("landing_path", F.col("path")), history, keep=("landing_path",))
-    new.write.mode("append").parquet(layout.bank_rows)
-    report.write.mode("append").parquet(layout.reports("bank"))
+    parsed = materialize(landing.parse_bank_lines(_fresh_files(spark, files, layout, "bank")))
+    _log_rows(spark, landing.bank_rows(parsed), layout.bank_rows, BANK_LOG_SCHEMA)
+    landing.bank_report(parsed, "file_id").select(*RESULT_SCHEMA.names).write.mode("append").parquet(layout.reports("bank"))
 
 
-def import_terminal_batch(spark: SparkSession, files: DataFrame, base_terminal: DataFrame, layout: IngestLayout) -> None:
+def import_terminal_batch(spark: SparkSession, files: DataFrame, layout: IngestLayout) -> None:
     """Import one batch of landed terminal files (both dialects) into the terminal import log."""
     files = _fresh_files(spark, files, layout, "tpa")
-    rows, report = landing.terminal_export_rows(files)
-    pos_rows, pos_report = landing.terminal_positional_rows(files)
-    both = rows.withColumn("positional", F.lit(False)).unionByName(pos_rows.withColumn("positional", F.lit(True)))
-    logged = read_log(spark, layout.terminal_rows, TERMINAL_LOG_SCHEMA)
-    both = both.join(logged.select(F.col("landing_path").alias("path")).distinct(), "path", "left_anti")
-    history = base_terminal.select(*upserts.TERMINAL_COLUMNS).unionByName(logged.select(*upserts.TERMINAL_COLUMNS))
-    new = imports.terminal_rows_as_ledger(
-        both.withColumn("landing_path", F.col("path")), history, keep=("landing_path", "positional")
+    parsed = materialize(landing.parse_terminal_lines(files))
+    positional_rows, positional_report = landing.terminal_positional_rows(files, "file_id")
+    both = (
+        landing.terminal_rows(parsed)
+        .withColumn("positional", F.lit(False))
+        .unionByName(positional_rows.withColumn("positional", F.lit(True)))
     )
-    new.write.mode("append").parquet(layout.terminal_rows)
-    report.unionByName(pos_report).write.mode("append").parquet(layout.reports("tpa"))
+    _log_rows(spark, both, layout.terminal_rows, TERMINAL_LOG_SCHEMA)
+    results = landing.terminal_report(parsed, "file_id").unionByName(positional_report)
+    results.select(*RESULT_SCHEMA.names).write.mode("append").parquet(layout.reports("tpa"))
 
 
 def current_bank_after_ingest(spark: SparkSession, base_bank: DataFrame, layout: IngestLayout) -> DataFrame:
     """The bank table: upsert over the base rows followed by every imported row."""
-    logged = read_log(spark, layout.bank_rows, BANK_LOG_SCHEMA).select(*upserts.BANK_COLUMNS)
-    return upserts.upsert_bank_movements(base_bank.select(*upserts.BANK_COLUMNS).unionByName(logged))
+    base = base_bank.select(*upserts.BANK_COLUMNS)
+    imported = imports.bank_rows_as_ledger(read_log(spark, layout.bank_rows, BANK_LOG_SCHEMA), base)
+    return upserts.upsert_bank_movements(base.unionByName(imported))
 
 
 def current_terminal_after_ingest(spark: SparkSession, base_terminal: DataFrame, layout: IngestLayout) -> DataFrame:
     """The terminal table: header-based rows merged by terminal and day, positional rows appended."""
+    base = base_terminal.select(*upserts.TERMINAL_COLUMNS)
     logged = read_log(spark, layout.terminal_rows, TERMINAL_LOG_SCHEMA)
-    merged = upserts.upsert_terminal_movements(
-        base_terminal.select(*upserts.TERMINAL_COLUMNS).unionByName(
-            logged.filter(~F.col("positional")).select(*upserts.TERMINAL_COLUMNS)
-        )
-    )
-    return merged.unionByName(logged.filter(F.col("positional")).select(*upserts.TERMINAL_COLUMNS))
+    imported = imports.terminal_rows_as_ledger(logged, base, keep=("positional",))
+    merged = upserts.upsert_terminal_movements(base.unionByName(imported.filter(~F.col("positional")).drop("positional")))
+    return merged.unionByName(imported.filter("positional").drop("positional"))
 
 
 def start_ingest(
     spark: SparkSession,
     landing_dir: str,
-    base_bank: DataFrame,
-    base_terminal: DataFrame,
     layout: IngestLayout,
     statement_glob: str = "statement_files*.parquet",
     terminal_glob: str = "terminal_files*.parquet",
@@ -144,17 +139,17 @@ def start_ingest(
     a scheduled job runs; otherwise the streams keep watching the folder.
     """
     queries = []
-    for kind, glob, schema, step, base in (
-        ("bank", statement_glob, SCHEMAS["statement_files"], import_statement_batch, base_bank),
-        ("tpa", terminal_glob, SCHEMAS["terminal_files"], import_terminal_batch, base_terminal),
+    for kind, glob, schema, step in (
+        ("bank", statement_glob, SCHEMAS["statement_files"], import_statement_batch),
+        ("tpa", terminal_glob, SCHEMAS["terminal_files"], import_terminal_batch),
     ):
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(f"{landing_dir.rstrip('/')}/{glob}")
 
-        def run(files: DataFrame, batch_id: int, step=step, base=base) -> None:
-            step(spark, files, base, layout)
+        def run(files: DataFrame, batch_id: int, step=step) -> None:
+            step(spark, files, layout)
 
         writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", layout.checkpoint(kind))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

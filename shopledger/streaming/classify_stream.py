@@ -1,14 +1,13 @@
 """Continuous first-match classification of debits as bank rows arrive.
 
-The append log of bank rows is read as a file stream. Each bank key keeps its
-current row in the state store of a streaming aggregation: the first id seen
-(the key's id) and the latest description and type. Whenever a key changes, its
-current row is emitted (update mode); each micro-batch then classifies the
-emitted debits that have no stored category with the first-match rule and
-appends the results to the stored categories. Debits no rule matches stay pending and are tried again whenever
-their key changes, and a debit is stored at most once (the append is an
-anti-join against everything stored so far, so a replayed batch stores nothing
-twice).
+Bank rows are read as a file stream, in id order. Rows of one bank key are one debit. Each row is matched
+on its own description as it arrives, and the state store keeps for each key its lowest id, the
+category of its earliest matching row, and the descriptions no rule matched. So the category that a debit gets
+does not depend on how its rows are split into batches.
+
+A micro-batch stores the categories of debits that have none yet. Unmatched descriptions wait in a log and
+are matched again in every later batch, since a restarted job may bring new rules; of several that match
+then, the one that arrived first counts. A debit is stored at most once, also when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -36,47 +35,50 @@ WAITING = T.StructType(
     [
         T.StructField("id", T.LongType()),
         T.StructField("description", T.StringType()),
-        T.StructField("transaction_type", T.StringType()),
         T.StructField("batch", T.LongType()),
     ]
 )
 
 
-def current_rows_stream(bank_rows: DataFrame) -> DataFrame:
-    """The current row of every bank key that changed in a micro-batch.
+def matched_debits_stream(bank_rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """For every bank key that a micro-batch touches, what all its rows so far say about it.
 
-    A streaming aggregation per bank key (first id, latest description and
-    type) kept in the state store; in update mode each micro-batch emits only
-    the keys it touched, already merged with everything seen before.
+    ``id`` is its lowest id, ``first`` the row id and category of its earliest debit row that a rule
+    matches (null if none), and ``unmatched`` the distinct debit descriptions that no rule matched.
     """
-    keyed = bank_rows.withColumn("_desc_key", fold_key(F.col("description")))
-    return keyed.groupBy(*KEY).agg(
+    rows = classify.with_first_match(bank_rows, rules, "rule").withColumn("_desc_key", fold_key(F.col("description")))
+    debit = F.col("transaction_type") == "debit"
+    found = F.struct(F.col("id").alias("row_id"), F.col("rule.category").alias("category"))
+    return rows.groupBy(*KEY).agg(
         F.min("id").alias("id"),
-        F.max_by("description", "id").alias("description"),
-        F.max_by("transaction_type", "id").alias("transaction_type"),
-    ).select("id", "account_id", "description", "transaction_type")
+        F.min(F.when(debit & F.col("rule").isNotNull(), found)).alias("first"),
+        F.collect_set(F.when(debit & F.col("rule").isNull(), F.coalesce("description", F.lit("")))).alias("unmatched"),
+    ).select("id", "first", "unmatched")
 
 
-def classify_pending_debits(
+def store_new_categories(
     spark: SparkSession, changed: DataFrame, rules: DataFrame, stored_before: DataFrame, stored_path: str, batch: int
 ) -> None:
-    """Store first-match categories of all debits that have none yet: changed ones, and those left over from earlier batches.
-
-    What stays without a category waits in a log beside ``stored_path``.
-    """
+    """Store the category of every debit that has none yet: newly matched ones, and waiting ones that a rule now matches."""
     waiting_path = f"{stored_path.rstrip('/')}-waiting"
-    stored = stored_before.select("transaction_id").unionByName(
-        read_log(spark, stored_path, STORED).select("transaction_id")
+    stored = stored_before.select(F.col("transaction_id").alias("id")).unionByName(
+        read_log(spark, stored_path, STORED).select(F.col("transaction_id").alias("id"))
+    )
+    open_keys = changed.join(stored, "id", "left_anti").persist()
+    matched = open_keys.filter(F.col("first").isNotNull()).select("id", F.lit(batch).cast("bigint").alias("batch"), "first.category")
+    waiting = read_log(spark, waiting_path, WAITING).filter(F.col("batch") < batch).join(stored, "id", "left_anti")
+    retried = classify.with_first_match(waiting, rules, "rule").filter(F.col("rule").isNotNull())
+    new = (
+        matched.unionByName(retried.select("id", "batch", "rule.category"))
+        .groupBy("id")
+        .agg(F.min(F.struct("batch", "category")).alias("first"))
+        .select(F.col("id").alias("transaction_id"), "first.category", F.current_timestamp().alias("classified_at"))
     )
-    arrived = changed.select("id", "description", "transaction_type", F.lit(batch).cast("bigint").alias("batch"))
-    seen = arrived.unionByName(read_log(spark, waiting_path, WAITING))
-    latest = seen.groupBy("id").agg(F.max_by(F.struct("description", "transaction_type", "batch"), "batch").alias("r")).select("id", "r.*")
-    open_rows = latest.join(stored.withColumnRenamed("transaction_id", "id"), "id", "left_anti").persist()
-    new = classify.first_match(open_rows.filter(F.col("transaction_type") == "debit").select("id", "description"), rules)
     # The log is written first: a batch that fails after it is repeated, and a repeated entry changes nothing.
-    open_rows.filter(F.col("batch") == batch).write.mode("append").parquet(waiting_path)
-    new.withColumn("classified_at", F.current_timestamp()).write.mode("append").parquet(stored_path)
-    open_rows.unpersist()
+    left = open_keys.filter(F.col("first").isNull()).select("id", F.explode("unmatched").alias("description"))
+    left.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("append").parquet(waiting_path)
+    new.write.mode("append").parquet(stored_path)
+    open_keys.unpersist()
 
 
 def start_classification(
@@ -94,10 +96,10 @@ def start_classification(
     reader = spark.readStream.schema(SCHEMAS["bank_movements"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changed = current_rows_stream(reader.parquet(f"{bank_dir.rstrip('/')}/{glob}"))
+    changed = matched_debits_stream(reader.parquet(f"{bank_dir.rstrip('/')}/{glob}"), rules)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        classify_pending_debits(spark, batch, rules, stored_before, stored_path, batch_id)
+        store_new_categories(spark, batch, rules, stored_before, stored_path, batch_id)
 
     writer = changed.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -81,3 +81,17 @@ def test_a_debit_left_over_is_classified_once_a_rule_matches(spark, scratch_dir)
     assert land_and_run(1, "POWER BILL", [water]) == []
     assert land_and_run(2, "WATER BILL", [water, power]) == [(1, "Energy"), (2, "Utilities")]
     assert land_and_run(3, "RENT", [water, power]) == [(1, "Energy"), (2, "Utilities")]
+
+
+@pytest.mark.parametrize("batches", [[[1, 2, 3]], [[1], [2, 3]], [[1, 2], [3]], [[1], [2], [3]]])
+def test_the_first_matching_row_decides_in_any_split(spark, scratch_dir, batches):
+    # Rows and rules are made up for this test. All rows have one bank key; the first is a credit.
+    texts = {1: ("pão", "credit"), 2: ("PÃO", "debit"), 3: ("PAO", "debit")}
+    rules = spark.createDataFrame([(1, "pao", "Plain"), (2, "pão", "Accented")], "id bigint, description_pattern string, category string")
+    nothing_stored = spark.createDataFrame([], "transaction_id bigint, category string")
+    landing, stored_path = os.path.join(scratch_dir, "bank"), os.path.join(scratch_dir, "stored")
+    for at, batch in enumerate(batches):
+        rows = [(i, 1, None, None, texts[i][0], None, texts[i][1], None, None) for i in batch]
+        spark.createDataFrame(rows, SCHEMAS["bank_movements"]).write.parquet(f"{landing}/bank_movements_{at}.parquet")
+        start_classification(spark, landing, rules, nothing_stored, stored_path, f"{scratch_dir}/checkpoint").awaitTermination()
+    assert [tuple(r) for r in stored_categories(spark, stored_path).collect()] == [(1, "Accented")]

@@ -38,7 +38,7 @@ def test_stream_matches_batch_import_across_restarts(spark, data_dir, scratch_di
     base_terminal = read_table(spark, src, "terminal_movements")
 
     def run():
-        for q in start_ingest(spark, landing, base_bank, base_terminal, layout, max_files_per_trigger=1):
+        for q in start_ingest(spark, landing, layout, max_files_per_trigger=1):
             q.awaitTermination()
 
     # Two slices arrive, the job stops, two more arrive and it restarts from its checkpoint.
@@ -70,9 +70,9 @@ def test_replayed_batch_imports_nothing_twice(spark, data_dir, scratch_dir):
     layout = IngestLayout(os.path.join(scratch_dir, "replay"))
     base_bank = read_table(spark, src, "bank_movements")
     files = read_table(spark, src, "statement_files").filter(F.col("file_id") <= 10)
-    import_statement_batch(spark, files, base_bank, layout)
+    import_statement_batch(spark, files, layout)
     once = current_bank_after_ingest(spark, base_bank, layout).count()
-    import_statement_batch(spark, files, base_bank, layout)
+    import_statement_batch(spark, files, layout)
     assert current_bank_after_ingest(spark, base_bank, layout).count() == once
 
 
@@ -84,3 +84,30 @@ def test_ingest_job_result_equals_batch_import(spark, data_dir):
     want, _ = imports.merge_bank_statements(read_table(spark, src, "bank_movements"), read_table(spark, src, "statement_files"))
     cols = [c for c in got.columns if c != "id"]
     assert diff(spark_rows(got.select(*cols)), spark_rows(want.select(*cols))) is None
+
+
+def test_files_are_known_by_id_and_order_follows_arrival_not_batches(spark, scratch_dir):
+    from datetime import datetime
+
+    from shopledger.plans import jobs
+    from shopledger.sources.tables import SCHEMAS
+
+    # Made-up statements: two files share a path, and the one received later lands first.
+    def file(i, hour, text):
+        body = f"Data mov.;Data-valor;Descrição;Montante;Saldo\r\n01-12-2025;01-12-2025;{text};10,00;\r\n"
+        return (i, "/landing/bank/1/a.csv", 1, datetime(2026, 1, 1, hour), bytearray(body.encode("cp1252")))
+
+    root, landed, out = f"{scratch_dir}/tables", f"{scratch_dir}/landed", f"{scratch_dir}/job"
+    for name in ("bank_movements", "terminal_movements"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    spark.createDataFrame([], SCHEMAS["terminal_files"]).write.parquet(f"{landed}/terminal_files.parquet")
+
+    def land_and_run(name, *files):
+        spark.createDataFrame(files, SCHEMAS["statement_files"]).write.mode("append").parquet(f"{landed}/{name}.parquet")
+        rows = jobs.ingest_arriving_files(spark, root, landed, out).orderBy("id").collect()
+        return [(row.description, row.loaded_at.hour) for row in rows]
+
+    assert land_and_run("statement_files", file(2, 9, "CAFÉ")) == [("CAFÉ", 9)]
+    assert land_and_run("statement_files_old", file(9, 9, "NEIGHBOUR")) == [("CAFÉ", 9)]
+    assert land_and_run("statement_files", file(1, 8, "Cafe"), file(3, 10, "B")) == [("CAFÉ", 9), ("B", 10)]
+    assert land_and_run("statement_files", file(3, 10, "B")) == [("CAFÉ", 9), ("B", 10)]
