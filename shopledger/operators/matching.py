@@ -3,16 +3,17 @@
 Within an account, a day and an exact amount, the k-th sale (in id order) pairs
 with the k-th credit (in id order). With exact decimal amounts that greedy rule
 is a grouping on ``(account, date, amount, k)``, so matching is a rank and an
-aggregation inside one (account, day) partitioning instead of a per-day nested
-loop.
+aggregation instead of a per-day nested loop. Ranks are worked out in blocks of ids, so a day
+of one account that holds much of the table is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopledger.config import TOTAL
+from shopledger.operators.ranks import ranked
 
 _KEY = ["account_id", "date", "amount"]
 
@@ -29,38 +30,23 @@ def reconcile(sales: DataFrame, bank: DataFrame) -> DataFrame:
 
     One row per (account, date, amount, k): the k-th sale (in id order) of that
     account, date and exact amount with the k-th credit of the same group, or
-    either alone. Credits without a value date never pair. ``sale_day`` tells
-    whether the account and date have any sale.
-
-    Sales and credits share one frame that is shuffled once, by (account,
-    date); the ranks, the sale-day flag and the pairing all work inside that
-    partitioning, so a partition holds one account's day.
+    either alone. Credits without a value date never pair.
     """
-    s = sales.select(
-        "account_id",
-        F.col("sale_date").alias("date"),
-        "amount",
-        F.lit(0).alias("side"),
-        F.col("id").alias("sale_id"),
-        F.lit(None).cast("bigint").alias("bank_id"),
-    )
-    c = bank_credits(bank).select(
-        "account_id", "date", "amount", F.lit(1).alias("side"), F.lit(None).cast("bigint").alias("sale_id"), "bank_id"
-    )
-    rows = s.unionByName(c)
-    day = Window.partitionBy("account_id", "date")
-    rows = rows.withColumn("sale_day", F.max(F.col("side") == 0).over(day))
-    # Sales sort before credits within an (account, date, amount) group; a
-    # credit's rank is its position after the group's sales.
-    group = Window.partitionBy("account_id", "date", "amount")
-    position = F.row_number().over(group.orderBy("side", F.coalesce("sale_id", "bank_id")))
-    sales_in_group = F.count_if(F.col("side") == 0).over(group)
-    rows = rows.withColumn("k", F.when(F.col("side") == 0, position).otherwise(position - sales_in_group))
-    return rows.groupBy("account_id", "date", "amount", "k").agg(
-        F.max("sale_id").alias("sale_id"), F.max("bank_id").alias("bank_id"), F.max("sale_day").alias("sale_day")
+    s = sales.select("account_id", F.col("sale_date").alias("date"), "amount", F.lit(False).alias("credit"), "id")
+    c = bank_credits(bank).select(*_KEY, F.lit(True).alias("credit"), F.col("bank_id").alias("id"))
+    return (
+        ranked(s.unionByName(c), [*_KEY, "credit"], "id", "k")
+        .groupBy(*_KEY, "k")
+        .agg(F.max(F.when(~F.col("credit"), F.col("id"))).alias("sale_id"), F.max(F.when(F.col("credit"), F.col("id"))).alias("bank_id"))
     )
 
 
+def _with_sale_day(pairs: DataFrame, sales: DataFrame) -> DataFrame:
+    """The pairs with ``sale_day``: whether their account has any sale on their date."""
+    days = sales.select("account_id", F.col("sale_date").alias("date"), F.lit(True).alias("sale_day")).distinct()
+    return pairs.join(days, ["account_id", "date"], "left").withColumn("sale_day", F.coalesce("sale_day", F.lit(False)))
+
+
 def match_sales_to_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Pairs of a sale and an unused credit with the same account, date and amount."""
     return reconcile(sales, bank).filter(F.col("sale_id").isNotNull() & F.col("bank_id").isNotNull()).select(
@@ -75,16 +61,13 @@ def unmatched_sales(sales: DataFrame, bank: DataFrame) -> DataFrame:
 
 def unmatched_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Credits left unpaired, only on account-days that have a sale."""
-    rec = reconcile(sales, bank)
-    return rec.filter(F.col("sale_id").isNull() & F.col("sale_day")).select("bank_id", "account_id", "date", "amount")
+    alone = _with_sale_day(reconcile(sales, bank).filter(F.col("sale_id").isNull()), sales)
+    return alone.filter("sale_day").select("bank_id", "account_id", "date", "amount")
 
 
 def duplicate_credits(bank: DataFrame) -> DataFrame:
     """Credits after the first (in id order) with the same account, value date and amount (a null date is one group)."""
-    rank = Window.partitionBy("account_id", "date", "amount").orderBy("bank_id")
-    return bank_credits(bank).withColumn("k", F.row_number().over(rank)).filter(F.col("k") > 1).select(
-        "bank_id", "account_id", "date", "amount"
-    )
+    return ranked(bank_credits(bank), _KEY, "bank_id", "k").filter(F.col("k") > 1).select("bank_id", "account_id", "date", "amount")
 
 
 def reconciliation_counts(sales: DataFrame, bank: DataFrame) -> DataFrame:
@@ -92,8 +75,7 @@ def reconciliation_counts(sales: DataFrame, bank: DataFrame) -> DataFrame:
 
     One pass: both sides ranked, paired and counted from the same frame.
     """
-    rec = reconcile(sales, bank)
-    return rec.groupBy("account_id").agg(
+    return _with_sale_day(reconcile(sales, bank), sales).groupBy("account_id").agg(
         F.count_if(F.col("bank_id").isNull()).cast("bigint").alias("unmatched_sales"),
         F.count_if(F.col("sale_id").isNull() & F.col("sale_day")).cast("bigint").alias("unmatched_credits"),
         F.count_if(F.col("bank_id").isNotNull() & (F.col("k") > 1)).cast("bigint").alias("duplicate_credits"),
