@@ -14,7 +14,9 @@ entering and one leaving character, and so does its Shannon entropy. Where the
 entropy reaches the threshold of the run's character class, the covered stretch
 is a secret, unless the run matches the allow list.
 
-Positions count code points, end exclusive. A null or empty text has no spans.
+Positions count code points, end exclusive. Defined cases: a null or empty text has no
+spans; texts of any length are scanned whole, in time proportional to their length; repeated rows get the same spans;
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ ACCESS = r"AKIA[A-Z0-9]{12,}+"
 HEX = r"[0-9a-f]{32,}+"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 
+# Matches whose positions are added up together.
+BLOCK = 64
 WINDOW = 20
 # Bits a character, for runs of hexadecimal digits and for all others.
 HEX_ENTROPY = 3.0
@@ -43,23 +47,49 @@ ALLOWED = (
 )
 
 
+def _named(value: Column, use) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """Every match with its start: what stands between matches gives the positions."""
-    none = F.lit(None).cast("struct<at:bigint,found:array<struct<start:bigint,text:string>>>")
+    """Every match with its start: the lengths of matches and of what stands between them add up to the positions.
+
+    An array copies itself with each element added. So positions are first added up for blocks of
+    matches, then inside each block, which keeps the work in proportion to the text.
+    """
     empty = F.array().cast("array<struct<start:bigint,text:string>>")
-    pairs = F.arrays_zip(
+    pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
     )
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), empty.alias("found"))
-
-    def add(state: Column, pair: Column) -> Column:
-        at = state["at"] + F.length(pair["gap"])
-        match = F.struct(at.alias("start"), pair["match"].alias("text"))
-        return F.when(pair["match"].isNull(), state).otherwise(
-            F.struct((at + F.length(pair["match"])).alias("at"), F.array_append(state["found"], match).alias("found"))
+    zero = F.lit(0).cast("bigint")
+
+    def length(piece: Column) -> Column:
+        return F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
+
+    def blocks(all_pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(all_pieces), F.lit(BLOCK))
+        return F.transform(firsts, lambda at: F.slice(all_pieces, at, F.lit(BLOCK)))
+
+    def block_starts(all_blocks: Column) -> Column:
+        start = F.struct(zero.alias("at"), F.array().cast("array<bigint>").alias("starts"))
+        lengths = F.transform(all_blocks, lambda block: F.aggregate(block, zero, lambda n, piece: n + length(piece)))
+        return F.aggregate(
+            lengths,
+            start,
+            lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["starts"], s["at"]).alias("starts")),
+            lambda s: s["starts"],
         )
 
-    found = F.aggregate(pairs, F.coalesce(none, start), add, lambda state: state["found"])
+    def inside(block: Column, first: Column) -> Column:
+        def add(state: Column, piece: Column) -> Column:
+            match = F.struct((state["at"] + F.length(piece["gap"])).alias("start"), piece["match"].alias("text"))
+            return F.struct((state["at"] + length(piece)).alias("at"), F.array_append(state["found"], match).alias("found"))
+
+        whole = F.filter(block, lambda piece: piece["match"].isNotNull())
+        return F.aggregate(whole, F.struct(first.alias("at"), empty.alias("found")), add, lambda state: state["found"])
+
+    found = _named(_named(pieces, blocks), lambda b: F.flatten(F.zip_with(b, block_starts(b), inside)))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
