@@ -51,17 +51,24 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset("article main".split())
 FURNITURE = frozenset("nav footer aside form dialog menu button".split())
-# Classes, ids and roles that mark page furniture, alone or joined with each other and with PARTS, as in "cookie-banner".
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent contentinfo "
-    "cookie cookies disqus footer form gdpr login menu modal nav navbar navigation newsletter notice notices popup "
-    "promo promotion related replies reply respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+# Words that mark page furniture in any class, id or role, as in "reader-comments", unless one of WRAPPERS stands beside them.
+ALWAYS_FURNITURE = frozenset(
+    "advert advertisement adverts breadcrumb breadcrumbs comments disqus footer gdpr masthead navbar newsletter sidebar".split()
+)
+WRAPPERS = frozenset("has hide layout no not with without".split())
+# Words that mark it only alone, or joined with each other and with PARTS, as in "cookie-banner" but not in "related-work".
+FURNITURE_NAMES = ALWAYS_FURNITURE | frozenset(
+    "ad ads alert banner comment consent contentinfo cookie cookies form login menu modal nav navigation notice notices "
+    "popup promo promotion related replies reply respond search share sharing signup social sponsor sponsored subscribe "
+    "toolbar widget".split()
 )
 PARTS = frozenset(
-    "area bar block body box button container group heading inner item items link links list section slot title unit "
-    "wrap wrapper".split()
+    "area bar block body bottom box button buttons container global group heading icons info inner item items law left "
+    "link links list main message mobile page policy post primary right secondary section site slot text title top unit "
+    "user wrap wrapper".split()
 )
+# A header is furniture if it is named as that of the whole site; others head an article.
+WHOLE_SITE = frozenset("global site top".split())
 # Furniture whose articles are teasers or reader comments.
 LISTINGS = (FURNITURE - {"form"}) | frozenset("comment comments disqus navigation related replies reply respond".split())
 
@@ -83,10 +90,14 @@ def _furniture_names(tag: str, attributes: dict[str, str]) -> set[str]:
     """The furniture words of classes, ids and roles that name furniture as a whole. Ids of headings are link targets."""
     found = set()
     read = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "id", "role")
-    for token in " ".join(attributes.get(a, "") for a in read).lower().split():
-        words = set(re.findall("[a-z]+", token))
+    for token in " ".join(attributes.get(a, "") for a in read).split():
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", token)}
         if words <= FURNITURE_NAMES | PARTS:
             found |= words & FURNITURE_NAMES
+        elif not words & WRAPPERS:
+            found |= words & ALWAYS_FURNITURE
+        if "header" in words and words & WHOLE_SITE:
+            found.add("header")
     return found
 
 
