@@ -198,7 +198,9 @@ def resample(
     gains = bucket_gains(
         bucket_counts(docs.select(text_col), buckets, longest), bucket_counts(target.select("text"), buckets, longest)
     )
-    scored = target_weights(docs, gains, id_col, text_col, longest).withColumn("score", F.col("weight") + fixed_noise(id_col))
+    # Written first: the ranges of a global order are found by an extra pass, which shall not read the texts again.
+    weights = target_weights(docs, gains, id_col, text_col, longest).checkpoint()
+    scored = weights.withColumn("score", F.col("weight") + fixed_noise(id_col))
     allowed = F.col("n_words") >= least_words
     ordered = numbered(scored, [allowed.desc(), F.col("score").desc(), F.col(id_col).asc()])
     drawn = ordered.agg(F.count_if(allowed)).first()[0] * percent // 100
