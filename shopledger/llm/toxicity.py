@@ -22,6 +22,7 @@ without a label are not learned from.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -49,24 +50,31 @@ _BLANK = 255
 
 
 class Letters:
-    """Numbers for the letters of the training texts; everything else is skipped."""
+    """Numbers for all letters; what is no letter is skipped.
+
+    The commonest letters of the training texts have a number each. All others are dealt out over the same numbers,
+    so a script the training texts lack is read too.
+    """
 
     def __init__(self, texts: list[str]):
         often = Counter()
         for text in texts:
             often.update(text.lower())
-        letters = [c for c, _ in often.most_common() if c.isalpha()][: ALPHABET - 1]
-        self.codes = np.zeros(0x3001, dtype=np.uint8)
-        for point in range(0x3001):
-            if chr(point).isspace():
+        common = [c for c, _ in often.most_common() if c.isalpha()][: ALPHABET - 1]
+        self.codes = np.zeros(sys.maxunicode + 1, dtype=np.uint8)
+        for point in range(sys.maxunicode + 1):
+            character = chr(point)
+            if character.isalpha():
+                self.codes[point] = 1 + point * 40_503 % 65_521 % (ALPHABET - 1)
+            elif character.isspace():
                 self.codes[point] = _BLANK
-        for number, letter in enumerate(letters, 1):
-            self.codes[min(ord(letter), 0x2FFF)] = number
+        for number, letter in enumerate(common, 1):
+            self.codes[ord(letter)] = number
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Numbers of the letters alone and of the word each belongs to, then the word number of every character."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4")
-        codes = self.codes[np.minimum(points, 0x2FFF)]
+        codes = self.codes[points]
         blank = codes == _BLANK
         # Single characters with blanks between them, on one line, spell out one word.
         edge = np.concatenate(([True], blank, [True]))
