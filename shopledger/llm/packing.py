@@ -46,7 +46,8 @@ class WordwiseTokenizer:
 
     A byte-level BPE splits before a single blank, and between letters and closing
     punctuation, so those parts can be encoded by themselves. Texts with runs of
-    blanks or with no-break spaces, which may share tokens, are encoded whole.
+    blanks or with no-break spaces, which may share tokens, are encoded whole, as are texts
+    that spell out an added token such as an end-of-text mark.
     """
 
     def __init__(self, definition: str):
@@ -54,7 +55,7 @@ class WordwiseTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
         # The printable character that stands for each byte in the vocabulary.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -84,7 +85,7 @@ class WordwiseTokenizer:
 
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
-        if "  " in text or "\xa0" in text:
+        if "  " in text or "\xa0" in text or any(token in text for token in self.added):
             return self._whole(text)
         first, *rest = text.split(" ")
         pieces = [first, *map(" ".__add__, rest)]
