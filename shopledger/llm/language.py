@@ -14,11 +14,11 @@ every text is ``und``.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 MOST_TEXTS = 1500
 CHUNK = 1 << 18
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
 
@@ -106,10 +106,8 @@ def learn_contexts(
             table = pa.table(batch)
             for language in set(table["lang"].to_pylist()):
                 texts = table.filter(pa.compute.equal(table["lang"], language))["text"].to_pylist()
-                codes, times = np.unique(
-                    np.concatenate([_windows(t.encode()) for t in [*texts, "   "] if len(t.encode()) > 2]),
-                    return_counts=True,
-                )
+                windows = [_windows(data) for data in map(str.encode, texts) if len(data) > 2]
+                codes, times = np.unique(np.concatenate([np.empty(0, np.int32), *windows]), return_counts=True)
                 yield pa.RecordBatch.from_pydict({"lang": [language] * len(codes), "code": codes, "times": times})
 
     counted = (
