@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -99,6 +100,40 @@ def test_accounts_end_where_their_country_says(account, after):
     assert found == [account, *([after[1:]] if after.startswith(" DE") else [])]
 
 
+def plain_secrets(text):
+    """The same spans, found with one pattern at a time and entropies counted afresh in every window."""
+    found = []
+    for kind, pattern in (("assign", secret_scan.ASSIGNED), ("access", secret_scan.ACCESS), ("hex", secret_scan.HEX)):
+        for m in re.finditer(pattern, text, re.ASCII):
+            if kind != "assign" or len(m[2]) >= 8:
+                found.append((m.start(), secret_scan.KINDS.index(kind), m.end(), kind))
+    for m in re.finditer(secret_scan.CANDIDATE, text):
+        if any(re.search(part, m[0]) for part in re.split(r"\|(?=\^|\(\?i)", secret_scan.ALLOWED)):
+            continue
+        least = secret_scan.HEX_ENTROPY if re.fullmatch("[0-9a-fA-F]+", m[0]) else secret_scan.MIXED_ENTROPY
+        size, hot = secret_scan.WINDOW, []
+        for at in range(len(m[0]) - size + 1):
+            shares = np.array(list(Counter(m[0][at : at + size]).values())) / size
+            if -(shares * np.log2(shares)).sum() >= least - 1e-12:
+                hot.append(at)
+        if hot:
+            found.append((m.start() + hot[0], 3, m.start() + hot[-1] + size, "entropy"))
+    return sorted(found)
+
+
+def test_secrets_equal_a_plain_scan(spark):
+    # Random strings that look like credentials, made up for the test.
+    r = random.Random(12)
+    parts = ["password", "TOKEN", "api_key", ":", "= ", '"', "AKIA", "0123456789abcdef", "é", " ", "\n", "example", "a/b-c=", "QwErTyUiOp", "7391", "xK9"]
+    texts = ["".join(r.choices(parts, k=r.randint(0, 60))) for _ in range(150)] + ["", "token: abcdefgh " * 700]
+    texts.append(" ".join("".join(r.choices("abcXYZ012389_/+", k=30)) for _ in range(3000)))
+    df = spark.createDataFrame([(t, "x") for t in [None, *texts, *texts[:9]]], "text string, spans string")
+    spans = secret_scan.secret_spans(secret_scan.shaped_spans(F.col("text")), secret_scan.entropy_spans(F.col("text")))
+    for text, found in df.select("text", spans.alias("found")).collect():
+        assert [tuple(s) for s in found or []] == plain_secrets(text or "")
+    assert df.limit(0).select(spans).count() == 0
+
+
 def test_secrets_by_shape_and_entropy(spark):
     # Invented credentials.
     texts = ['é Password = "abcdefgh1"; token: secret: abcdefghij', "AKIA" + "Q" * 12, "0f" * 16, "kJ8dR2mXw9QpL5vTz3Yb7NcH", "plain words"]
@@ -128,7 +163,7 @@ def test_wordwise_tokens_equal_those_of_the_whole_text():
 
     definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
     plain, ours, r = Tokenizer.from_str(definition), packing.WordwiseTokenizer(definition), random.Random(4)
-    parts = ["a", " ", "\n", "b.", "é", "5", "'s", "\t", "\xa0", "²", "!", " x", "_", "\x1c", " word,"]
+    parts = ["a", " ", "\n", "b.", "é", "5", "'s", "\t", "\xa0", "²", "!", " x", "_", "\x1c", " word,", "<|endoftext|>"]
     for _ in range(3000):
         text = "".join(r.choice(parts) for _ in range(r.randint(0, 12)))
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
@@ -141,7 +176,11 @@ def test_languages_of_held_out_texts(spark):
     rows = [(i, text(lang), lang) for i, lang in enumerate(["aa", "bb"] * 20)] + [(99, None, "aa"), (98, "x", None)]
     trees = language.learn_contexts(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     assert [trees.predict(text(lang))[0] for lang in ("aa", "bb")] == ["aa", "bb"]
-    assert trees.predict("123 !") == trees.predict(None) == ("und", 0.0)
+    assert trees.predict("123 !") == trees.predict(None) == trees.predict("½ ² 5") == ("und", 0.0)
+    odd = spark.createDataFrame([(None, "x"), ("", "x"), (text("aa") * 500, "x"), (text("bb"), "x")] * 2, "text string, lang string")
+    found = odd.select(language.predicted_language(spark, F.col("text"), trees).alias("found"))
+    assert [r.found.lang for r in found.collect()] == ["und", "und", "aa", "bb"] * 2
+    assert odd.limit(0).select(language.predicted_language(spark, F.col("text"), trees)).count() == 0
 
 
 def test_toxicity_tolerates_inserted_characters():
@@ -153,6 +192,18 @@ def test_toxicity_tolerates_inserted_characters():
     assert [s >= toxicity.REJECTED for s in scores] == [True, True, True, False, False, False]
 
 
+def test_insults_in_scripts_with_many_letters_are_seen():
+    # The insult and the words around it are random letters.
+    r = random.Random(9)
+    letters = [chr(c) for c in range(0x4E00, 0x4E00 + 400)]
+    insult = "".join(letters[200:206])
+    text = lambda *extra: " ".join(["".join(r.choices(letters, k=5)) for _ in range(20)] + list(extra))
+    texts = [text(insult) if i % 2 else text() for i in range(300)]
+    model = toxicity.ToxicityModel(texts, np.arange(300) % 2 == 1)
+    assert np.mean([model.score(text(insult)) >= toxicity.REJECTED for _ in range(50)]) > 0.9
+    assert np.mean([model.score(text()) >= toxicity.REJECTED for _ in range(50)]) < 0.1
+
+
 def test_main_text_leaves_page_furniture_out():
     page = (
         "<title>T</title><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies for many good reasons.</div>"
@@ -203,6 +254,45 @@ def test_articles_in_hidden_elements_and_comments_stay_out(around):
     assert main_text.extract(page, main_text.trained_tree()) == ""
 
 
+@pytest.mark.parametrize(
+    "name",
+    "site-footer page-footer main-menu site-header sidebar-left cookie-law-info gdpr-message post-comments user-comment "
+    "siteFooter reader-comments cookie-banner share-buttons widget-area".split(),
+)
+def test_named_furniture_stays_out(name):
+    # The page is made up for the test.
+    aside = "Here stands a paragraph of nineteen words that has nothing to do with the article which came just before it."
+    page = f"<h1>The mill</h1><p>It still stands.</p><div class='{name}'><p>{aside}</p></div>"
+    assert main_text.extract(page, main_text.trained_tree()) == "The mill\nIt still stands."
+    page = f"<article><h1>The mill</h1><p>It still stands.</p></article><div id='{name}'><p>{aside}</p></div>"
+    assert main_text.extract(page, main_text.trained_tree()) == "The mill\nIt still stands."
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p>It still stands.</p>", "It still stands."),
+        ("<article><p>Mills:</p><ul><li><a href=/a>Old mill</a><li><a href=/b>New mill</a></ul></article>", "Mills:\nOld mill\nNew mill"),
+        ("<nav><a href=/>Home</a></nav><h1>The old mill</h1><p>It was built in stone.</p>", "The old mill\nIt was built in stone."),
+        ("<div class='layout-with-sidebar'><h2>One</h2><p>Two three four.</p></div>", "One\nTwo three four."),
+        ("<ul><li><a href=/>Home</a><li><a href=/b>About us</a></ul><p>It still stands.</p>", "It still stands."),
+        ("<article><header class='entry-header'><h1>Head</h1></header><p>Text.</p></article>", "Head\nText."),
+    ],
+)
+def test_short_and_linked_lines_of_the_page_text_stay(page, text):
+    assert main_text.extract(page, main_text.trained_tree()) == text
+
+
+def test_page_texts_on_a_table(spark):
+    # Pages are made up for the test; the second column is named like the result.
+    rows = [(None, "x"), ("", "x"), ("<nav>menu</nav>", "x"), ("<article><p>One&nbsp;two</p></article>", "x")] * 2
+    rows.append(("<article>" + "<p>word word</p>" * 20_000 + "</article>", "x"))
+    pages = spark.createDataFrame(rows, "html string, text string")
+    found = [r[0] for r in pages.select(main_text.main_text(F.col("html"))).collect()]
+    assert found == ["", "", "", "One two"] * 2 + ["\n".join(["word word"] * 20_000)]
+    assert pages.limit(0).select(main_text.main_text(F.col("html"))).count() == 0
+
+
 def test_fingerprint_groups_match_all_pairs(spark):
     r = random.Random(7)
     base = [r.choices("abcdefgh", k=60) for _ in range(40)]
@@ -259,6 +349,20 @@ def test_repeated_passages_of_an_empty_table(spark):
     assert repeated_passages.remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_texts_under_one_id_are_judged_separately(spark):
+    import corpus_pipeline
+
+    r = random.Random(11)
+    one, two, three = (" ".join("".join(r.choices("aeiourst", k=6)) for _ in range(80)) for _ in range(3))
+    rows = [(5, one), (5, one), (5, two), (7, two), (3, three), (5, three), (None, one), (8, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, fp string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = Counter((row.doc_id, row.text) for row in kept.collect())
+    texts = Counter(text or "" for _, text in found.elements())
+    assert found[3, three] == found[None, one] == 1 and texts == {one: 2, two: 1, three: 1, "": 1}
+
+
 def test_pipeline_takes_odd_and_empty_tables(spark, scratch_dir):
     import corpus_pipeline
 
