@@ -12,6 +12,7 @@ the tables ``labels`` and ``benchmark``. Stages keep all columns of the document
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -39,13 +40,30 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return docs.where(toxicity.toxicity(spark, F.col("text"), model) < toxicity.REJECTED)
 
 
+def _with_row_id(docs: DataFrame) -> DataFrame:
+    """The documents with ``__id``: their id, or a larger number of its own for every further text under one id."""
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    texts = docs.groupBy("doc_id").agg(F.min(text).alias("__first"), F.max(text).alias("__last"))
+    several = texts.where("__first <> __last").select("doc_id", "__first").checkpoint()
+    if several.isEmpty():
+        return docs.withColumn("__id", F.col("doc_id"))
+    own = F.xxhash64("doc_id", text).bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    further = F.coalesce(F.col("__first") != text, F.lit(False))
+    return docs.join(several, "doc_id", "left").withColumn("__id", F.when(further, own).otherwise(F.col("doc_id")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group. Rows that share an id count as one document; those without one stay."""
-    groups = simhash.near_duplicate_groups(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("__row", once).where("__row = 1").drop("__row")
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """The document with the smallest id of each group.
+
+    Of rows with the same id and text one stays; different texts under one id are documents of their own.
+    Rows without an id stay.
+    """
+    named = _with_row_id(docs.where("doc_id is not null"))
+    groups = simhash.near_duplicate_groups(named, id_col="__id")
+    first = groups.where("__id = component_id").select("__id").distinct()
+    once = F.row_number().over(Window.partitionBy("__id").orderBy("__id"))
+    kept = named.join(first, "__id", "left_semi").withColumn("__row", once).where("__row = 1")
+    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,8 +91,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the checkpoint folder and read again."""
+    """Apply all stages to ``documents``; each result is written to the checkpoint folder and read again.
+
+    Only a session on one machine may leave that folder unset; it gets a temporary one.
+    """
     if not spark.sparkContext.getCheckpointDir():
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
     folder = f"{spark.sparkContext.getCheckpointDir()}/corpus-{uuid.uuid4()}"
     docs = _table(spark, sf_dir, "documents")
