@@ -27,8 +27,6 @@ class ShopConfig:
     range_end: _dt.date = _dt.date(2025, 12, 31)
     # Date written into a deposit note when no earlier deposit exists.
     no_deposit_date: _dt.date = _dt.date(1900, 1, 1)
-    # Largest rule list that is shipped to every task with the plan.
-    max_inline_rules: int = 20000
 
 
 DEFAULT = ShopConfig()
