@@ -8,24 +8,20 @@ Three classifiers with deliberately different semantics:
   first), then longest pattern in bytes, then lowest id; ``Unclassified`` else.
 * ``all``    - same test as ``best``, one row per matching rule (fans out).
 
-Rules are indexed by three characters that every description they match must
-hold, the rarest among the rules. A description is tested only against the rules
-listed under its own characters. The index is built by Spark and shipped with the plan,
-so each debit is classified where it is read: no join, no shuffle of the debits.
+The rule list is a small dimension. It is turned into one sorted array by an
+uncorrelated scalar subquery, evaluated once per query and shipped with the plan,
+and every debit is tested against it inside its own task: no join, no shuffle of
+the debits. Every executor holds the whole list, and a debit's work grows with it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shopledger.config import DEFAULT, ShopConfig
 from shopledger.functions.text import fold
 
-# Places of the rule index. Place 0 lists the rules that every description is tested against.
-PLACES = 1 << 14
-
 
 def _rule_structs(rules: DataFrame, mode: str) -> DataFrame:
     """Rules as sortable structs: the sort key first, then the match fields."""
@@ -34,7 +30,6 @@ def _rule_structs(rules: DataFrame, mode: str) -> DataFrame:
         key = [F.col("id").alias("k1")]
         pat = F.lower(pattern)
         wild = F.lit(False)
-        parts = F.array(pat)
     else:
         key = [
             F.col("priority").isNotNull().alias("k1"),
@@ -46,60 +41,26 @@ def _rule_structs(rules: DataFrame, mode: str) -> DataFrame:
         wild = folded.rlike("[%_]")
         # Backslashes are literal in rule patterns; LIKE uses them as the escape.
         pat = F.when(wild, F.concat(F.lit("%"), F.regexp_replace(folded, r"\\", r"\\\\"), F.lit("%"))).otherwise(folded)
-        # What stands between wildcards stands in every matching description as it is.
-        parts = F.split(folded, "[%_]")
     return rules.filter(pattern.isNotNull()).select(
-        F.struct(*key, F.col("id").alias("rule_id"), "category", pat.alias("pat"), wild.alias("wild")).alias("r"),
-        parts.alias("parts"),
+        F.struct(*key, F.col("id").alias("rule_id"), "category", pat.alias("pat"), wild.alias("wild")).alias("r")
     )
 
 
-def _triples(text: Column) -> Column:
-    """Every three consecutive characters of a text, overlaps included."""
-    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1)
-
-
-def _place(triple: Column) -> Column:
-    return (F.pmod(F.xxhash64(triple), F.lit(PLACES)) + 1).cast("int")
+def _with_rules(df: DataFrame, rules: DataFrame, mode: str, name: str = "_rules") -> DataFrame:
+    """Attach the sorted rule list as the array column ``name``.
 
-
-def _rule_index(rules: DataFrame, mode: str) -> Column:
-    """The rules as one array of lists, as an uncorrelated scalar subquery.
-
-    A rule stands in the list of its triple that the fewest rules share; a rule
-    without three literal characters in a row stands in list 0.
+    It is an uncorrelated scalar subquery, computed once and shipped to every task with the plan.
     """
-    structs = _rule_structs(rules, mode)
-    triples = F.array_distinct(F.flatten(F.transform("parts", _triples)))
-    spread = structs.select("r", F.size(triples).alias("n"), F.explode_outer(triples).alias("triple"))
-    shared = spread.withColumn("sharing", F.count("triple").over(Window.partitionBy("triple")))
-    # Equal rules stay as many as they are: each brought one row for each of its triples.
-    copies = (F.count(F.lit(1)) / F.greatest(F.max("n"), F.lit(1))).cast("int")
-    placed = shared.groupBy("r").agg(F.min_by("triple", F.struct("sharing", "triple")).alias("triple"), copies.alias("copies"))
-    lists = placed.groupBy(F.when(F.col("triple").isNull(), 0).otherwise(_place(F.col("triple"))).alias("place")).agg(
-        F.flatten(F.collect_list(F.array_repeat("r", F.col("copies")))).alias("rules")
-    )
-    filled = lists.agg(F.sort_array(F.collect_list(F.struct("place", "rules"))).alias("filled"))
-    none = F.array().cast(T.ArrayType(structs.schema["r"].dataType))
+    return df.withColumn(name, _rule_structs(rules, mode).agg(F.sort_array(F.collect_list("r"))).scalar())
 
-    def place_of(i: Column) -> Column:
-        return F.coalesce(F.get("filled", i)["place"], F.lit(PLACES + 1))
 
-    with_gaps = F.transform(
-        "filled", lambda e, i: F.concat(F.array(e["rules"]), F.array_repeat(none, place_of(i + 1) - e["place"] - 1))
-    )
-    return filled.select(F.concat(F.array_repeat(none, place_of(F.lit(0))), F.flatten(with_gaps)).alias("index")).scalar()
-
-
-def _matching(index: Column, desc: Column) -> Column:
-    """All rules that match a description, in no particular order."""
-    places = F.array_append(F.array_distinct(F.transform(_triples(desc), _place)), F.lit(0))
-    likely = F.flatten(F.transform(places, lambda p: F.get(index, p)))
-    return F.filter(likely, lambda r: F.when(r["wild"], F.like(desc, r["pat"])).otherwise(desc.contains(r["pat"])))
+def _matches(desc: Column, r: Column) -> Column:
+    return F.when(r["wild"], F.like(desc, r["pat"])).otherwise(desc.contains(r["pat"]))
 
 
-def _winner(index: Column, desc: Column) -> Column:
-    return F.array_min(_matching(index, desc))
+def _winner(desc: Column, rules: str = "_rules") -> Column:
+    """The first matching rule of the sorted list."""
+    return F.get(F.filter(rules, lambda r: _matches(desc, r)), 0)
 
 
 def _as_rows(win: Column, outer: bool) -> Column:
@@ -112,17 +73,13 @@ def current_debits(bank: DataFrame) -> DataFrame:
     return bank.filter(F.col("transaction_type") == "debit")
 
 
-def _folded_debits(bank: DataFrame) -> DataFrame:
-    return current_debits(bank).withColumn("_desc", fold(F.col("description")))
-
-
 def classify_best_match(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """Every current debit with the category of its best rule, or ``Unclassified``."""
-    debits = _folded_debits(bank).withColumn("_rules", _rule_index(rules, "best"))
+    debits = _with_rules(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "best")
     # The winner comes out of a one-element generator, so a later filter on the
     # category stays above it instead of repeating the rule scan in the filter.
     won = debits.select(
-        "id", "account_id", "transaction_date", "description", "amount", _as_rows(_winner(F.col("_rules"), F.col("_desc")), outer=True)
+        "id", "account_id", "transaction_date", "description", "amount", _as_rows(_winner(F.col("_desc")), outer=True)
     )
     return won.select(
         "id",
@@ -139,8 +96,8 @@ def rule_coverage(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT)
 
     Rules that never win are listed with zero, so the rule list can be pruned.
     """
-    debits = _folded_debits(bank).withColumn("_rules", _rule_index(rules, "best"))
-    won = debits.select("amount", _as_rows(_winner(F.col("_rules"), F.col("_desc")), outer=False)).select(
+    debits = _with_rules(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "best")
+    won = debits.select("amount", _as_rows(_winner(F.col("_desc")), outer=False)).select(
         F.col("w.rule_id").alias("id"), "amount"
     )
     counts = won.groupBy("id").agg(F.count(F.lit(1)).alias("debits"), F.sum(F.abs("amount")).cast("decimal(22,2)").alias("total"))
@@ -165,9 +122,10 @@ def classify_all_matches(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DE
 
 def all_match_rows(bank: DataFrame, rules: DataFrame, cfg: ShopConfig = DEFAULT) -> DataFrame:
     """``classify_all_matches`` with the debit's description kept, for listings."""
-    debits = _folded_debits(bank).withColumn("_rules", _rule_index(rules, "all"))
+    debits = _with_rules(current_debits(bank).withColumn("_desc", fold(F.col("description"))), rules, "all")
+    hits = F.filter("_rules", lambda r: _matches(F.col("_desc"), r))
     rows = debits.select(
-        "id", "account_id", "transaction_date", "description", "amount", F.explode_outer(_matching(F.col("_rules"), F.col("_desc"))).alias("r")
+        "id", "account_id", "transaction_date", "description", "amount", F.explode_outer(hits).alias("r")
     )
     return rows.select(
         "id",
@@ -199,8 +157,8 @@ def first_match(pending: DataFrame, rules: DataFrame) -> DataFrame:
 
 def with_first_match(rows: DataFrame, rules: DataFrame, name: str) -> DataFrame:
     """The rows with their first matching rule as the struct column ``name``, null if none matches. Also works on streams."""
-    indexed = rows.withColumn("_desc", F.lower(F.coalesce("description", F.lit("")))).withColumn("_rules", _rule_index(rules, "first"))
-    return indexed.select(*rows.columns, _winner(F.col("_rules"), F.col("_desc")).alias(name))
+    listed = _with_rules(rows.withColumn("_desc", F.lower(F.coalesce("description", F.lit("")))), rules, "first")
+    return listed.select(*rows.columns, _winner(F.col("_desc")).alias(name))
 
 
 def classify_first_match(bank: DataFrame, rules: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -222,9 +180,11 @@ def reclassify_after_rule_changes(
     bank: DataFrame, rules_before: DataFrame, rules_after: DataFrame, cfg: ShopConfig = DEFAULT
 ) -> DataFrame:
     """Best-match category of every current debit under two rule lists, and whether it changed."""
-    debits = _folded_debits(bank).withColumn("_before", _rule_index(rules_before, "best")).withColumn("_after", _rule_index(rules_after, "best"))
-    before = F.coalesce(_winner(F.col("_before"), F.col("_desc"))["category"], F.lit(cfg.unclassified))
-    after = F.coalesce(_winner(F.col("_after"), F.col("_desc"))["category"], F.lit(cfg.unclassified))
+    debits = current_debits(bank).withColumn("_desc", fold(F.col("description")))
+    debits = _with_rules(debits, rules_before, "best", "_before")
+    debits = _with_rules(debits, rules_after, "best", "_after")
+    before = F.coalesce(_winner(F.col("_desc"), "_before")["category"], F.lit(cfg.unclassified))
+    after = F.coalesce(_winner(F.col("_desc"), "_after")["category"], F.lit(cfg.unclassified))
     out = debits.select(
         "id", "account_id", before.alias("category_before"), after.alias("category_after")
     )
