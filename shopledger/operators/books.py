@@ -1,4 +1,4 @@
-"""Are the books complete: months restated after their close, and days that no imported file covers."""
+"""Are the books complete: months restated after their close, days that no imported file covers, and statements that do not add up."""
 
 from __future__ import annotations
 
@@ -107,3 +107,27 @@ def find_missing_files(bank: DataFrame, terminal: DataFrame, sales: DataFrame) -
     group = ["kind", "account_id", "unit"]
     files = rows.groupBy(*group, "file").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     return uncovered_days(files, group)
+
+
+def statement_balance_breaks(rows: DataFrame) -> DataFrame:
+    """Imported statement lines whose balance did not move by their amount.
+
+    Such a line was signed wrongly, or lines before it were lost or repeated. Takes signed rows with their
+    ``balance``. Statements that list the newest line first are read from the bottom. The first line of a
+    statement has nothing to be compared with; neither has a line without a balance, nor the one after it.
+    """
+    lines = Window.partitionBy("file_id").orderBy("line_no")
+    whole = lines.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    newest_first = F.first("movement_date").over(whole) > F.last("movement_date").over(whole)
+    before = F.when(newest_first, F.lead("balance").over(lines)).otherwise(F.lag("balance").over(lines))
+    changed = rows.withColumn("balance_change", (F.col("balance") - before).cast(TOTAL))
+    return changed.filter(F.col("balance_change") != F.col("amount")).select(
+        "file_id",
+        "path",
+        "line_no",
+        "account_id",
+        "movement_date",
+        "amount",
+        "balance_change",
+        (F.col("balance_change") - F.col("amount")).cast(TOTAL).alias("unexplained"),
+    )

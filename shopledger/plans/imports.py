@@ -124,6 +124,12 @@ def find_missing_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def audit_statement_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Statement lines that disagree with the statement's own running balance: money lost, repeated or signed wrongly on import."""
+    parsed = landing.parse_bank_lines(read_table(spark, root, "statement_files"))
+    return books.statement_balance_breaks(landing.bank_rows(parsed, "balance"))
+
+
 def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every bank, terminal and workbook line that the imports leave out, with the reason."""
     return landing.rejected_lines(

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopledger.functions.dates import filter_month_range
 from shopledger.operators import classify, expenses, matching, rules
 from shopledger.plans import imports, reports
 from shopledger.sources.tables import (
     LEDGER_TABLES,
     export_report as write_report,
+    materialize,
     open_ledger_tables as open_tables,
     read_table,
     table_path,
@@ -168,6 +171,45 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     return _outputs(spark, written)
 
 
+def export_period_charts(
+    spark: SparkSession, root: str, start_month: str | None = "2023-01", end_month: str | None = "2024-12", out: str | None = None
+) -> DataFrame:
+    """Write the data of the five charts for a span of months, one dataset each, and return all their points.
+
+    Months are ``yyyy-MM`` and inclusive; without one the span is open on that side. Ranks and moving
+    averages see nothing outside the span.
+    """
+    out = out or job_folder(spark, "charts")
+    sales = filter_month_range(reports.current_sales(spark, root), "sale_date", start_month, end_month)
+    # Kept, as all charts read it.
+    bank = materialize(filter_month_range(reports.current_bank(spark, root), "transaction_date", start_month, end_month))
+    classified = classify.classified_debits(read_table(spark, root, "rule_assignments"), bank)
+    top = expenses.top_debit_categories(expenses.debit_summary_by_category(classified), reports.TOP_K)
+    by_category = expenses.category_month_pivot(classified)
+    charts = {
+        "daily_reconciliation": _points(
+            matching.daily_reconciliation(sales, bank), F.date_format("date", "yyyy-MM-dd"), "sales", "bank", "difference"
+        ),
+        "debit_categories_top10": _points(top.withColumn("total", F.abs("total")), F.col("category"), "total"),
+        "monthly_debits": _points(expenses.monthly_debits(bank), F.col("month"), "total"),
+        "stacked_debit_categories": by_category.select(
+            "account_id", F.col("month").alias("x"), F.col("category").alias("series"), F.col("total").cast("double").alias("value")
+        ),
+        "debit_vs_credit_rolling": _points(
+            expenses.rolling_debit_credit(expenses.debit_credit_pivot(bank)), F.col("month"), "debit", "credit", "debit_avg", "credit_avg"
+        ),
+    }
+    _run_together(*[lambda name=name, df=df: write_report(df, f"{out}/{name}", "parquet") for name, df in charts.items()])
+    written = [spark.read.parquet(f"{out}/{name}").select(F.lit(name).alias("chart"), "*") for name in charts]
+    return reduce(DataFrame.unionByName, written)
+
+
+def _points(rows: DataFrame, x: Column, *series: str) -> DataFrame:
+    """One chart point for each row and series; a null value keeps its point."""
+    values = rows.select("account_id", x.alias("x"), *(F.col(name).cast("double").alias(name) for name in series))
+    return values.unpivot(["account_id", "x"], list(series), "series", "value")
+
+
 def write_rule_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Apply the logged rule changes to the rule list and write the resulting rule table."""
     out = out or job_folder(spark, "rules")

@@ -227,8 +227,8 @@ def parse_bank_lines(statement_files: DataFrame) -> DataFrame:
     ).withColumn("reason", _rejection(fields, "movement_date", "amount"))
 
 
-def bank_rows(parsed: DataFrame) -> DataFrame:
-    """Signed rows of parsed statement lines; signs are inferred from the balance column in file order."""
+def bank_rows(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Signed rows of parsed statement lines; signs are inferred from the balance column in file order. ``keep`` may name ``balance``."""
     return derive_transaction_type(infer_amount_sign(parsed.filter(F.col("reason").isNull()), "file_id")).select(
         "file_id",
         "received_at",
@@ -240,6 +240,7 @@ def bank_rows(parsed: DataFrame) -> DataFrame:
         "description",
         "amount",
         "transaction_type",
+        *keep,
     )
 
 

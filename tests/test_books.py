@@ -107,3 +107,34 @@ def test_rejected_workbook_rows_name_the_first_reason(spark):
     assert {(row.source_id, row.line_no, row.reason, row.content) for row in found} == {
         (2, 3, "date", None), (3, 4, "method", None), (4, 5, "amount", None)
     }
+
+
+def test_balance_breaks_of_made_up_statements(spark):
+    def lines(file_id, *rows):
+        return [(file_id, "s.csv", i, 1, date(2024, 1, day), amount and Decimal(amount), bal and Decimal(bal)) for i, (day, amount, bal) in enumerate(rows, 5)]
+
+    rows = lines(1, (1, 5, 100), (2, 10, 110), (3, -20, 70), (3, 1, 71))  # 20 more left than line 7 says
+    rows += lines(2, (3, 4, 114), (2, 10, 110), (1, 5, 100))  # newest first, adds up
+    rows += lines(3, (3, 5, 114), (2, 10, 110), (1, 5, 100))  # newest first, the top line is wrong
+    rows += lines(4, (1, 5, 100), (2, 10, None), (3, 10, 500), (4, 1, 502))  # no balance: not bridged
+    rows += lines(5, (1, 5, 100))
+    schema = "file_id long, path string, line_no int, account_id long, movement_date date, amount decimal(12,2), balance decimal(12,2)"
+    found = books.statement_balance_breaks(spark.createDataFrame(rows, schema)).collect()
+    assert {(r.file_id, r.line_no, int(r.balance_change), int(r.unexplained)) for r in found} == {(1, 7, -40, -20), (3, 5, 4, -1), (4, 8, 2, 1)}
+
+
+def test_balance_breaks_of_landed_statements(spark, root):
+    parsed = landing.parse_bank_lines(read_table(spark, root, "statement_files"))
+    files = defaultdict(list)
+    for row in landing.bank_rows(parsed, "balance").collect():
+        files[row.file_id].append(row)
+    want = set()
+    for rows in files.values():
+        rows.sort(key=lambda row: row.line_no)
+        if rows[0].movement_date > rows[-1].movement_date:
+            rows.reverse()
+        for before, row in zip(rows, rows[1:]):
+            if None not in (before.balance, row.balance) and row.balance - before.balance != row.amount:
+                want.add((row.file_id, row.line_no, row.balance - before.balance - row.amount))
+    found = imports.audit_statement_balances(spark, root).collect()
+    assert {(row.file_id, row.line_no, row.unexplained) for row in found} == want and len(found) == len(want)
