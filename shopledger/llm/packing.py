@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -35,7 +36,7 @@ POOL_TOKENS = 8_000_000
 # Windows with more free room than this are cut at powers of two.
 MOST_PADDING = 32
 # Distinct words whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 # Where byte-level BPE vocabularies of this family split a text before merging.
 _PARTS = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -56,7 +57,9 @@ class WordwiseTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        # Ids of words after a blank, and of parts that stand by themselves.
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         # The printable character that stands for each byte in the vocabulary.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in set(printable)]
@@ -67,34 +70,49 @@ class WordwiseTokenizer:
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, piece: str) -> bytes:
-        """Ids of a piece that isn't remembered yet; its words and marks are remembered by themselves."""
-        known = self.known
-        parts = [piece] if piece[1:].isalpha() and (piece[0] == " " or piece[0].isalpha()) else _PARTS.findall(piece)
+    def _encode(self, part: str) -> bytes:
+        """Ids of one part as the vocabulary splits texts, a leading blank included."""
+        if part.isascii() and part.isprintable():
+            shown = part.replace(" ", self.shown[32])
+        else:
+            shown = part.encode().decode("latin-1").translate(self.table)
+        return array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+
+    def _learn(self, known: dict[str, bytes], key: str, piece: str) -> bytes:
+        """Ids of a piece that ``known`` lacks; its words and marks are remembered by themselves."""
+        parts = [piece] if key.isalpha() else _PARTS.findall(piece)
         if len(parts) > 1:
-            ids = b"".join([known.get(part) or self._learn(part) for part in parts])
+            ids = b"".join([self._after_blank(p[1:]) if p[0] == " " and len(p) > 1 else self._bare(p) for p in parts])
         else:
-            if piece.isascii() and piece.isprintable():
-                shown = piece.replace(" ", self.shown[32])
-            else:
-                shown = piece.encode().decode("latin-1").translate(self.table)
-            ids = array("I", [t.id for t in self.model.tokenize(shown)]).tobytes()
+            ids = self._encode(piece)
         if len(known) < REMEMBERED:
-            known[piece] = ids
+            known[key] = ids
         return ids
 
+    def _after_blank(self, word: str) -> bytes:
+        return self.words.get(word) or self._learn(self.words, word, " " + word)
+
+    def _bare(self, part: str) -> bytes:
+        return self.parts.get(part) or self._learn(self.parts, part, part)
+
     def ids(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         if "  " in text or "\xa0" in text or any(token in text for token in self.added):
             return self._whole(text)
-        first, *rest = text.split(" ")
-        pieces = [first, *map(" ".__add__, rest)]
-        found = list(map(self.known.get, pieces))
+        words = text.split(" ")
+        found = list(map(self.words.get, words))
+        found[0] = self._bare(words[0])
         if None in found:
-            found = [self._learn(p) if ids is None else ids for p, ids in zip(pieces, found, strict=True)]
+            found = [self._after_blank(word) if ids is None else ids for word, ids in zip(words, found, strict=True)]
         return b"".join(found)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordwiseTokenizer:
+    """One tokenizer for all tasks of a worker process, so that each word is looked up once, not once a task."""
+    return WordwiseTokenizer(definition)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, under a segment tree that knows which capacities occur."""
 
@@ -203,7 +221,7 @@ def pack(
     arrow_schema = to_arrow_schema(schema)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordwiseTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         sequence_id = TaskContext.get().partitionId() << 40
         names: list = []
         ids: list[bytes] = []

@@ -169,6 +169,14 @@ def test_wordwise_tokens_equal_those_of_the_whole_text():
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_a_worker_looks_up_each_word_once():
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").read_text()
+    first, later = packing._tokenizer(definition), packing._tokenizer("".join([definition[:9], definition[9:]]))
+    ids = first.ids("Uma zorvaleta, outra zorvaleta.")
+    assert later is first and later.ids("Uma zorvaleta, outra zorvaleta.") == ids
+    assert {"zorvaleta", "outra", "zorvaleta,", "zorvaleta."} <= set(later.words)
+
+
 def test_languages_of_held_out_texts(spark):
     words = {"aa": ["thon", "ering", "with", "that"], "bb": ["cion", "para", "ñado", "los"]}
     r = random.Random(5)
