@@ -45,6 +45,12 @@ def serialize_report(df: DataFrame, money_cols=()) -> DataFrame:
     return shown.select(F.to_json(F.struct(*shown.columns)).alias("json"))
 
 
+def monthly_category_sums(classified: DataFrame) -> DataFrame:
+    """Classified debits added up per account, category and month, dated on its first day, for reports that need no finer rows."""
+    month = F.trunc("transaction_date", "month").alias("transaction_date")
+    return classified.groupBy("account_id", "category", month).agg(_total(F.sum("amount")).alias("amount"))
+
+
 def debit_summary_by_category(classified: DataFrame) -> DataFrame:
     """Signed total per account and stored category (a null category is its own group)."""
     return classified.groupBy("account_id", "category").agg(_total(F.sum("amount")).alias("total"))

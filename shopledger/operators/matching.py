@@ -9,6 +9,8 @@ of one account that holds much of the table is spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,20 +56,51 @@ def match_sales_to_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
+def _left_over(own: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows of ``own`` that find no partner in ``other``; both hold an id and the matching key.
+
+    Counts per key settle most rows. Only keys that both sides hold, ``own`` more often, need ranks.
+    Rows with a null in their key have no partner.
+    """
+    whole = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in _KEY])
+    keyed = own.filter(whole)
+    counts = (
+        keyed.select(*_KEY, F.lit(1).alias("_own"))
+        .unionByName(other.filter(whole).select(*_KEY, F.lit(0).alias("_own")))
+        .groupBy(*_KEY)
+        .agg(F.sum("_own").alias("_own"), F.count(F.lit(1)).alias("_all"))
+    )
+    rows = keyed.join(counts, _KEY)
+    others = F.col("_all") - F.col("_own")
+    contested = ranked(rows.filter((others > 0) & (F.col("_own") > others)), _KEY, "id", "k").filter(F.col("k") > others)
+    return reduce(
+        DataFrame.unionByName, [f.select("id", *_KEY) for f in (own.filter(~whole), rows.filter(others == 0), contested)]
+    )
+
+
+def _sale_keys(sales: DataFrame) -> DataFrame:
+    return sales.select("id", "account_id", F.col("sale_date").alias("date"), "amount")
+
+
 def unmatched_sales(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Sales left without a credit after matching."""
-    return reconcile(sales, bank).filter(F.col("bank_id").isNull()).select("sale_id", "account_id", "date", "amount")
+    left = _left_over(_sale_keys(sales), bank_credits(bank).withColumnRenamed("bank_id", "id"))
+    return left.select(F.col("id").alias("sale_id"), *_KEY)
 
 
 def unmatched_credits(sales: DataFrame, bank: DataFrame) -> DataFrame:
     """Credits left unpaired, only on account-days that have a sale."""
-    alone = _with_sale_day(reconcile(sales, bank).filter(F.col("sale_id").isNull()), sales)
-    return alone.filter("sale_day").select("bank_id", "account_id", "date", "amount")
+    left = _left_over(bank_credits(bank).withColumnRenamed("bank_id", "id"), _sale_keys(sales))
+    return _with_sale_day(left, sales).filter("sale_day").select(F.col("id").alias("bank_id"), *_KEY)
 
 
 def duplicate_credits(bank: DataFrame) -> DataFrame:
     """Credits after the first (in id order) with the same account, value date and amount (a null date is one group)."""
-    return ranked(bank_credits(bank), _KEY, "bank_id", "k").filter(F.col("k") > 1).select("bank_id", "account_id", "date", "amount")
+    credits = bank_credits(bank)
+    repeated = credits.groupBy(*_KEY).agg(F.min("bank_id").alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
+    repeated = repeated.toDF(*(f"_same_{c}" for c in _KEY), "_first", "_n")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_same_{c}")) for c in _KEY])
+    return credits.join(repeated, same & (F.col("bank_id") > F.col("_first"))).select("bank_id", *_KEY)
 
 
 def reconciliation_counts(sales: DataFrame, bank: DataFrame) -> DataFrame:

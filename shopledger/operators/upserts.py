@@ -76,14 +76,19 @@ def upsert_bank_movements(rows: DataFrame) -> DataFrame:
     type, source file and load time from its last. Two genuine transactions that
     share a key collapse into one, as overlapping statements cannot be told apart.
     """
-    keyed = rows.select(*BANK_COLUMNS, fold_key(F.col("description")).alias("_desc_key"))
-    return _merge(
+    # Most descriptions are their key in capitals; those are made from it again, not shuffled beside it.
+    capitals = F.upper("_desc_key")
+    keyed = rows.select(*BANK_COLUMNS, fold_key(F.col("description")).alias("_desc_key")).withColumn(
+        "description", F.when(F.col("description") != capitals, F.col("description"))
+    )
+    merged = _merge(
         keyed,
         ["account_id", "transaction_date", "amount", "_desc_key"],
         ["id", "movement_date", "account_id", "transaction_date", "amount"],
         ["id", "description", "transaction_type", "source_file", "loaded_at"],
-        BANK_COLUMNS,
+        [*BANK_COLUMNS, "_desc_key"],
     )
+    return merged.withColumn("description", F.coalesce("description", capitals)).select(*BANK_COLUMNS)
 
 
 def upsert_till_sales(rows: DataFrame) -> DataFrame:

@@ -151,7 +151,8 @@ def run_batch_reports(spark: SparkSession, root: str, out: str | None = None) ->
     write_table(stored.unionByName(new), table_path(ledger, "rule_assignments"))
     assignments = read_table(spark, ledger, "rule_assignments")
 
-    classified = classify.classified_debits(assignments, bank)
+    # Kept, as three outputs add up stored categories; sums of months give the same totals as single debits.
+    classified = materialize(expenses.monthly_category_sums(classify.classified_debits(assignments, bank)))
     summary = expenses.debit_summary_by_category(classified)
     pivot = expenses.debit_credit_pivot(bank)
     outputs = {

@@ -174,7 +174,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     """
     if cluster_by:
         df = df.sortWithinPartitions(*cluster_by)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -192,7 +192,7 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv", mode: str = "error
     elif fmt == "json":
         writer.json(path)
     elif fmt == "parquet":
-        writer.parquet(path)
+        writer.option("compression", "zstd").parquet(path)
     else:
         raise ValueError(f"unsupported report format {fmt!r}")
 

@@ -59,3 +59,12 @@ def test_hot_account_ledger_and_matching_stay_whole(spark):
     assert cum.count() == 731
     last = cum.orderBy(F.desc("date")).first()
     assert last["accumulated"] == Decimal("0.00")
+
+
+def test_merged_rows_keep_the_spelling_of_descriptions(spark):
+    # Made-up spellings: capitals, accents, blanks, a letter whose capital form is longer, and none.
+    spellings = ["PAG LUZ", "Pag Água", " PAG GAS ", "straße", "STRASSE 2", "", "ÇA"]
+    day = dt.date(2025, 1, 2)
+    rows = [(i, 7, day, day, text, Decimal(i), "credit", None, None) for i, text in enumerate(spellings)]
+    merged = upserts.upsert_bank_movements(spark.createDataFrame(rows, _bank(spark, 1).schema))
+    assert {r["id"]: r["description"] for r in merged.collect()} == dict(enumerate(spellings))
