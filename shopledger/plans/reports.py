@@ -158,9 +158,10 @@ def restate_closed_months(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- settlements
 
 
-def trace_terminal_settlements(spark: SparkSession, root: str) -> DataFrame:
-    """For every card terminal and day, when the bank credited its takings."""
-    return settlements.trace_terminal_settlements(current_terminal(spark, root), current_bank(spark, root))
+def trace_terminal_settlements(spark: SparkSession, root: str, bank: DataFrame | None = None) -> DataFrame:
+    """For every card terminal and day, when the bank credited its takings; ``bank`` saves merging the bank table again."""
+    bank = current_bank(spark, root) if bank is None else bank
+    return settlements.trace_terminal_settlements(current_terminal(spark, root), bank)
 
 
 def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -172,10 +173,11 @@ def settlement_lag(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_sales_to_bank(spark: SparkSession, root: str) -> DataFrame:
     """For every till sale, the day its money reached the bank."""
+    bank = settlements.dated_credits(current_bank(spark, root))
     return settlements.trace_sales_to_bank(
         current_sales(spark, root),
-        current_bank(spark, root),
-        trace_terminal_settlements(spark, root),
+        bank,
+        trace_terminal_settlements(spark, root, bank),
         read_table(spark, root, "shops"),
     )
 

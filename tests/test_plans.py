@@ -60,3 +60,9 @@ def test_expense_drilldown_day_reaches_the_scan(spark, root, full_metadata):
     plan = reports.expense_day_drilldown(spark, root)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "EqualTo(transaction_date" in scan
+
+
+def test_sales_trace_merges_the_bank_table_once(spark, root, full_metadata):
+    # The merged credits are kept before the trace is planned, so its plan has no use for the table itself.
+    plan = reports.trace_sales_to_bank(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "terminal_movements" in plan and "bank_movements" not in plan

@@ -123,3 +123,18 @@ def test_every_sale_finds_its_way_to_the_bank(spark):
     )
     got = {row.sale_id: (row.banked_on, row.days) for row in found.collect()}
     assert got == {1: (day(4), 4), 2: (None, None), 3: (day(1), 1), 4: (None, None), 5: (day(6), 0)}
+
+
+def test_sales_without_a_day_method_or_account_stay_in_the_trace(spark):
+    ten = Decimal(10)
+    bank = [(1, 1, day(3), "DEPOSITO", ten, "credit"), (2, None, day(3), "DEPOSITO", ten, "credit"), (3, 1, None, "TRF", ten, "credit")]
+    shops = spark.createDataFrame([(1, ["31"])], "shop_id long, terminals array<string>")
+    sales = [
+        (1, 1, 1, None, "Dinheiro", ten),
+        (2, None, 1, day(0), "Dinheiro", ten),
+        (3, 1, 1, day(0), None, ten),
+        (4, 1, 1, day(0), "Dinheiro", None),
+    ]
+    for credits in (spark.createDataFrame(bank, BANK), settlements.dated_credits(spark.createDataFrame(bank, BANK))):
+        found = settlements.trace_sales_to_bank(spark.createDataFrame(sales, SALES), credits, traced(spark, [], bank), shops)
+        assert sorted((row.sale_id, row.banked_on) for row in found.collect()) == [(1, None), (2, None), (3, None), (4, day(3))]
