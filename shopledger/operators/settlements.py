settlement_lag: find each settlement's terminal day in one sort

Symptom: The settlement lag shuffled 362 MB for 0.10 GB of ledger tables, 3.6 times its input.
Evidence: Terminal days were grouped, sorted and joined back to the credits in three shuffles of about 30 MB each, the paid days were regrouped three times, and the terminal table was merged twice.
Fix: Takings and credits are sorted together once, so no join back is needed; paid days are grouped once per terminal and day; one merge of the terminal table serves both uses.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 851 -> 688 s, shuffle 4.05 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.54 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3823 -> 2728 s, shuffle 24.75 -> 18.18 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.25 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 977 -> 662 s, shuffle 3.86 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.54 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -33,11 +33,11 @@ def dated_credits(bank: DataFrame) -> DataFrame:
 
 
 def _paid_terminal_days(terminal: DataFrame, bank: DataFrame, cfg: ShopConfig) -> DataFrame:
-    """First credit date per account, terminal number, terminal day and exact amount.
+    """The different ``(amount, day)`` of the credits that pay each account, terminal number and terminal day.
 
-    An as-of join on numbers read from the descriptions. Terminal days and credit days are
-    first reduced to one row per key and day, so the window that looks back from each
-    credit day to the latest terminal day holds at most two rows for each day of the calendar.
+    An as-of join on numbers read from the descriptions: takings and credits of one exact amount at
+    one terminal number are sorted together by day, and each credit looks back to the latest takings.
+    Merged bank rows hold a description once a day, so such a group has few rows for each day.
     """
     description = F.coalesce("description", F.lit(""))
     numbers = F.array_distinct(
@@ -46,34 +46,36 @@ def _paid_terminal_days(terminal: DataFrame, bank: DataFrame, cfg: ShopConfig) -
     credits = bank.filter(
         (F.col("transaction_type") == "credit") & F.col("transaction_date").isNotNull() & description.contains(cfg.pos_marker)
     )
-    named = materialize(
-        credits.select("id", "account_id", "amount", F.col("transaction_date").alias("day"), F.explode(numbers).alias("number"))
+    named = credits.select(
+        "id",
+        "account_id",
+        "amount",
+        F.col("transaction_date").alias("day"),
+        F.lit(True).alias("credit"),
+        F.explode(numbers).alias("number"),
     )
-    key = ["account_id", "number", "amount"]
     takings = terminal.select(
+        F.lit(None).cast("bigint").alias("id"),
         "account_id",
-        without_leading_zeros(F.col("tpa_number")).alias("number"),
         F.explode(F.array("montante", "montante_liquido")).alias("amount"),
         F.col("data").alias("day"),
-        F.col("data").alias("taken"),
-    ).filter(F.col("amount").isNotNull())
-    days = takings.unionByName(named.select(*key, "day", F.lit(None).cast("date").alias("taken")))
-    back = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = (
-        days.groupBy(*key, "day")
-        .agg(F.max("taken").alias("taken"))
-        .withColumn("taken", F.last("taken", ignorenulls=True).over(back))
-        .filter(F.col("taken").isNotNull())
+        F.lit(False).alias("credit"),
+        without_leading_zeros(F.col("tpa_number")).alias("number"),
+    ).filter(F.col("amount").isNotNull() & F.col("number").isNotNull() & F.col("day").isNotNull())
+    # In day order, a window's default frame takes in every row of the current day.
+    back = Window.partitionBy("account_id", "number", "amount").orderBy("day")
+    fits = (
+        takings.unionByName(named)
+        .withColumn("taken", F.max(F.when(~F.col("credit"), F.col("day"))).over(back))
+        .filter(F.col("credit") & F.col("taken").isNotNull())
     )
     # A description can name several terminals; the latest day among them is the one that is paid.
-    fits = named.join(latest, [*key, "day"]).groupBy("id", "account_id", "amount", "day").agg(
-        F.max("taken").alias("taken"), F.collect_list(F.struct("taken", "number")).alias("fits")
-    )
-    paid = fits.select("account_id", "amount", "day", "taken", F.explode("fits").alias("fit")).filter(
-        F.col("fit.taken") == F.col("taken")
-    )
-    return paid.groupBy("account_id", F.col("fit.number").alias("number"), F.col("taken").alias("date"), "amount").agg(
-        F.min("day").alias("credited")
+    latest = F.max("taken").over(Window.partitionBy("id", "account_id", "amount", "day"))
+    return (
+        fits.withColumn("latest", latest)
+        .filter(F.col("taken") == F.col("latest"))
+        .groupBy("account_id", "number", F.col("taken").alias("date"))
+        .agg(F.collect_set(F.struct("amount", "day")).alias("paid"))
     )
 
 
@@ -84,8 +86,6 @@ def trace_terminal_settlements(terminal: DataFrame, bank: DataFrame, cfg: ShopCo
     (leading zeros ignored), whose gross or net it equals, and which are no later. It pays
     those of the latest day it fits.
     """
-    amounts = F.map_from_entries(F.collect_list(F.struct("amount", "credited"))).alias("credited")
-    paid = _paid_terminal_days(terminal, bank, cfg).groupBy("account_id", "number", "date").agg(amounts)
     rows = terminal.select(
         F.col("id").alias("terminal_row_id"),
         "account_id",
@@ -95,10 +95,10 @@ def trace_terminal_settlements(terminal: DataFrame, bank: DataFrame, cfg: ShopCo
         "montante_liquido",
         without_leading_zeros(F.col("tpa_number")).alias("number"),
     )
-    first = F.least(*(F.try_element_at("credited", F.col(c)) for c in ("montante", "montante_liquido")))
+    own = F.filter("paid", lambda p: (p["amount"] == F.col("montante")) | (p["amount"] == F.col("montante_liquido")))
     return (
-        rows.join(paid, ["account_id", "number", "date"], "left")
-        .withColumn("credited_date", first)
+        rows.join(_paid_terminal_days(terminal, bank, cfg), ["account_id", "number", "date"], "left")
+        .withColumn("credited_date", F.array_min(F.transform(own, lambda p: p["day"])))
         .withColumn("days", F.datediff("credited_date", "date"))
         .select(
             "terminal_row_id", "account_id", "date", "tpa_number", "montante", "montante_liquido", "credited_date", "days"
@@ -119,8 +119,10 @@ def settled_card_sales(sales: DataFrame, settlements: DataFrame, shops: DataFram
     listed = shops.select("shop_id", F.explode("terminals").alias("number")).select(
         "shop_id", without_leading_zeros(F.col("number")).alias("number")
     )
+    # The same rows as can be takings above, so the terminal table is merged once for both.
     days = (
         settlements.withColumn("number", without_leading_zeros(F.col("tpa_number")))
+        .filter(F.col("number").isNotNull())
         .join(listed.distinct(), "number")
         .groupBy("account_id", "shop_id", F.col("date").alias("sale_date"))
         .agg(F.when(F.every(F.col("credited_date").isNotNull()), F.max("credited_date")).alias("settled_on"))

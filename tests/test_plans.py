@@ -66,3 +66,11 @@ def test_sales_trace_merges_the_bank_table_once(spark, root, full_metadata):
     # The merged credits are kept before the trace is planned, so its plan has no use for the table itself.
     plan = reports.trace_sales_to_bank(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "terminal_movements" in plan and "bank_movements" not in plan
+
+
+def test_settlement_lag_merges_the_terminal_table_once(spark, root, full_metadata):
+    lag = reports.settlement_lag(spark, root)
+    lag.collect()
+    plan = lag._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line or "Scan parquet" in line]
+    assert len([line for line in scans if "terminal_movements" in line]) == 1

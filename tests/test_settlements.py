@@ -1,6 +1,7 @@
 """Tracing takings to the bank, against plain loops and hand-worked ledgers. All rows are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
@@ -84,6 +85,40 @@ def test_settlements_pay_the_latest_terminal_day_they_fit(spark):
     assert found == {1: (day(1), 1), 2: (day(3), 1), 3: (day(3), 1), 4: (None, None), 5: (None, None), 6: (day(3), 0)}
 
 
+def pay_terminals(terminal, bank):
+    """Each settlement pays the latest terminal day it fits; the first one to pay a row's gross or net counts."""
+    credited = {}
+    for _, account, when, text, amount, kind in bank:
+        if kind != "credit" or when is None or account is None or "POS VENDAS" not in (text or ""):
+            continue
+        named = {n.lstrip("0") or "0" for n in re.findall("[0-9]+", text)}
+        fits = [
+            t for t in terminal
+            if t[1] == account and t[2] and t[2] <= when and t[3] and (t[3].lstrip("0") or "0") in named and amount is not None and amount in t[4:]
+        ]
+        for t in fits:
+            if t[2] == max(f[2] for f in fits):
+                credited[t[0]] = min(when, credited.get(t[0], when))
+    return credited
+
+
+def test_settlements_of_odd_rows_equal_a_plain_loop(spark):
+    r = random.Random(3)
+    amounts = [Decimal(5), Decimal(6), Decimal(7), None]
+    terminal = [
+        (i, r.choice([1, 1, 2, None]), r.choice([day(r.randint(0, 9)), None]) if i % 9 == 0 else day(r.randint(0, 9)), number, r.choice(amounts), r.choice(amounts))
+        for i, number in enumerate(r.choices(["31", "0031", "32", "0", "000", None], k=90))
+    ]
+    texts = ["0031 POS VENDAS", "31 POS VENDAS 32 0031", "POS VENDAS 00", "32 POS VENDAS 31 0 99", "POS VENDAS", "31", None]
+    bank = [
+        (i, r.choice([1, 1, 2, None]), r.choice([day(r.randint(0, 14)), day(r.randint(0, 14)), None]), r.choice(texts), r.choice(amounts), r.choice(["credit", "credit", "debit"]))
+        for i in range(150)
+    ]
+    found = traced(spark, terminal, bank).collect()
+    assert len(found) == len(terminal)
+    assert {row.terminal_row_id: row.credited_date for row in found if row.credited_date} == pay_terminals(terminal, bank)
+
+
 def test_a_shop_is_settled_only_when_all_its_terminals_are(spark):
     ten = Decimal(10)
     terminal = [(1, 1, day(0), "31", ten, ten), (2, 1, day(0), "32", ten, ten), (3, 1, day(31), "31", ten, ten), (4, 1, day(0), "33", ten, ten)]
